@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space trimmed around numbers and dates: the ASCII characters of Java's
-# \s class (space, tab, newline, vertical tab, form feed, carriage return).
-_OUTER_WS = r"^\s+|\s+$"
+# White space trimmed around numbers and dates: space, tab, newline, vertical
+# tab, form feed and carriage return.
+_WS_CHARS = " \t\n\x0b\f\r"
 
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -25,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove outer white space (space, tab, CR, LF, VT, FF)."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return F.btrim(_col(c), F.lit(_WS_CHARS))
 
 
 def parse_int(c: Column | str) -> Column:

@@ -22,7 +22,12 @@ from moodlens.functions import parse_int, parse_iso_day
 
 # A header is one or more ASCII digits, a colon, and nothing else.
 HEADER_PATTERN = r"^[0-9]+:\z"
-DEFAULT_CHUNK_LINES = 1 << 20
+# Lines per fill range: bounds the rows one window partition sorts, and sets
+# the parallelism of the fill (files x ranges).
+DEFAULT_CHUNK_LINES = 1 << 16
+# Stands for "a header whose id does not fit an int" while ids are carried as
+# numbers; no real id can take this value.
+_NO_ID = -(1 << 62)
 
 
 def tag_block_headers(lines: DataFrame) -> DataFrame:
@@ -37,35 +42,52 @@ def assign_blocks(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> D
 
     Header lines belong to their own block.  Lines before the first header of
     their file get NULL for both.  Output columns: file_name, line_no, line,
-    is_header, header_line, b_id.
+    is_header, header_line, b_id.  Only numeric values are carried, so every
+    aggregate is a hash aggregate.
     """
-    tagged = tag_block_headers(lines).withColumn(
-        "chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
-    )
-    marker = F.when(
-        F.col("is_header"),
-        F.struct(F.col("line_no").alias("header_line"), F.col("header_id").alias("b_id")),
+    tagged = (
+        tag_block_headers(lines)
+        .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+        .withColumn("h_line", F.when(F.col("is_header"), F.col("line_no")))
+        .withColumn(
+            "h_code", F.when(F.col("is_header"), F.coalesce(F.col("header_id").cast("long"), F.lit(_NO_ID)))
+        )
     )
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    filled = tagged.withColumn("block", F.last(marker, ignorenulls=True).over(in_chunk))
+    filled = tagged.select(
+        "file_name",
+        "chunk",
+        "line_no",
+        "line",
+        "is_header",
+        F.last("h_line", ignorenulls=True).over(in_chunk).alias("f_line"),
+        F.last("h_code", ignorenulls=True).over(in_chunk).alias("f_code"),
+    )
 
-    # One row per chunk holding any line: its last header (max by line_no).
-    chunk_last = tagged.groupBy("file_name", "chunk").agg(F.max(marker).alias("last_block"))
+    # One row per range holding any line: its last header, carried forward
+    # into the following ranges of the same file.
+    chunk_last = tagged.groupBy("file_name", "chunk").agg(
+        F.max("h_line").alias("last_line"), F.max_by("h_code", "h_line").alias("last_code")
+    )
     earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_last.select(
-        "file_name", "chunk", F.last("last_block", ignorenulls=True).over(earlier).alias("carried")
+        "file_name",
+        "chunk",
+        F.last("last_line", ignorenulls=True).over(earlier).alias("c_line"),
+        F.last("last_code", ignorenulls=True).over(earlier).alias("c_code"),
     )
 
-    block = F.coalesce(F.col("block"), F.col("carried"))
+    own = F.col("f_line").isNotNull()
+    code = F.when(own, F.col("f_code")).otherwise(F.col("c_code"))
     return filled.join(carry, ["file_name", "chunk"], "left").select(
         "file_name",
         "line_no",
         "line",
         "is_header",
-        block.getField("header_line").alias("header_line"),
-        block.getField("b_id").alias("b_id"),
+        F.when(own, F.col("f_line")).otherwise(F.col("c_line")).alias("header_line"),
+        F.when(code != F.lit(_NO_ID), code).cast("int").alias("b_id"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -58,33 +59,41 @@ def silhouette(assigned: DataFrame, features_col: str = "vec", cluster_col: str
     return float(ev.evaluate(assigned))
 
 
+def _fit_and_score(data: DataFrame, k: int, seed: int, features_col: str) -> tuple[KMeansModel, SweepPoint]:
+    model = fit_kmeans(data, k, seed, features_col)
+    clusters = sum(1 for size in model.summary.clusterSizes if size > 0)
+    score = silhouette(assign_clusters(data, model), features_col) if clusters >= 2 else None
+    log.info("k=%d clusters=%d silhouette=%s", k, clusters, score)
+    return model, SweepPoint(k, clusters, score)
+
+
 def select_k(
-    df: DataFrame, ks: Iterable[int], seed: int = SEED, features_col: str = "vec"
+    df: DataFrame, ks: Iterable[int], seed: int = SEED, features_col: str = "vec", parallelism: int = 8
 ) -> tuple[KMeansModel, int, list[SweepPoint]]:
     """Fit every k and keep the best silhouette; the smallest k wins ties.
 
     A fit with fewer than two non-empty clusters has no silhouette and is
-    skipped.  The input is persisted for the sweep and released after it.
-    Returns the chosen model, its k and one :class:`SweepPoint` per k.
+    skipped; if no k is left the sweep fails.  The input is persisted for the
+    sweep and released after it.  Up to ``parallelism`` fits run as
+    concurrent Spark jobs (as MLlib's tuning estimators do); each fit is
+    independent and seeded, so the outcome does not depend on it.  Returns
+    the chosen model, its k and one :class:`SweepPoint` per k, in k order.
     """
+    ks = list(ks)
     data = df.select(features_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        best: tuple[float, int, KMeansModel] | None = None
-        points: list[SweepPoint] = []
-        for k in ks:
-            model = fit_kmeans(data, k, seed, features_col)
-            clusters = sum(1 for size in model.summary.clusterSizes if size > 0)
-            score = silhouette(assign_clusters(data, model), features_col) if clusters >= 2 else None
-            points.append(SweepPoint(k, clusters, score))
-            log.info("k=%d clusters=%d silhouette=%s", k, clusters, score)
-            if score is not None and (best is None or score > best[0]):
-                best = (score, k, model)
-        if best is None:
-            raise ValueError("no k gave two or more non-empty clusters")
-        log.info("chosen k=%d silhouette=%.6f", best[1], best[0])
-        return best[2], best[1], points
+        data.count()
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+            fits = list(pool.map(lambda k: _fit_and_score(data, k, seed, features_col), ks))
     finally:
         data.unpersist()
+    points = [p for _, p in fits]
+    scored = [(p.silhouette, -p.k, m) for m, p in fits if p.silhouette is not None]
+    if not scored:
+        raise ValueError("no k gave two or more non-empty clusters")
+    best_score, neg_k, best_model = max(scored, key=lambda t: (t[0], t[1]))
+    log.info("chosen k=%d silhouette=%.6f", -neg_k, best_score)
+    return best_model, -neg_k, points
 
 
 def sweep_frame(spark: SparkSession, points: list[SweepPoint], chosen_k: int) -> DataFrame:
