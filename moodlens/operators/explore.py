@@ -12,14 +12,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions import intensity
+from moodlens.operators.projections import drop_incomplete, select_available
 
 EXPLORER_COLUMNS = ["show_id", "title", "genre", "release_year", "compound"]
 NO_YEAR_RANGE = (0, 3000)
 
 
 def fill_defaults(predictions: DataFrame) -> DataFrame:
-    """Drop untitled rows; a missing year becomes 0 and a missing genre ``Unknown``."""
-    return predictions.where(F.col("title").isNotNull()).select(
+    """Drop untitled rows; a missing year becomes 0 and a missing genre ``Unknown``.
+
+    Any table with a title and a genre will do; an absent year or score
+    column counts as missing values.
+    """
+    loaded = select_available(predictions, EXPLORER_COLUMNS, required=("show_id", "title", "genre"))
+    for c, t in (("release_year", "int"), ("compound", "double")):
+        if c not in loaded.columns:
+            loaded = loaded.withColumn(c, F.lit(None).cast(t))
+    return drop_incomplete(loaded, ["title"]).select(
         "show_id",
         "title",
         F.coalesce(F.col("genre"), F.lit("Unknown")).alias("genre"),

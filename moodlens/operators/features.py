@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions import cyclic_year, main_genre
+from moodlens.operators.projections import drop_incomplete
 
 RAW_SLOTS = ("compound", "year_sin", "year_cos")
 
@@ -40,7 +41,7 @@ def feature_inputs(scored: DataFrame) -> DataFrame:
     """Scored titles with a year, plus ``genre``, ``year_sin`` and ``year_cos``."""
     sin_y, cos_y = cyclic_year("release_year")
     return (
-        scored.where(F.col("release_year").isNotNull())
+        drop_incomplete(scored, ["release_year"])
         .withColumn("genre", main_genre("categories"))
         .withColumn("year_sin", sin_y)
         .withColumn("year_cos", cos_y)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.functions import date_to_ts, epoch_to_ts
+from moodlens.operators.projections import drop_incomplete, tag_source
 
 UNIFIED_COLUMNS = ["user_id", "movie_id", "b_id", "rating", "source", "event_ts"]
 
@@ -21,12 +22,12 @@ UNIFIED_COLUMNS = ["user_id", "movie_id", "b_id", "rating", "source", "event_ts"
 def link_ratings_a(ratings_a: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Corpus A ratings with every linked ``b_id``; unlinked ratings drop out."""
     links = crosswalk.select("movie_id", "b_id")
-    return ratings_a.join(links, "movie_id", "inner").select(
+    return tag_source(ratings_a.join(links, "movie_id", "inner"), "a").select(
         "user_id",
         "movie_id",
         "b_id",
         F.col("rating").cast("double").alias("rating"),
-        F.lit("a").alias("source"),
+        "source",
         epoch_to_ts("epoch_s").alias("event_ts"),
     )
 
@@ -34,12 +35,12 @@ def link_ratings_a(ratings_a: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def link_ratings_b(ratings_b: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Corpus B ratings with every linked ``movie_id``; unlinked ratings drop out."""
     links = crosswalk.select("b_id", "movie_id")
-    return ratings_b.where(F.col("b_id").isNotNull()).join(links, "b_id", "inner").select(
+    return tag_source(drop_incomplete(ratings_b, ["b_id"]).join(links, "b_id", "inner"), "b").select(
         "user_id",
         "movie_id",
         "b_id",
         F.col("rating").cast("double").alias("rating"),
-        F.lit("b").alias("source"),
+        "source",
         date_to_ts("rated_on").alias("event_ts"),
     )
 

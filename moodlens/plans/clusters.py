@@ -14,8 +14,13 @@ from moodlens.sources import save_model, write_table
 
 MAIN_KS = range(3, 9)
 TUNING_KS = range(6, 11)
-CLUSTERED_COLUMNS = ["show_id", "title", "mood", "compound", "release_year", "categories", "cluster"]
-PREDICTION_COLUMNS = ["show_id", "title", "genre", "release_year", "compound", "cluster"]
+CLUSTERED_COLUMNS = ["title", "mood", "compound", "release_year", "categories", "cluster"]
+PREDICTION_COLUMNS = ["title", "genre", "release_year", "compound", "cluster"]
+
+
+def id_column(df: DataFrame) -> str:
+    """The title id: ``show_id`` for the catalogue, ``movie_id`` for corpus A."""
+    return "show_id" if "show_id" in df.columns else "movie_id"
 
 
 def clustering_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def cluster_moods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main sweep: save the chosen model and store every title with its cluster."""
     model, _, _, features = main_sweep(spark, data_dir)
     save_model(model, model_path(spark, data_dir))
-    clustered = clustering.assign_clusters(features, model).select(*CLUSTERED_COLUMNS)
+    clustered = clustering.assign_clusters(features, model).select(id_column(features), *CLUSTERED_COLUMNS)
     return store(spark, data_dir, "curated/clustered_movies", clustered)
 
 
@@ -49,7 +54,7 @@ def tune_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuning sweep (k = 6..10): store genre-level predictions for the explorer."""
     features = clustering_input(spark, data_dir)
     model, _, _ = clustering.select_k(features, TUNING_KS)
-    predictions = clustering.assign_clusters(features, model).select(*PREDICTION_COLUMNS)
+    predictions = clustering.assign_clusters(features, model).select(id_column(features), *PREDICTION_COLUMNS)
     return store(spark, data_dir, "models/kmeans_predictions", predictions)
 
 
@@ -66,7 +71,9 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_assignments(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` predictions with the smallest show ids."""
-    return tune_clusters(spark, data_dir).select("show_id", "title", "cluster").orderBy("show_id").limit(n)
+    predictions = tune_clusters(spark, data_dir)
+    key = id_column(predictions)
+    return predictions.select(key, "title", "cluster").orderBy(key).limit(n)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,27 +93,30 @@ def assign_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     features = spark.read.parquet(stage(spark, data_dir, "features/features")).withColumn(
         "vec", array_to_vector("features")
     )
-    return clustering.assign_clusters(features, model).select("show_id", "cluster")
+    return clustering.assign_clusters(features, model).select(id_column(features), "cluster")
 
 
 def playlist_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most positive titles of each cluster, stored."""
-    top = ranking.top_per_cluster(cluster_moods(spark, data_dir), 50)
+    clustered = cluster_moods(spark, data_dir)
+    top = ranking.top_per_group(clustered, "cluster", 50, "rank_in_cluster", id_column(clustered))
     return store(spark, data_dir, "recommendations/mood_top50", top)
 
 
 def playlist_per_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 highest signed scores of each mood, stored."""
-    top = ranking.top_per_mood(cluster_moods(spark, data_dir), 100)
+    clustered = cluster_moods(spark, data_dir)
+    top = ranking.top_per_group(clustered, "mood", 100, "rank_in_mood", id_column(clustered))
     return store(spark, data_dir, "recommendations/mood_top100", top)
 
 
 def mood_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both playlist tables from one clustered table; one row per table with its rows."""
     clustered = cluster_moods(spark, data_dir)
+    key = id_column(clustered)
     tables = {
-        "mood_top50": ranking.top_per_cluster(clustered, 50),
-        "mood_top100": ranking.top_per_mood(clustered, 100),
+        "mood_top50": ranking.top_per_group(clustered, "cluster", 50, "rank_in_cluster", key),
+        "mood_top100": ranking.top_per_group(clustered, "mood", 100, "rank_in_mood", key),
     }
     out = None
     for name, df in tables.items():
