@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions import (
     is_clean_epoch,
+    strip_ws,
     parse_bigint,
     parse_double,
     parse_int,
@@ -97,3 +98,25 @@ def tag_timestamp_repairs(raw_tags: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .select("raw_timestamp", repair_epoch("raw_timestamp").alias("repaired"), "rows")
     )
+
+
+def tag_summary(tags: DataFrame) -> DataFrame:
+    """Per movie: tag rows, distinct taggers and the most used tag.
+
+    Tags are compared trimmed and lower-cased; empty or NULL tags and rows
+    without a movie id are left out.  The most used tag breaks ties by text.
+    Both aggregations are partial before their shuffle, so a movie holding a
+    large share of all tags costs one pre-aggregated row per task.
+    """
+    norm = F.lower(strip_ws("tag"))
+    rows = tags.select("movie_id", "user_id", norm.alias("t")).where(
+        F.col("movie_id").isNotNull() & F.col("t").isNotNull() & (F.col("t") != "")
+    )
+    per_tag = rows.groupBy("movie_id", "t").agg(F.count(F.lit(1)).alias("n"))
+    top = per_tag.groupBy("movie_id").agg(
+        F.sum("n").alias("tags"), F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("t").alias("t"))).alias("best")
+    )
+    taggers = rows.groupBy("movie_id").agg(F.countDistinct("user_id").alias("taggers"))
+    return top.join(taggers, "movie_id").select(
+        "movie_id", "tags", "taggers", F.col("best.t").alias("top_tag"), (-F.col("best.neg_n")).alias("top_tag_rows")
+    )

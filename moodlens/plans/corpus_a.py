@@ -65,6 +65,11 @@ def title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per corpus A movie: tag rows, distinct taggers and the most used tag."""
+    return curate.tag_summary(curate.typed_tags(raw(spark, data_dir, "tag_log_a")))
+
+
 def curate_corpus(spark: SparkSession, data_dir: str, dst: str) -> DataFrame:
     """Type the three corpus A exports and write them as ``dst``/ratings, movies, tags.
 
