@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 # tab, form feed and carriage return.
 _WS_CHARS = " \t\n\x0b\f\r"
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DIGITS = "0123456789"
+
+
+def _only(t: Column, allowed: str) -> Column:
+    """True when every character of ``t`` is one of ``allowed`` (a character map, no regex)."""
+    return F.translate(t, allowed, "") == ""
 
 
 def _col(c: Column | str) -> Column:
@@ -35,35 +38,42 @@ def parse_int(c: Column | str) -> Column:
     gives NULL.
     """
     t = strip_ws(c)
-    return F.when(t.rlike(_SIGNED_DIGITS), t.try_cast("int"))
+    return F.when(_only(t, _DIGITS + "+-"), t.try_cast("int"))
 
 
 def parse_bigint(c: Column | str) -> Column:
     """As :func:`parse_int`, for 64-bit values."""
     t = strip_ws(c)
-    return F.when(t.rlike(_SIGNED_DIGITS), t.try_cast("bigint"))
+    return F.when(_only(t, _DIGITS + "+-"), t.try_cast("bigint"))
 
 
 def parse_double(c: Column | str) -> Column:
     """Trimmed plain decimal number (optional exponent) as a double, else NULL.
 
-    Java-only spellings that a bare cast would accept (``'4.5d'``, hex floats,
-    ``'Infinity'``) are rejected.
+    Only digits, signs, a point and an exponent mark may appear, so spellings
+    a bare cast would accept (``'4.5d'``, hex floats, ``'Infinity'``) are
+    rejected; the cast itself rejects malformed arrangements such as ``'1e'``.
     """
     t = strip_ws(c)
-    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    return F.when(_only(t, _DIGITS + "+-.eE"), t.try_cast("double"))
 
 
 def parse_digits_int(c: Column | str) -> Column:
     """Text made only of ASCII digits (no sign, no blanks) as an int, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
+    return F.when((F.length(c) > 0) & _only(c, _DIGITS), c.try_cast("int"))
 
 
 def parse_iso_day(c: Column | str) -> Column:
     """Trimmed ``yyyy-MM-dd`` text as a date; impossible days give NULL."""
     t = strip_ws(c)
-    return F.when(t.rlike(_ISO_DAY), F.try_to_date(t, "yyyy-MM-dd"))
+    shape = (
+        (F.length(t) == 10)
+        & (F.substring(t, 5, 1) == "-")
+        & (F.substring(t, 8, 1) == "-")
+        & _only(t, _DIGITS + "-")
+    )
+    return F.when(shape, F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def repair_epoch(c: Column | str) -> Column:
@@ -79,4 +89,5 @@ def repair_epoch(c: Column | str) -> Column:
 
 def is_clean_epoch(c: Column | str) -> Column:
     """True when the text is non-empty and made only of ASCII digits."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
+    c = _col(c)
+    return F.coalesce((F.length(c) > 0) & _only(c, _DIGITS), F.lit(False))
