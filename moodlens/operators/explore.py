@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions import intensity
 from moodlens.operators.projections import drop_incomplete, select_available
+from moodlens.operators.ranking import global_positions
 
 EXPLORER_COLUMNS = ["show_id", "title", "genre", "release_year", "compound"]
 NO_YEAR_RANGE = (0, 3000)
@@ -128,7 +129,7 @@ def selection_kpis(top: DataFrame) -> DataFrame:
 def sort_catalog(df: DataFrame) -> DataFrame:
     """All rows in the explorer's base order (genre, year, score, id; NULLs last) with ``position``."""
     order = [F.col(c).asc_nulls_last() for c in ("genre", "release_year", "compound", "show_id")]
-    return df.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *EXPLORER_COLUMNS)
+    return global_positions(df.select(*EXPLORER_COLUMNS), order).select("position", *EXPLORER_COLUMNS)
 
 
 def explore_all_genres(spark: SparkSession, df: DataFrame, n: int = 50) -> DataFrame:

@@ -33,3 +33,32 @@ def top_per_mood(clustered: DataFrame, n: int = 100) -> DataFrame:
     Signed, so the Dark list starts with its least dark titles.
     """
     return top_per_group(clustered, "mood", n, "rank_in_mood")
+
+
+def global_positions(df: DataFrame, order: list, name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add a 1-based ``name`` numbering every row in ``order``, without a single-task sort.
+
+    Rows are range-partitioned on the order and sorted inside each partition,
+    so partition ``i`` holds only rows before those of partition ``i + 1``.
+    Each row's place inside its partition comes from
+    ``monotonically_increasing_id`` taken right after the sort; the small
+    table of per-partition row counts gives each partition's offset.  The
+    order should end with a unique column so that ties cannot straddle
+    partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.col("_offset") + F.col("_row") - F.col("_first") + 1)
+        .drop("_part", "_row", "_first", "_offset")
+    )

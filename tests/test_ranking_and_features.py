@@ -55,3 +55,17 @@ def test_sweep_skips_single_cluster_fits(spark):
     df = spark.createDataFrame([(i, [1.0, 1.0]) for i in range(10)], "id int, f array<double>").withColumn("vec", array_to_vector("f"))
     with pytest.raises(ValueError):
         clustering.select_k(df, [2, 3])
+
+
+def test_global_positions_match_a_full_sort(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(3)
+    rows = [(f"id{i:04d}", rnd.choice(["a", "b", None]), rnd.randint(1990, 1995)) for i in range(700)]
+    df = spark.createDataFrame(rows, "id string, g string, y int").repartition(9)
+    order = [F.col("g").asc_nulls_last(), F.col("y").asc_nulls_last(), F.col("id").asc_nulls_last()]
+    got = {r.id: r.position for r in ranking.global_positions(df, order, partitions=6).collect()}
+    want = sorted(rows, key=lambda r: (r[1] is None, r[1] or "", r[2], r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(want)}
