@@ -43,9 +43,13 @@ def main_sweep(spark: SparkSession, data_dir: str):
 
 
 def cluster_moods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main sweep: save the chosen model and store every title with its cluster."""
-    model, _, _, features = main_sweep(spark, data_dir)
+    """The main sweep: save the chosen model and store every title with its cluster.
+
+    The per-k silhouettes and the chosen k are stored beside the model.
+    """
+    model, k, points, features = main_sweep(spark, data_dir)
     save_model(model, model_path(spark, data_dir))
+    write_table(clustering.sweep_frame(spark, points, k), stage(spark, data_dir, "models/kmeans_sweep"))
     clustered = clustering.assign_clusters(features, model).select(id_column(features), *CLUSTERED_COLUMNS)
     return store(spark, data_dir, "curated/clustered_movies", clustered)
 
@@ -53,7 +57,8 @@ def cluster_moods(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuning sweep (k = 6..10): store genre-level predictions for the explorer."""
     features = clustering_input(spark, data_dir)
-    model, _, _ = clustering.select_k(features, TUNING_KS)
+    model, k, points = clustering.select_k(features, TUNING_KS)
+    write_table(clustering.sweep_frame(spark, points, k), stage(spark, data_dir, "models/kmeans_tuning_sweep"))
     predictions = clustering.assign_clusters(features, model).select(id_column(features), *PREDICTION_COLUMNS)
     return store(spark, data_dir, "models/kmeans_predictions", predictions)
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.operators import linkage
-from moodlens.plans.common import store
+from moodlens.plans.common import stage, store
 from moodlens.plans.corpus_a import title_keys, typed_movies_of
 from moodlens.plans.corpus_b import typed_titles_of
+from moodlens.sources import write_table
+
+log = logging.getLogger(__name__)
 
 
 def _passes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -37,8 +42,17 @@ def crosswalk_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bridge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The many-to-many crosswalk of corpus B titles and corpus A movies, stored."""
-    return crosswalk_of(spark, data_dir)
+    """The many-to-many crosswalk of corpus B titles and corpus A movies, stored.
+
+    Titles per side and pairs are logged and stored beside it.
+    """
+    crosswalk = crosswalk_of(spark, data_dir)
+    counts = linkage.bridge_counts(typed_titles_of(spark, data_dir), typed_movies_of(spark, data_dir), crosswalk)
+    path = stage(spark, data_dir, "curated/bridge_counts")
+    write_table(counts, path)
+    row = spark.read.parquet(path).first()
+    log.info("crosswalk: %d B titles, %d A titles, %d pairs", row.b_titles, row.a_titles, row.pairs)
+    return crosswalk
 
 
 def bridge_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.operators import unify
 from moodlens.operators.joins import broadcast_if_bounded
-from moodlens.plans.common import store
+from moodlens.plans.common import stage, store
 from moodlens.plans.corpus_a import typed_ratings_of
 from moodlens.plans.corpus_b import typed_ratings_b_of
 from moodlens.plans.linkage import crosswalk_of
 from moodlens.sources import write_table
 
+log = logging.getLogger(__name__)
+
 
 def linked_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored crosswalk, marked for broadcast when its row count allows."""
@@ -32,8 +36,16 @@ def unify_into(spark: SparkSession, data_dir: str, dst: str) -> DataFrame:
 
 
 def unify_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both rating corpora in one log carrying both movie ids, stored."""
-    return store(spark, data_dir, "curated/unified_ratings", unified_of(spark, data_dir))
+    """Both rating corpora in one log carrying both movie ids, stored.
+
+    Rows per source and in total are logged and stored beside it.
+    """
+    unified = store(spark, data_dir, "curated/unified_ratings", unified_of(spark, data_dir))
+    path = stage(spark, data_dir, "curated/unified_counts")
+    write_table(unify.source_counts(unified), path)
+    row = spark.read.parquet(path).first()
+    log.info("unified log: %d from a, %d from b, %d in total", row.a_rows, row.b_rows, row.total)
+    return unified
 
 
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
