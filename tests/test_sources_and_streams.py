@@ -81,3 +81,21 @@ def test_block_stream_matches_batch_ingest(spark, sf001, scratch):
     assert out.count() == want.count() == pq.ParquetFile(src).metadata.num_rows - duckdb.sql(
         f"SELECT count(*) FROM read_parquet('{src}') WHERE regexp_full_match(line, '[0-9]+:')").fetchall()[0][0]
     assert out.exceptAll(want).count() == 0
+
+
+def test_daily_count_stream_matches_batch_report(spark, sf001, scratch):
+    from moodlens.plans import corpus_a, linkage
+    from moodlens.streaming.daily_stream import read_daily_counts, start_daily_counts
+    from tests.oracle import assert_matches
+
+    src = f"{sf001}/rating_lines_b.parquet"
+    names = [r[0] for r in duckdb.sql(f"SELECT DISTINCT file_name FROM read_parquet('{src}') ORDER BY 1").fetchall()]
+    landing, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+    ratings_a = corpus_a.typed_ratings_of(spark, sf001)
+    crosswalk = linkage.crosswalk_of(spark, sf001)
+    _land(src, landing, [("f0", f"file_name = '{names[-1]}'")])
+    start_daily_counts(spark, landing, ratings_a, crosswalk, table, ckpt).awaitTermination()
+    _land(src, landing, [(f"g{i}", f"file_name = '{n}'") for i, n in enumerate(names[:-1])])
+    start_daily_counts(spark, landing, ratings_a, crosswalk, table, ckpt, max_files=1).awaitTermination()
+    assert_matches(read_daily_counts(spark, table), "daily_rating_counts", sf001)
