@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from moodlens.functions import last_year, title_key, trailing_year
 from moodlens.operators import curate
 from moodlens.plans.common import raw, stage, store
-from moodlens.sources import load_table, write_table
+from moodlens.sources import load_table, scan_csv_header, write_table
+from moodlens.sources.schemas import MOVIE_LIST_A, RATING_LOG_A, TAG_LOG_A
 
 
 def typed_ratings_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +96,10 @@ def curate_corpus(spark: SparkSession, data_dir: str, dst: str) -> DataFrame:
 def curate_corpus_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole corpus A curation job into the default stage folder."""
     return curate_corpus(spark, data_dir, stage(spark, data_dir, "curated_corpus_a"))
+
+
+def curate_from_csv(spark: SparkSession, ratings_csv: str, movies_csv: str, tags_csv: str, dst: str) -> None:
+    """Type the three raw corpus A CSV exports and write them as ``dst``/ratings, movies, tags."""
+    write_table(curate.typed_ratings(scan_csv_header(spark, ratings_csv, RATING_LOG_A)), f"{dst}/ratings")
+    write_table(curate.typed_movies(scan_csv_header(spark, movies_csv, MOVIE_LIST_A)), f"{dst}/movies")
+    write_table(curate.typed_tags(scan_csv_header(spark, tags_csv, TAG_LOG_A)), f"{dst}/tags")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodlens.operators import blocks, prize_titles
 from moodlens.plans.common import raw, stage, store
-from moodlens.sources import load_table, write_table
+from moodlens.sources import load_table, scan_csv_dialect, scan_first_available, scan_text_lines, write_table
 
 
 def typed_titles_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +80,25 @@ def ingest_corpus(spark: SparkSession, data_dir: str, dst: str) -> DataFrame:
 def ingest_prize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole corpus B ingest job into the default stage folder."""
     return ingest_corpus(spark, data_dir, stage(spark, data_dir, "ingested_corpus_b"))
+
+
+def titles_from_files(spark: SparkSession, csv_path: str | None = None, text_path: str | None = None) -> DataFrame:
+    """Typed corpus B titles from raw files: a quoted CSV if one is readable, else text.
+
+    The text route reads raw bytes and splits each line on its first two
+    commas, so unquoted titles keep their commas.
+    """
+    candidates = []
+    if csv_path:
+        candidates.append(("csv", lambda: scan_csv_dialect(spark, csv_path)))
+    if text_path:
+        candidates.append(
+            ("text", lambda: prize_titles.parse_title_lines(scan_text_lines(spark, text_path, binary=True)))
+        )
+    _, titles = scan_first_available(candidates)
+    return titles
+
+
+def ratings_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed corpus B ratings straight from block-structured text files (a folder or glob)."""
+    return blocks.ingest_block_ratings(scan_text_lines(spark, path))

@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodlens.functions.parsing import parse_digits_int, parse_int
 from moodlens.sources.schemas import RAW_TABLES
 
 log = logging.getLogger(__name__)
 
+# Stands for an unquoted empty CSV field while parsing; it cannot occur in text,
+# so a quoted empty field stays the empty string and only unquoted ones are NULL.
+_NO_TEXT = "\u0000"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a landed table ``name`` inside ``data_dir``."""
@@ -35,14 +40,16 @@ def scan_csv_header(spark: SparkSession, path: str, schema: StructType, multi_li
     """Read CSV with a header row, every field as declared (normally text).
 
     Quotes inside quoted fields are doubled, as in RFC 4180, so a field like
-    ``"say ""hi"", ok"`` stays one field.  ``multi_line`` allows quoted line
-    breaks (catalogue descriptions); it makes each file one split.
+    ``"say ""hi"", ok"`` stays one field.  An unquoted empty field reads as
+    NULL and a quoted one (``""``) as the empty string.  ``multi_line`` allows
+    quoted line breaks (catalogue descriptions); it makes each file one split.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", _NO_TEXT)
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .csv(path)
@@ -64,8 +71,6 @@ def scan_csv_dialect(spark: SparkSession, path: str, encoding: str = "ISO-8859-1
         .option("encoding", encoding)
         .csv(path)
     )
-    from moodlens.functions.parsing import parse_digits_int, parse_int
-
     return raw.select(
         parse_int("id").alias("b_id"),
         parse_digits_int("year").alias("b_year"),

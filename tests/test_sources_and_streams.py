@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 import pyarrow.parquet as pq
 
 from moodlens.operators.blocks import ingest_block_ratings
@@ -99,3 +100,44 @@ def test_daily_count_stream_matches_batch_report(spark, sf001, scratch):
     _land(src, landing, [(f"g{i}", f"file_name = '{n}'") for i, n in enumerate(names[:-1])])
     start_daily_counts(spark, landing, ratings_a, crosswalk, table, ckpt, max_files=1).awaitTermination()
     assert_matches(read_daily_counts(spark, table), "daily_rating_counts", sf001)
+
+
+def test_raw_files_give_the_landed_results(spark, sf001, scratch):
+    """Render the landed tables back into raw files and ingest those."""
+    from moodlens.plans import corpus_a, corpus_b
+
+    con = duckdb.connect()
+    blocks_dir = os.path.join(scratch, "blocks")
+    os.makedirs(blocks_dir)
+    names = [r[0] for r in con.execute(f"SELECT DISTINCT file_name FROM read_parquet('{sf001}/rating_lines_b.parquet')").fetchall()]
+    for n in names:
+        lines = con.execute(
+            f"SELECT line FROM read_parquet('{sf001}/rating_lines_b.parquet') WHERE file_name = '{n}' ORDER BY line_no"
+        ).fetchall()
+        with open(os.path.join(blocks_dir, n), "w", newline="") as f:
+            f.write("\n".join(line for (line,) in lines) + "\n")
+    title_lines = con.execute(f"SELECT line FROM read_parquet('{sf001}/title_lines_b.parquet') ORDER BY line_no").fetchall()
+    titles_txt = os.path.join(scratch, "titles.txt")
+    with open(titles_txt, "wb") as f:
+        f.write(b"\n".join(bytes(line) for (line,) in title_lines) + b"\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = corpus_b.ratings_from_files(spark, blocks_dir).withColumn("file_name", F.element_at(F.split("file_name", "/"), -1))
+        assert got.exceptAll(corpus_b.typed_ratings_b_of(spark, sf001)).count() == 0
+        assert got.count() == corpus_b.typed_ratings_b_of(spark, sf001).count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    titles = corpus_b.titles_from_files(spark, csv_path=os.path.join(scratch, "missing.csv"), text_path=titles_txt)
+    assert titles.exceptAll(corpus_b.typed_titles_of(spark, sf001)).count() == 0
+    assert titles.count() == corpus_b.typed_titles_of(spark, sf001).count()
+    csv_path = os.path.join(scratch, "ratings.csv")
+    con.execute(f"COPY (SELECT * FROM read_parquet('{sf001}/rating_log_a.parquet')) TO '{csv_path}' (HEADER)")
+    movies_csv = os.path.join(scratch, "movies.csv")
+    con.execute(f"COPY (SELECT * FROM read_parquet('{sf001}/movie_list_a.parquet')) TO '{movies_csv}' (HEADER)")
+    tags_csv = os.path.join(scratch, "tags.csv")
+    con.execute(f"COPY (SELECT * FROM read_parquet('{sf001}/tag_log_a.parquet')) TO '{tags_csv}' (HEADER)")
+    corpus_a.curate_from_csv(spark, csv_path, movies_csv, tags_csv, os.path.join(scratch, "curated"))
+    for name, want in (("ratings", corpus_a.typed_ratings_of(spark, sf001)), ("tags", corpus_a.curate_tags(spark, sf001))):
+        stored = spark.read.parquet(os.path.join(scratch, "curated", name))
+        assert stored.count() == want.count() and stored.exceptAll(want).count() == 0
