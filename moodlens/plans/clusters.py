@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.operators import clustering, ranking
-from moodlens.plans.common import stage, store
+from moodlens.plans.common import materialize, stage, store
 from moodlens.plans.moods import features_of
 from moodlens.sources import save_model, write_table
 
@@ -24,10 +24,9 @@ def id_column(df: DataFrame) -> str:
 
 
 def clustering_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table with its vector column restored."""
-    stored, _, inputs = features_of(spark, data_dir)
-    inputs.unpersist()
-    return stored.withColumn("vec", array_to_vector("features"))
+    """The feature table with its vector column restored."""
+    table, _ = features_of(spark, data_dir)
+    return table.withColumn("vec", array_to_vector("features"))
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
@@ -42,16 +41,23 @@ def main_sweep(spark: SparkSession, data_dir: str):
     return model, k, points, features
 
 
-def cluster_moods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main sweep: save the chosen model and store every title with its cluster.
+def clustered_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main sweep, save its model and sweep report; every title with its cluster.
 
-    The per-k silhouettes and the chosen k are stored beside the model.
+    The result is materialised, so reports built on it see one assignment.
     """
     model, k, points, features = main_sweep(spark, data_dir)
     save_model(model, model_path(spark, data_dir))
     write_table(clustering.sweep_frame(spark, points, k), stage(spark, data_dir, "models/kmeans_sweep"))
-    clustered = clustering.assign_clusters(features, model).select(id_column(features), *CLUSTERED_COLUMNS)
-    return store(spark, data_dir, "curated/clustered_movies", clustered)
+    return materialize(clustering.assign_clusters(features, model).select(id_column(features), *CLUSTERED_COLUMNS))
+
+
+def cluster_moods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main sweep: save the chosen model and store every title with its cluster.
+
+    The per-k silhouettes and the chosen k are stored beside the model.
+    """
+    return store(spark, data_dir, "curated/clustered_movies", clustered_of(spark, data_dir))
 
 
 def tune_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,41 +89,39 @@ def preview_assignments(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean score, year range and dominant mood of each main-sweep cluster."""
-    return clustering.cluster_profiles(cluster_moods(spark, data_dir))
+    return clustering.cluster_profiles(clustered_of(spark, data_dir))
 
 
 def mood_mix_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles per (cluster, mood) of the main sweep."""
-    return clustering.mood_mix(cluster_moods(spark, data_dir), "cluster")
+    return clustering.mood_mix(clustered_of(spark, data_dir), "cluster")
 
 
 def assign_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the model saved by the main sweep and assign every feature row."""
-    cluster_moods(spark, data_dir)
+    """Run the main sweep, then load the model it saved and assign every feature row."""
+    clustered_of(spark, data_dir)
     model = KMeansModel.load(model_path(spark, data_dir))
-    features = spark.read.parquet(stage(spark, data_dir, "features/features")).withColumn(
-        "vec", array_to_vector("features")
-    )
+    features = clustering_input(spark, data_dir)
     return clustering.assign_clusters(features, model).select(id_column(features), "cluster")
 
 
 def playlist_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most positive titles of each cluster, stored."""
-    clustered = cluster_moods(spark, data_dir)
+    clustered = clustered_of(spark, data_dir)
     top = ranking.top_per_group(clustered, "cluster", 50, "rank_in_cluster", id_column(clustered))
     return store(spark, data_dir, "recommendations/mood_top50", top)
 
 
 def playlist_per_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 highest signed scores of each mood, stored."""
-    clustered = cluster_moods(spark, data_dir)
+    clustered = clustered_of(spark, data_dir)
     top = ranking.top_per_group(clustered, "mood", 100, "rank_in_mood", id_column(clustered))
     return store(spark, data_dir, "recommendations/mood_top100", top)
 
 
 def mood_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both playlist tables from one clustered table; one row per table with its rows."""
-    clustered = cluster_moods(spark, data_dir)
+    clustered = clustered_of(spark, data_dir)
     key = id_column(clustered)
     tables = {
         "mood_top50": ranking.top_per_group(clustered, "cluster", 50, "rank_in_cluster", key),

@@ -20,3 +20,14 @@ def stage(spark: SparkSession, data_dir: str, name: str) -> str:
 def store(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as the stage ``name`` (replacing it) and return it read back."""
     return write_and_reload(spark, df, stage(spark, data_dir, name))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an intermediate result that several steps reuse.
+
+    The rows are written once to the shared checkpoint folder
+    (``spark.checkpoint.dir``), in files of their own, so later steps and
+    recomputations after an executor loss start from them, and concurrent
+    jobs never share or overwrite them.
+    """
+    return df.checkpoint(eager=True)

@@ -2,8 +2,8 @@
 
 The explorer reads the tuning sweep's prediction table.  Its cluster column
 is never used, and that table holds exactly one row per feature row, so
-these queries take the same rows straight from the stored feature table
-rather than refitting five models to drop one column.  Pass a stored
+these queries take the same rows straight from the feature table rather
+than refitting five models to drop one column.  Pass a stored
 prediction table to the operators in :mod:`moodlens.operators.explore` to
 explore it directly.
 """
@@ -26,9 +26,8 @@ TOP_N = 50
 
 def loaded_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction rows (without cluster) with the explorer's defaults filled."""
-    stored, _, inputs = features_of(spark, data_dir)
-    inputs.unpersist()
-    return ex.fill_defaults(stored.select("show_id", "title", "genre", "release_year", "compound"))
+    table, _ = features_of(spark, data_dir)
+    return ex.fill_defaults(table.select("show_id", "title", "genre", "release_year", "compound"))
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

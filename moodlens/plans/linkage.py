@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.operators import linkage
-from moodlens.plans.common import stage, store
+from moodlens.plans.common import materialize, stage, store
 from moodlens.plans.corpus_a import title_keys, typed_movies_of
 from moodlens.plans.corpus_b import typed_titles_of
 from moodlens.sources import write_table
@@ -36,9 +36,9 @@ def fallback_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crosswalk_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crosswalk, computed and stored (the stored copy feeds every later join)."""
+    """The crosswalk, computed once and materialised for the joins that use it."""
     strict, fallback = _passes(spark, data_dir)
-    return store(spark, data_dir, "curated/bridge", linkage.bridge(strict, fallback))
+    return materialize(linkage.bridge(strict, fallback))
 
 
 def bridge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def bridge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Titles per side and pairs are logged and stored beside it.
     """
-    crosswalk = crosswalk_of(spark, data_dir)
+    crosswalk = store(spark, data_dir, "curated/bridge", crosswalk_of(spark, data_dir))
     counts = linkage.bridge_counts(typed_titles_of(spark, data_dir), typed_movies_of(spark, data_dir), crosswalk)
     path = stage(spark, data_dir, "curated/bridge_counts")
     write_table(counts, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodlens.operators import features as feat
 from moodlens.operators import metadata, sentiment
-from moodlens.plans.common import raw, store
+from moodlens.plans.common import materialize, raw, store
 from moodlens.plans.corpus_a import typed_movies_of
 from moodlens.sources import scan_first_available
 
@@ -87,26 +87,26 @@ def main_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_of(spark: SparkSession, data_dir: str):
-    """Fit the feature pipeline on the scored titles and store the feature table.
+    """Fit the feature pipeline on the scored titles and materialise the feature table.
 
-    Returns ``(stored features, fitted pipeline model, prepared inputs)``.  The
-    prepared inputs are persisted for the fit's passes; the caller may
-    release them.
+    Returns ``(features, fitted pipeline model)``.  The prepared inputs are
+    persisted for the fit's passes and released once the table is written.
     """
     scored, id_col = scored_of(spark, data_dir)
     inputs = feat.feature_inputs(scored).persist(StorageLevel.MEMORY_AND_DISK)
-    model = feat.fit_features(inputs)
-    cols = [id_col, *FEATURE_COLUMNS[1:]]
-    table = feat.apply_features(model, inputs).select(*cols)
-    stored = store(spark, data_dir, "features/features", table)
-    return stored, model, inputs
+    try:
+        model = feat.fit_features(inputs)
+        cols = [id_col, *FEATURE_COLUMNS[1:]]
+        table = materialize(feat.apply_features(model, inputs).select(*cols))
+    finally:
+        inputs.unpersist()
+    return table, model
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised feature vectors of every scored title with a year, stored."""
-    stored, _, inputs = features_of(spark, data_dir)
-    inputs.unpersist()
-    return stored
+    table, _ = features_of(spark, data_dir)
+    return store(spark, data_dir, "features/features", table)
 
 
 def genre_index(spark: SparkSession, data_dir: str) -> DataFrame:
