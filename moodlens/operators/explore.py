@@ -8,7 +8,7 @@ the default selection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions import intensity
@@ -132,7 +132,7 @@ def sort_catalog(df: DataFrame) -> DataFrame:
     return global_positions(df.select(*EXPLORER_COLUMNS), order).select("position", *EXPLORER_COLUMNS)
 
 
-def explore_all_genres(spark: SparkSession, df: DataFrame, n: int = 50) -> DataFrame:
+def explore_all_genres(df: DataFrame, n: int = 50) -> DataFrame:
     """Every genre's default list at once: default years, no pattern, top ``n`` each."""
     lo, hi = default_years(df)
     chosen = df.where(F.col("genre").isNotNull() & F.col("release_year").between(lo, hi))

@@ -94,7 +94,7 @@ def top_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_all_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every genre's default result list."""
-    return ex.explore_all_genres(spark, loaded_titles(spark, data_dir), TOP_N)
+    return ex.explore_all_genres(loaded_titles(spark, data_dir), TOP_N)
 
 
 def genre_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,6 @@ def test_histogram_counts_add_up(spark):
 def test_explore_all_genres_uses_default_years(spark):
     rows = [(f"s{i}", f"T{i}", "Drama" if i % 2 else "Comedy", 1950 + i, (i % 7 - 3) / 4.0, 0) for i in range(120)]
     df = ex.fill_defaults(frame(spark, rows))
-    out = ex.explore_all_genres(spark, df, 50).collect()
+    out = ex.explore_all_genres(df, 50).collect()
     assert {r.genre for r in out} == {"Drama", "Comedy"}
     assert all(1 <= r.rank <= 50 for r in out) and len(out) == 100
