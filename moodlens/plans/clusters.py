@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodlens.operators import clustering, ranking
 from moodlens.plans.common import materialize, stage, store
 from moodlens.plans.moods import features_of
-from moodlens.sources import save_model, write_table
+from moodlens.sources import save_model, write_table, write_tables
 
 MAIN_KS = range(3, 9)
 TUNING_KS = range(6, 11)
@@ -123,16 +122,16 @@ def mood_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both playlist tables from one clustered table; one row per table with its rows."""
     clustered = clustered_of(spark, data_dir)
     key = id_column(clustered)
-    tables = {
-        "mood_top50": ranking.top_per_group(clustered, "cluster", 50, "rank_in_cluster", key),
-        "mood_top100": ranking.top_per_group(clustered, "mood", 100, "rank_in_mood", key),
-    }
-    out = None
-    for name, df in tables.items():
-        path = stage(spark, data_dir, f"recommendations/{name}")
-        write_table(df, path)
-        counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), "rows"
-        )
-        out = counted if out is None else out.unionByName(counted)
-    return out
+    return write_tables(
+        spark,
+        {
+            "mood_top50": (
+                ranking.top_per_group(clustered, "cluster", 50, "rank_in_cluster", key),
+                stage(spark, data_dir, "recommendations/mood_top50"),
+            ),
+            "mood_top100": (
+                ranking.top_per_group(clustered, "mood", 100, "rank_in_mood", key),
+                stage(spark, data_dir, "recommendations/mood_top100"),
+            ),
+        },
+    ).select("table", "rows")

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodlens.functions import last_year, title_key, trailing_year
 from moodlens.operators import curate
 from moodlens.plans.common import raw, stage, store
-from moodlens.sources import load_table, scan_csv_header, write_table
+from moodlens.sources import load_table, scan_csv_header, write_table, write_tables
 from moodlens.sources.schemas import MOVIE_LIST_A, RATING_LOG_A, TAG_LOG_A
 
 
@@ -77,20 +76,15 @@ def curate_corpus(spark: SparkSession, data_dir: str, dst: str) -> DataFrame:
     Each table replaces an earlier one, so a rerun after a failure gives the
     same tables.  Returns one row per table with its stored row count.
     """
-    tables = {
-        "ratings": curate.typed_ratings(load_table(spark, data_dir, "rating_log_a")),
-        "movies": curate.typed_movies(load_table(spark, data_dir, "movie_list_a")),
-        "tags": curate.typed_tags(load_table(spark, data_dir, "tag_log_a")),
-    }
-    out = None
-    for name, df in tables.items():
-        path = f"{dst.rstrip('/')}/{name}"
-        write_table(df, path)
-        counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
-        )
-        out = counted if out is None else out.unionByName(counted)
-    return out
+    dst = dst.rstrip("/")
+    return write_tables(
+        spark,
+        {
+            "ratings": (curate.typed_ratings(load_table(spark, data_dir, "rating_log_a")), f"{dst}/ratings"),
+            "movies": (curate.typed_movies(load_table(spark, data_dir, "movie_list_a")), f"{dst}/movies"),
+            "tags": (curate.typed_tags(load_table(spark, data_dir, "tag_log_a")), f"{dst}/tags"),
+        },
+    )
 
 
 def curate_corpus_a(spark: SparkSession, data_dir: str) -> DataFrame:

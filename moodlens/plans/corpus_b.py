@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodlens.operators import blocks, prize_titles
 from moodlens.plans.common import raw, stage, store
-from moodlens.sources import load_table, scan_csv_dialect, scan_first_available, scan_text_lines, write_table
+from moodlens.sources import load_table, scan_csv_dialect, scan_first_available, scan_text_lines, write_tables
 
 
 def typed_titles_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,19 +61,14 @@ def ingest_corpus(spark: SparkSession, data_dir: str, dst: str) -> DataFrame:
 
     Returns one row per table with its stored row count.
     """
-    tables = {
-        "titles": prize_titles.parse_title_lines(load_table(spark, data_dir, "title_lines_b")),
-        "ratings": blocks.ingest_block_ratings(load_table(spark, data_dir, "rating_lines_b")),
-    }
-    out = None
-    for name, df in tables.items():
-        path = f"{dst.rstrip('/')}/{name}"
-        write_table(df, path)
-        counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
-        )
-        out = counted if out is None else out.unionByName(counted)
-    return out
+    dst = dst.rstrip("/")
+    return write_tables(
+        spark,
+        {
+            "titles": (prize_titles.parse_title_lines(load_table(spark, data_dir, "title_lines_b")), f"{dst}/titles"),
+            "ratings": (blocks.ingest_block_ratings(load_table(spark, data_dir, "rating_lines_b")), f"{dst}/ratings"),
+        },
+    )
 
 
 def ingest_prize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

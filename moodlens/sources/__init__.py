@@ -9,7 +9,7 @@ from moodlens.sources.readers import (
     scan_text_lines,
     table_path,
 )
-from moodlens.sources.sinks import save_model, shared_dir, stage_dir, write_and_reload, write_table
+from moodlens.sources.sinks import save_model, shared_dir, stage_dir, write_and_reload, write_table, write_tables
 
 __all__ = [
     "load_table",
@@ -24,4 +24,5 @@ __all__ = [
     "table_path",
     "write_and_reload",
     "write_table",
+    "write_tables",
 ]

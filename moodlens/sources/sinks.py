@@ -6,6 +6,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,6 +49,22 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def write_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Write each named table to its path (replacing it); one row per table with its stored rows.
+
+    The counts are read from the written files, so they report what was
+    stored.
+    """
+    out = None
+    for name, (df, path) in tables.items():
+        write_table(df, path)
+        counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
+        )
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
 def save_model(model, path: str) -> None:
     """Save an MLlib model, replacing any earlier one at ``path``."""
     model.write().overwrite().save(path)

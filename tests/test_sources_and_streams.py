@@ -141,3 +141,59 @@ def test_raw_files_give_the_landed_results(spark, sf001, scratch):
     for name, want in (("ratings", corpus_a.typed_ratings_of(spark, sf001)), ("tags", corpus_a.curate_tags(spark, sf001))):
         stored = spark.read.parquet(os.path.join(scratch, "curated", name))
         assert stored.count() == want.count() and stored.exceptAll(want).count() == 0
+
+
+def test_quoted_title_csv(spark, scratch):
+    from moodlens.sources import scan_csv_dialect
+
+    path = os.path.join(scratch, "titles.csv")
+    with open(path, "wb") as f:
+        # made up for the test: quoted titles with commas, a doubled quote and a Latin-1 letter
+        f.write(b'1,1999,"Salt, Sand and Sky"\n2,NULL,"Caf\xe9 ""Nord"""\nx,2000,Bad\n3,2001, Padded \n')
+    got = [tuple(r) for r in scan_csv_dialect(spark, path).orderBy("b_id").collect()]
+    assert got == [(1, 1999, "Salt, Sand and Sky", "Salt, Sand and Sky"), (2, None, 'Café "Nord"', 'Café "Nord"'),
+                   (3, 2001, " Padded ", "Padded")]
+
+
+def test_broadcast_only_within_the_bound(spark):
+    import contextlib
+    import io
+
+    from moodlens.operators.joins import broadcast_if_bounded
+
+    big = spark.range(0, 5000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+
+    def plan(df):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        return buf.getvalue()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_bounded(small, 100), "k"))
+        assert "BroadcastHashJoin" not in plan(small.join(broadcast_if_bounded(big, 100), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_unify_stream_matches_batch_log(spark, sf001, scratch):
+    from moodlens.plans import corpus_a, linkage
+    from moodlens.streaming.unify_stream import read_unified, start_unify
+    from tests.oracle import assert_matches
+
+    src = f"{sf001}/rating_lines_b.parquet"
+    names = [r[0] for r in duckdb.sql(f"SELECT DISTINCT file_name FROM read_parquet('{src}') ORDER BY 1").fetchall()]
+    landing, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+    ratings_a = corpus_a.typed_ratings_of(spark, sf001)
+    crosswalk = linkage.crosswalk_of(spark, sf001)
+    _land(src, landing, [("f0", f"file_name = '{names[0]}'")])
+    start_unify(spark, landing, ratings_a, crosswalk, table, ckpt).awaitTermination()
+    partial = read_unified(spark, table).count()
+    _land(src, landing, [(f"g{i}", f"file_name = '{n}'") for i, n in enumerate(names[1:])])
+    start_unify(spark, landing, ratings_a, crosswalk, table, ckpt, max_files=1).awaitTermination()
+    out = read_unified(spark, table)
+    assert partial < out.count()
+    assert_matches(out, "unify_ratings", sf001)
