@@ -19,22 +19,29 @@ from moodlens.operators.projections import drop_incomplete
 RAW_SLOTS = ("compound", "year_sin", "year_cos")
 
 
+def index_category(col: str = "genre", out: str = "genre_idx") -> StringIndexer:
+    """Category -> index by falling frequency, ties by name; an unseen value gets the last index."""
+    return StringIndexer(inputCol=col, outputCol=out, stringOrderType="frequencyDesc", handleInvalid="keep")
+
+
+def one_hot(col: str = "genre_idx", out: str = "genre_vec") -> OneHotEncoder:
+    """Index -> one-hot vector; the dropped last slot is the unseen one, so seen values keep a slot."""
+    return OneHotEncoder(inputCols=[col], outputCols=[out], dropLast=True)
+
+
+def assemble_features(cols=(*RAW_SLOTS, "genre_vec"), out: str = "raw_features") -> VectorAssembler:
+    """Concatenate the numeric slots and the one-hot vector."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep")
+
+
+def standardize(col: str = "raw_features", out: str = "vec") -> StandardScaler:
+    """Z-score every slot by the sample deviation; a constant slot scales to 0."""
+    return StandardScaler(inputCol=col, outputCol=out, withMean=True, withStd=True)
+
+
 def feature_pipeline() -> Pipeline:
-    """Genre index by falling frequency (ties by name), one-hot without the
-    unseen slot, assembly after the three numeric slots, and z-scaling by the
-    sample deviation (a constant slot scales to 0)."""
-    return Pipeline(
-        stages=[
-            StringIndexer(
-                inputCol="genre", outputCol="genre_idx", stringOrderType="frequencyDesc", handleInvalid="keep"
-            ),
-            OneHotEncoder(inputCols=["genre_idx"], outputCols=["genre_vec"], dropLast=True),
-            VectorAssembler(
-                inputCols=[*RAW_SLOTS, "genre_vec"], outputCol="raw_features", handleInvalid="keep"
-            ),
-            StandardScaler(inputCol="raw_features", outputCol="vec", withMean=True, withStd=True),
-        ]
-    )
+    """Index, one-hot, assemble and standardise, as one fitted unit."""
+    return Pipeline(stages=[index_category(), one_hot(), assemble_features(), standardize()])
 
 
 def feature_inputs(scored: DataFrame) -> DataFrame:

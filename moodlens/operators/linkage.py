@@ -69,13 +69,17 @@ def link_passes(titles_b: DataFrame, movies: DataFrame) -> tuple[DataFrame, Data
     return strict, fallback
 
 
-def bridge(strict: DataFrame, fallback: DataFrame) -> DataFrame:
-    """The crosswalk: both passes, one row per (b_id, movie_id).
+def union_matches(strict: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Bag union of the two passes' pairs."""
+    return strict.unionByName(fallback)
+
+
+def best_per_pair(matches: DataFrame) -> DataFrame:
+    """One row per (b_id, movie_id): the row whose years agree, then the smallest field values.
 
-    The passes share no b_id.  Should an id repeat in a raw catalogue, the
-    pair keeps the row whose years agree, then the smallest field values.
+    The passes share no b_id, so this only matters if an id repeats in a raw
+    catalogue.  A partial aggregate, not a window: no sort of the pairs.
     """
-    both = strict.unionByName(fallback)
     agree = F.coalesce(F.col("b_year") == F.col("a_year"), F.lit(False))
     best = F.min(
         F.struct(
@@ -87,11 +91,16 @@ def bridge(strict: DataFrame, fallback: DataFrame) -> DataFrame:
             F.col("title_key"),
         )
     )
-    return both.groupBy("b_id", "movie_id").agg(best.alias("p")).select(
+    return matches.groupBy("b_id", "movie_id").agg(best.alias("p")).select(
         "b_id", "p.b_title", "p.b_year", "movie_id", "p.title", "p.a_year", "p.title_key"
     )
 
 
+def bridge(strict: DataFrame, fallback: DataFrame) -> DataFrame:
+    """The crosswalk: both passes, one row per (b_id, movie_id)."""
+    return best_per_pair(union_matches(strict, fallback))
+
+
 def bridge_counts(titles_b: DataFrame, movies: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One row: B titles, A titles and crosswalk pairs, counted in one pass."""
     tagged = (

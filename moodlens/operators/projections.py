@@ -31,3 +31,8 @@ def select_available(df: DataFrame, wanted: Sequence[str], required: Sequence[st
 def tag_source(df: DataFrame, name: str) -> DataFrame:
     """Add a constant ``source`` column naming where the rows come from."""
     return df.withColumn("source", F.lit(name))
+
+
+def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The distinct non-NULL combinations of ``cols`` (partially de-duplicated per task)."""
+    return drop_incomplete(df.select(*cols), cols).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.functions import date_to_ts, epoch_to_ts
-from moodlens.operators.projections import drop_incomplete, tag_source
+from moodlens.operators.projections import distinct_keys, drop_incomplete, tag_source
 
 UNIFIED_COLUMNS = ["user_id", "movie_id", "b_id", "rating", "source", "event_ts"]
 
@@ -63,7 +63,7 @@ def unbridged_ratings(ratings_a: DataFrame, ratings_b: DataFrame, crosswalk: Dat
     """Per source: all ratings, ratings without a key, ratings whose key has no link, and kept."""
 
     def side(ratings: DataFrame, key: str, source: str) -> DataFrame:
-        linked = crosswalk.select(F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
+        linked = distinct_keys(crosswalk.select(F.col(key).alias("k")), ["k"])
         flagged = ratings.select(F.col(key).alias("k")).join(
             linked.withColumn("linked", F.lit(True)), "k", "left"
         )
