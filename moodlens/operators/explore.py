@@ -19,18 +19,28 @@ EXPLORER_COLUMNS = ["show_id", "title", "genre", "release_year", "compound"]
 NO_YEAR_RANGE = (0, 3000)
 
 
+def id_column(df: DataFrame) -> str:
+    """The title id: the catalogue's ``show_id``, or ``movie_id`` for corpus A titles."""
+    return "show_id" if "show_id" in df.columns else "movie_id"
+
+
+def _columns(df: DataFrame) -> list[str]:
+    return [id_column(df), *EXPLORER_COLUMNS[1:]]
+
+
 def fill_defaults(predictions: DataFrame) -> DataFrame:
     """Drop untitled rows; a missing year becomes 0 and a missing genre ``Unknown``.
 
     Any table with a title and a genre will do; an absent year or score
     column counts as missing values.
     """
-    loaded = select_available(predictions, EXPLORER_COLUMNS, required=("show_id", "title", "genre"))
+    key = id_column(predictions)
+    loaded = select_available(predictions, [key, *EXPLORER_COLUMNS[1:]], required=(key, "title", "genre"))
     for c, t in (("release_year", "int"), ("compound", "double")):
         if c not in loaded.columns:
             loaded = loaded.withColumn(c, F.lit(None).cast(t))
     return drop_incomplete(loaded, ["title"]).select(
-        "show_id",
+        key,
         "title",
         F.coalesce(F.col("genre"), F.lit("Unknown")).alias("genre"),
         F.coalesce(F.col("release_year"), F.lit(0)).cast("int").alias("release_year"),
@@ -73,7 +83,7 @@ def top_by_intensity(df: DataFrame, n: int = 50, group_col: str | None = None) -
     """
     scored = df.withColumn("intensity", intensity("compound"))
     w = Window.partitionBy(group_col) if group_col else Window.partitionBy()
-    w = w.orderBy(*_intensity_order())
+    w = w.orderBy(*_intensity_order(id_column(df)))
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
@@ -81,7 +91,7 @@ def explore(df: DataFrame, genre: str, years: tuple[int, int], pattern: str = ""
     """The explorer's list for one selection: rank, show_id, title, genre, release_year, compound."""
     lo, hi = years
     chosen = search_titles(filter_genre_years(df, genre, lo, hi), pattern)
-    return top_by_intensity(chosen, n).select("rank", "show_id", "title", "genre", "release_year", "compound")
+    return top_by_intensity(chosen, n).select("rank", *_columns(df)[:3], "release_year", "compound")
 
 
 def genre_list(df: DataFrame) -> DataFrame:
@@ -128,8 +138,9 @@ def selection_kpis(top: DataFrame) -> DataFrame:
 
 def sort_catalog(df: DataFrame) -> DataFrame:
     """All rows in the explorer's base order (genre, year, score, id; NULLs last) with ``position``."""
-    order = [F.col(c).asc_nulls_last() for c in ("genre", "release_year", "compound", "show_id")]
-    return global_positions(df.select(*EXPLORER_COLUMNS), order).select("position", *EXPLORER_COLUMNS)
+    cols = _columns(df)
+    order = [F.col(c).asc_nulls_last() for c in ("genre", "release_year", "compound", cols[0])]
+    return global_positions(df.select(*cols), order).select("position", *cols)
 
 
 def explore_all_genres(df: DataFrame, n: int = 50) -> DataFrame:
@@ -137,4 +148,4 @@ def explore_all_genres(df: DataFrame, n: int = 50) -> DataFrame:
     lo, hi = default_years(df)
     chosen = df.where(F.col("genre").isNotNull() & F.col("release_year").between(lo, hi))
     top = top_by_intensity(chosen, n, group_col="genre")
-    return top.select("genre", "rank", "show_id", "title", "release_year", "compound")
+    return top.select("genre", "rank", id_column(df), "title", "release_year", "compound")

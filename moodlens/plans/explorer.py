@@ -27,7 +27,7 @@ TOP_N = 50
 def loaded_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction rows (without cluster) with the explorer's defaults filled."""
     table, _ = features_of(spark, data_dir)
-    return ex.fill_defaults(table.select("show_id", "title", "genre", "release_year", "compound"))
+    return ex.fill_defaults(table.select(ex.id_column(table), "title", "genre", "release_year", "compound"))
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def sort_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles matching the default search pattern."""
-    return ex.search_titles(loaded_titles(spark, data_dir), SEARCH_PATTERN).select("show_id", "title")
+    titles = loaded_titles(spark, data_dir)
+    return ex.search_titles(titles, SEARCH_PATTERN).select(ex.id_column(titles), "title")
 
 
 def filter_genre_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +88,9 @@ def filter_genre_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest scores overall."""
-    return ex.top_by_intensity(loaded_titles(spark, data_dir), TOP_N).select(
-        "rank", "show_id", "title", "genre", "release_year", "compound", "intensity"
+    titles = loaded_titles(spark, data_dir)
+    return ex.top_by_intensity(titles, TOP_N).select(
+        "rank", ex.id_column(titles), "title", "genre", "release_year", "compound", "intensity"
     )
 
 

@@ -22,3 +22,8 @@ def test_jobs_fall_back_to_corpus_a(spark, sf001, scratch):
     assert clustered.count() == moods.build_features(spark, scratch).count()
     playlist = clusters.playlist_per_mood(spark, scratch)
     assert playlist.agg(F.max("rank_in_mood")).first()[0] <= 100
+    from moodlens.plans import explorer
+
+    top = explorer.top_by_intensity(spark, scratch)
+    assert top.columns[:2] == ["rank", "movie_id"] and top.count() <= 50
+    assert explorer.sort_catalog(spark, scratch).count() == clustered.count()
