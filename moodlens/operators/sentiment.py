@@ -149,13 +149,23 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def score_sentiment(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame) -> DataFrame:
+def score_sentiment(
+    df: DataFrame,
+    id_col: str,
+    text_col: str,
+    lexicon: DataFrame,
+    boosters: Sequence[str] = BOOSTERS,
+    dampeners: Sequence[str] = DAMPENERS,
+    negators: Sequence[str] = NEGATORS,
+) -> DataFrame:
     """Add ``compound`` in [-1, 1] to every row of ``df``.
 
     ``id_col`` must identify rows uniquely; texts without any hit (or NULL)
-    score 0.0 and keep their row.
+    score 0.0 and keep their row.  ``lexicon`` has ``token`` and ``valence``;
+    the degree and negation word lists can be replaced.
     """
-    sums = hit_sums(token_features(df, id_col, text_col), lexicon, id_col)
+    tokens = token_features(df, id_col, text_col, boosters, dampeners, negators)
+    sums = hit_sums(tokens, lexicon, id_col)
     text = F.col(text_col)
     s = F.col("_s")
     bangs = F.least(F.coalesce(_count_char(text, "!"), F.lit(0)), F.lit(BANG_MAX))
@@ -168,6 +178,6 @@ def score_sentiment(df: DataFrame, id_col: str, text_col: str, lexicon: DataFram
     return df.join(sums, id_col, "left").withColumn("compound", compound).drop("_s")
 
 
-def score_moods(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame) -> DataFrame:
-    """Add ``compound`` and its ``mood``."""
-    return score_sentiment(df, id_col, text_col, lexicon).withColumn("mood", mood_bucket("compound"))
+def score_moods(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame, **word_lists) -> DataFrame:
+    """Add ``compound`` and its ``mood`` (word lists as in :func:`score_sentiment`)."""
+    return score_sentiment(df, id_col, text_col, lexicon, **word_lists).withColumn("mood", mood_bucket("compound"))

@@ -56,3 +56,9 @@ def test_score_does_not_depend_on_partitioning(spark, lexicon):
     a = {r["id"]: r["compound"] for r in score_sentiment(df.repartition(1), "id", "text", lexicon).collect()}
     b = {r["id"]: r["compound"] for r in score_sentiment(df.repartition(7), "id", "text", lexicon).collect()}
     assert a == b
+
+
+def test_word_lists_are_parameters(spark, lexicon):
+    df = spark.createDataFrame([(1, "hardly happy"), (2, "very happy")], "id int, text string")
+    got = {r["id"]: r["compound"] for r in score_sentiment(df, "id", "text", lexicon, boosters=(), negators=("hardly",)).collect()}
+    assert got == {1: -0.3570, 2: 0.4588}
