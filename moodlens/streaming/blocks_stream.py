@@ -14,7 +14,7 @@ from moodlens.operators.blocks import ingest_block_ratings
 from moodlens.plans.common import stage
 from moodlens.sources import table_path
 from moodlens.sources.schemas import RATING_LINES_B
-from moodlens.streaming.sources import idempotent_batch_writer, read_batches, read_landing
+from moodlens.streaming.sources import idempotent_batch_writer, read_batches, read_landing, state_name
 
 RATING_COLUMNS = ["file_name", "line_no", "b_id", "user_id", "rating", "rated_on"]
 RATING_SCHEMA = "file_name string, line_no bigint, b_id int, user_id int, rating int, rated_on date"
@@ -44,7 +44,7 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_ingest_prize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the landed rating files until caught up; return the table."""
-    table = stage(spark, data_dir, "streams/prize_ratings/table")
-    checkpoint = stage(spark, data_dir, "streams/prize_ratings/checkpoint")
+    table = stage(spark, data_dir, state_name("prize_ratings", "table"))
+    checkpoint = stage(spark, data_dir, state_name("prize_ratings", "checkpoint"))
     start_ingest_ratings(spark, table_path(data_dir, "rating_lines_b"), table, checkpoint).awaitTermination()
     return read_ingested(spark, table)

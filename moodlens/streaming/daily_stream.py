@@ -22,7 +22,7 @@ from moodlens.plans.corpus_a import typed_ratings_of
 from moodlens.plans.linkage import crosswalk_of
 from moodlens.sources import table_path, write_table
 from moodlens.sources.schemas import RATING_LINES_B
-from moodlens.streaming.sources import idempotent_batch_writer, read_batches, read_landing
+from moodlens.streaming.sources import idempotent_batch_writer, read_batches, read_landing, state_name
 
 PARTIAL_COLUMNS = ["day", "source", "rows", "rated", "stars"]
 PARTIAL_SCHEMA = "day date, source string, rows bigint, rated bigint, stars double"
@@ -75,8 +75,8 @@ def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the landed rating files until caught up; return the report."""
-    table = stage(spark, data_dir, "streams/daily_counts/table")
-    checkpoint = stage(spark, data_dir, "streams/daily_counts/checkpoint")
+    table = stage(spark, data_dir, state_name("daily_counts", "table"))
+    checkpoint = stage(spark, data_dir, state_name("daily_counts", "checkpoint"))
     query = start_daily_counts(
         spark,
         table_path(data_dir, "rating_lines_b"),

@@ -9,7 +9,7 @@ from moodlens.operators.curate import typed_ratings
 from moodlens.plans.common import stage
 from moodlens.sources import table_path
 from moodlens.sources.schemas import RATING_LOG_A
-from moodlens.streaming.sources import read_landing
+from moodlens.streaming.sources import read_landing, state_name
 
 
 def start_curate_ratings(
@@ -41,7 +41,7 @@ def start_curate_ratings(
 
 def stream_curate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the landed ratings until caught up; return the table."""
-    table = stage(spark, data_dir, "streams/curated_ratings/table")
-    checkpoint = stage(spark, data_dir, "streams/curated_ratings/checkpoint")
+    table = stage(spark, data_dir, state_name("curated_ratings", "table"))
+    checkpoint = stage(spark, data_dir, state_name("curated_ratings", "checkpoint"))
     start_curate_ratings(spark, table_path(data_dir, "rating_log_a"), table, checkpoint).awaitTermination()
     return spark.read.parquet(table).select("user_id", "movie_id", "rating", "epoch_s")

@@ -9,6 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Version of the stream jobs' output logic.  Default state folders include it,
+# so a release that changes what a stream writes starts from fresh progress
+# instead of appending to rows written by the previous logic.
+STREAM_VERSION = 1
+
+
+def state_name(job: str, part: str) -> str:
+    """Stage name of a stream job's table or checkpoint under the current version."""
+    return f"streams/v{STREAM_VERSION}/{job}/{part}"
+
+
 def landing_glob(path: str) -> str:
     """A glob that matches exactly ``path``, whether it is one file or a folder.
 

@@ -19,7 +19,7 @@ from moodlens.plans.corpus_a import typed_ratings_of
 from moodlens.plans.linkage import crosswalk_of
 from moodlens.sources import table_path, write_table
 from moodlens.sources.schemas import RATING_LINES_B
-from moodlens.streaming.sources import idempotent_batch_writer, read_batches, read_landing
+from moodlens.streaming.sources import idempotent_batch_writer, read_batches, read_landing, state_name
 
 UNIFIED_SCHEMA = "user_id int, movie_id int, b_id int, rating double, source string, event_ts timestamp_ntz"
 
@@ -58,8 +58,8 @@ def read_unified(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_unify_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the landed rating files until caught up; return the log."""
-    table = stage(spark, data_dir, "streams/unified_ratings/table")
-    checkpoint = stage(spark, data_dir, "streams/unified_ratings/checkpoint")
+    table = stage(spark, data_dir, state_name("unified_ratings", "table"))
+    checkpoint = stage(spark, data_dir, state_name("unified_ratings", "checkpoint"))
     query = start_unify(
         spark,
         table_path(data_dir, "rating_lines_b"),
