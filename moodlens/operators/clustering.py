@@ -68,7 +68,12 @@ def _fit_and_score(data: DataFrame, k: int, seed: int, features_col: str) -> tup
 
 
 def select_k(
-    df: DataFrame, ks: Iterable[int], seed: int = SEED, features_col: str = "vec", parallelism: int = 8
+    df: DataFrame,
+    ks: Iterable[int],
+    seed: int = SEED,
+    features_col: str = "vec",
+    parallelism: int = 8,
+    rows_per_partition: int = 50_000,
 ) -> tuple[KMeansModel, int, list[SweepPoint]]:
     """Fit every k and keep the best silhouette; the smallest k wins ties.
 
@@ -76,11 +81,17 @@ def select_k(
     skipped; if no k is left the sweep fails.  The input is persisted for the
     sweep and released after it.  Up to ``parallelism`` fits run as
     concurrent Spark jobs (as MLlib's tuning estimators do); each fit is
-    independent and seeded, so the outcome does not depend on it.  Returns
-    the chosen model, its k and one :class:`SweepPoint` per k, in k order.
+    independent and seeded, so the outcome does not depend on it.  Each
+    k-means iteration is one pass over the persisted vectors, so they are
+    kept in about one partition per ``rows_per_partition`` rows: a small
+    catalogue is not spread over many near-empty tasks, a large input still
+    spreads over the cluster.  Returns the chosen model, its k and one
+    :class:`SweepPoint` per k, in k order.
     """
     ks = list(ks)
-    data = df.select(features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = df.select(features_col)
+    partitions = max(1, -(-vectors.count() // rows_per_partition))
+    data = vectors.coalesce(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data.count()
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
