@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.sources import load_table, stage_dir, write_and_reload
@@ -28,6 +29,11 @@ def materialize(df: DataFrame) -> DataFrame:
     The rows are written once to the shared checkpoint folder
     (``spark.checkpoint.dir``), in files of their own, so later steps and
     recomputations after an executor loss start from them, and concurrent
-    jobs never share or overwrite them.
+    jobs never share or overwrite them.  The input is persisted while the
+    checkpoint is written, which otherwise computes it a second time.
     """
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
