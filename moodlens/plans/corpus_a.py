@@ -12,10 +12,12 @@ from moodlens.sources.schemas import MOVIE_LIST_A, RATING_LOG_A, TAG_LOG_A
 
 
 def typed_ratings_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed corpus A ratings as a lazy plan (input of the rating jobs)."""
     return curate.typed_ratings(raw(spark, data_dir, "rating_log_a"))
 
 
 def typed_movies_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed corpus A movies as a lazy plan (input of linkage and fallback metadata)."""
     return curate.typed_movies(raw(spark, data_dir, "movie_list_a"))
 
 

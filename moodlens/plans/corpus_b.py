@@ -10,14 +10,17 @@ from moodlens.sources import load_table, scan_csv_dialect, scan_first_available,
 
 
 def typed_titles_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed corpus B titles as a lazy plan (input of linkage)."""
     return prize_titles.parse_title_lines(raw(spark, data_dir, "title_lines_b"))
 
 
 def blocked_lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating line with its block (header line and title id), as a lazy plan."""
     return blocks.assign_blocks(raw(spark, data_dir, "rating_lines_b"))
 
 
 def typed_ratings_b_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed corpus B ratings as a lazy plan (input of the rating jobs)."""
     return blocks.ingest_block_ratings(raw(spark, data_dir, "rating_lines_b"))
 
 

@@ -51,3 +51,11 @@ def test_playlists_limit_each_group_before_the_shuffle(spark):
     )
     text = plan(ranking.top_per_cluster(df, 50))
     assert "WindowGroupLimit" in text
+
+
+def test_catalogue_positions_are_range_partitioned(spark, sf001):
+    from moodlens.plans import explorer
+
+    text = plan(explorer.sort_catalog(spark, sf001))
+    assert "rangepartitioning" in text
+    assert "Window [row_number()" not in text
