@@ -67,3 +67,39 @@ def test_parsers_and_title_rules_match_reference(spark, texts):
         assert r[3] == ref_key(t), t
         assert r[4] == ref_last_year(t), t
         assert r[5] == ref_trailing_year(t), t
+
+
+def ref_histogram(values, max_bins=20):
+    """Bins of integer values by the round-step rule, as {(lo, hi): count}."""
+    if not values:
+        return {}
+    lo, hi = min(values), max(values)
+    if lo == hi:
+        return {(lo, lo): len(values)}
+    step = next(
+        m * 10**e for e in range(18) for m in (1, 2, 5) if -(-hi // (m * 10**e)) - lo // (m * 10**e) <= max_bins
+    )
+    out = {}
+    for v in values:
+        j = v // step
+        if v == hi and hi % step == 0:
+            j -= 1
+        out[(j * step, (j + 1) * step)] = out.get((j * step, (j + 1) * step), 0) + 1
+    return out
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from("abc"), st.integers(-10000, 10000)), min_size=1, max_size=80))
+def test_histogram_matches_reference(spark, rows):
+    from pyspark.sql import functions as F
+
+    from moodlens.operators.histogram import histogram
+
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {}
+    for r in histogram(df, F.col("v"), ["g"]).collect():
+        got.setdefault(r.g, {})[(r.bin_lo, r.bin_hi)] = r.titles
+    want = {}
+    for g in {g for g, _ in rows}:
+        want[g] = ref_histogram([v for gg, v in rows if gg == g])
+    assert got == want
