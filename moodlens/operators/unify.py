@@ -167,16 +167,16 @@ def approx_raters_per_movie(unified: DataFrame, rsd: float = 0.02, exact_below:
         F.count(F.lit(1)).alias("ratings"),
     )
     margin = 2 * exact_below
-    small = est.where(F.col("estimate") < margin).select("movie_id")
+    small = est.where(F.col("estimate") < margin).select(F.col("movie_id").alias("small_id"))
+    rated = unified.where(F.col("user_id").isNotNull())
     exact = (
-        unified.where(F.col("user_id").isNotNull())
-        .join(small, "movie_id", "left_semi")
+        rated.join(small, rated["movie_id"].eqNullSafe(small["small_id"]), "left_semi")
         .select("movie_id", "source", "user_id")
         .distinct()
-        .groupBy("movie_id")
+        .groupBy(F.col("movie_id").alias("exact_id"))
         .agg(F.count(F.lit(1)).alias("exact"))
     )
-    return est.join(exact, "movie_id", "left").select(
+    return est.join(exact, est["movie_id"].eqNullSafe(exact["exact_id"]), "left").select(
         "movie_id",
         F.when(F.col("estimate") < margin, F.coalesce("exact", F.lit(0)))
         .otherwise(F.least("estimate", "rated_by_someone"))

@@ -68,3 +68,10 @@ def test_approx_counts_are_exact_when_small(spark):
     got = {r.movie_id: (r.users, r.ratings) for r in unify.approx_raters_per_movie(unified).collect()}
     assert got[0] == (37, 200) and got[1] == (37, 200) and got[2] == (37, 200)
     assert abs(got[9][0] - 3000) <= 150 and got[9][1] == 3000
+
+
+def test_approx_counts_keep_a_missing_movie_id(spark):
+    rows = [(u, None, "b") for u in range(7)] + [(1, 5, "a"), (1, 5, "a")]
+    unified = spark.createDataFrame(rows, "user_id int, movie_id int, source string")
+    got = {r.movie_id: (r.users, r.ratings) for r in unify.approx_raters_per_movie(unified).collect()}
+    assert got == {None: (7, 7), 5: (1, 2)}
