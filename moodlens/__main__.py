@@ -1,7 +1,7 @@
 """Run one named job from the command line.
 
-    spark-submit -m moodlens JOB DATA_DIR [--out PATH] [--show N]
     python -m moodlens JOB DATA_DIR [--out PATH] [--show N]
+    spark-submit --py-files moodlens.zip moodlens/__main__.py JOB DATA_DIR [--out PATH]
 
 ``DATA_DIR`` holds the landed raw tables.  The job's result is written as
 Parquet to ``--out`` (replacing it) or, without ``--out``, its first rows are
