@@ -14,7 +14,7 @@ ALPHABET = st.sampled_from(list("0123456789+-. \t\n()abcTHEéé東,!") + ["The "
 TEXT = st.lists(ALPHABET, max_size=12).map("".join)
 
 
-def ref_int(s):
+def py_int(s):
     if s is None:
         return None
     t = s.strip(WS)
@@ -24,7 +24,7 @@ def ref_int(s):
     return v if -(2**31) <= v < 2**31 else None
 
 
-def ref_epoch(s):
+def py_epoch(s):
     if s is None:
         return None
     d = re.sub(r"[^0-9]", "", s)
@@ -34,7 +34,7 @@ def ref_epoch(s):
     return v if v < 2**63 else None
 
 
-def ref_key(t):
+def py_key(t):
     if t is None:
         return None
     t = re.sub(r"\s*\(\d{4}\)\s*\Z", "", t, flags=re.ASCII)
@@ -43,33 +43,33 @@ def ref_key(t):
     return re.sub(r"[^a-z0-9]", "", t)
 
 
-def ref_last_year(t):
+def py_last_year(t):
     m = re.findall(r"\((\d{4})\)", t or "", flags=re.ASCII)
     return int(m[-1]) if m else None
 
 
-def ref_trailing_year(t):
+def py_trailing_year(t):
     m = re.search(r"\((\d{4})\)\s*\Z", t or "", flags=re.ASCII)
     return int(m.group(1)) if m else None
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), TEXT), min_size=1, max_size=60))
-def test_parsers_and_title_rules_match_reference(spark, texts):
+def test_parsers_and_title_rules_match_plain_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     rows = df.select(
         "i", parse_int("t"), repair_epoch("t"), title_key("t"), last_year("t"), trailing_year("t")
     ).collect()
     for r in rows:
         t = texts[r[0]]
-        assert r[1] == ref_int(t), t
-        assert r[2] == ref_epoch(t), t
-        assert r[3] == ref_key(t), t
-        assert r[4] == ref_last_year(t), t
-        assert r[5] == ref_trailing_year(t), t
+        assert r[1] == py_int(t), t
+        assert r[2] == py_epoch(t), t
+        assert r[3] == py_key(t), t
+        assert r[4] == py_last_year(t), t
+        assert r[5] == py_trailing_year(t), t
 
 
-def ref_histogram(values, max_bins=20):
+def py_histogram(values, max_bins=20):
     """Bins of integer values by the round-step rule, as {(lo, hi): count}."""
     if not values:
         return {}
@@ -90,7 +90,7 @@ def ref_histogram(values, max_bins=20):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.sampled_from("abc"), st.integers(-10000, 10000)), min_size=1, max_size=80))
-def test_histogram_matches_reference(spark, rows):
+def test_histogram_matches_plain_python(spark, rows):
     from pyspark.sql import functions as F
 
     from moodlens.operators.histogram import histogram
@@ -101,5 +101,5 @@ def test_histogram_matches_reference(spark, rows):
         got.setdefault(r.g, {})[(r.bin_lo, r.bin_hi)] = r.titles
     want = {}
     for g in {g for g, _ in rows}:
-        want[g] = ref_histogram([v for gg, v in rows if gg == g])
+        want[g] = py_histogram([v for gg, v in rows if gg == g])
     assert got == want
