@@ -197,3 +197,17 @@ def test_unify_stream_matches_batch_log(spark, sf001, scratch):
     out = read_unified(spark, table)
     assert partial < out.count()
     assert_matches(out, "unify_ratings", sf001)
+
+
+def test_first_available_source_reports_every_cause(spark, scratch):
+    import pytest
+
+    from moodlens.sources import scan_first_available
+
+    missing = os.path.join(scratch, "nothing_here.parquet")
+    label, df = scan_first_available(
+        [("missing", lambda: spark.read.parquet(missing)), ("present", lambda: spark.range(3))]
+    )
+    assert label == "present" and df.count() == 3
+    with pytest.raises(FileNotFoundError, match="missing"):
+        scan_first_available([("missing", lambda: spark.read.parquet(missing))])
