@@ -104,6 +104,26 @@ def movie_rating_stats(unified: DataFrame) -> DataFrame:
     )
 
 
+def source_agreement(unified: DataFrame) -> DataFrame:
+    """Per movie rated in both corpora: rows and mean stars of each, and the gap.
+
+    Stars are compared as written (corpus B is rated in whole stars), so the
+    gap is a check on the crosswalk: a movie linked to the wrong title tends
+    to show a large one.  One partial aggregation by movie.
+    """
+    a = F.col("source") == "a"
+    b = F.col("source") == "b"
+    per_movie = unified.groupBy("movie_id").agg(
+        F.count_if(a).alias("a_ratings"),
+        F.avg(F.when(a, F.col("rating"))).alias("a_mean"),
+        F.count_if(b).alias("b_ratings"),
+        F.avg(F.when(b, F.col("rating"))).alias("b_mean"),
+    )
+    return per_movie.where((F.col("a_ratings") > 0) & (F.col("b_ratings") > 0)).withColumn(
+        "gap", F.col("b_mean") - F.col("a_mean")
+    )
+
+
 def user_activity(unified: DataFrame) -> DataFrame:
     """Per user of a source: rows, distinct movies and active span."""
     return unified.groupBy("source", "user_id").agg(

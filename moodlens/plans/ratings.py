@@ -70,6 +70,11 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify.movie_rating_stats(unified_of(spark, data_dir))
 
 
+def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie rated in both corpora: each corpus's rows and mean stars, and the gap."""
+    return unify.source_agreement(unified_of(spark, data_dir))
+
+
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user of a source: ratings, distinct movies and time span."""
     return unify.user_activity(unified_of(spark, data_dir))
