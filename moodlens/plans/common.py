@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from moodlens.sources import load_table, stage_dir, write_and_reload
+from moodlens.sources import load_table, shared_dir, stage_dir, write_and_reload
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,14 +27,13 @@ def store(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataF
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate result that several steps reuse.
 
-    The rows are written once to the shared checkpoint folder
-    (``spark.checkpoint.dir``), in files of their own, so later steps and
-    recomputations after an executor loss start from them, and concurrent
-    jobs never share or overwrite them.  The input is persisted while the
-    checkpoint is written, which otherwise computes it a second time.
+    The rows are written once as Parquet to a folder of their own under the
+    shared folder (``<spark.checkpoint.dir>/moodlens/work/<unique id>``) and
+    read back, so later steps and recomputations after an executor loss start
+    from them, concurrent jobs never share or overwrite them, and later
+    filters and projections reach the scan.  The folders can be removed once
+    the run is over.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    path = "/".join([shared_dir(df.sparkSession), "moodlens", "work", uuid.uuid4().hex])
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
