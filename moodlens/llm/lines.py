@@ -9,15 +9,16 @@ agree in at least two blocks, so lines are brought together on pairs of blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
+from moodlens.llm.bitcounts import bit_sums
 from moodlens.llm.bitmap import bitmap_of, may_have
 from moodlens.llm.components import components
 from moodlens.plans.common import materialize
@@ -41,13 +42,31 @@ def _line_id(line: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _mix(hashes: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers so that each bit depends on all."""
+    for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53)):
+        hashes = (hashes ^ (hashes >> np.uint64(shift))) * np.uint64(factor)
+    return hashes ^ (hashes >> np.uint64(33))
+
+
 def simhashes(lines: list[str]) -> np.ndarray:
-    """SimHash of each line's words; every line has one at least."""
-    words = [line.encode("utf-8", "replace").split() for line in lines]
-    hashes = np.frombuffer(b"".join([xxh64_digest(w) for own in words for w in own]), np.uint8).reshape(-1, 8)
-    sizes = np.array([len(own) for own in words])
-    ones = np.add.reduceat(np.unpackbits(hashes, axis=1), np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > sizes[:, None], axis=1).view(">i8").ravel().astype(np.int64)
+    """SimHash of each line's distinct words, so that frequent ones don't outweigh the rest.
+
+    Lines are in normal form and have a word at least; all their words are hashed together.
+    """
+    data = np.frombuffer("\n".join(lines).encode("utf-8", "replace"), np.uint8)
+    gaps = np.nonzero((data == 32) | (data == 10))[0]
+    starts, sizes = np.r_[0, gaps + 1], np.diff(np.r_[-1, gaps, len(data)])
+    powers = np.cumprod(np.full(sizes.max(), 0x9E3779B97F4A7C15, np.uint64))
+    within = np.arange(len(data)) - np.repeat(starts, sizes)[: len(data)]
+    letters = data.astype(np.uint64)
+    letters[gaps] = 0
+    words = _mix(np.add.reduceat(letters * powers[within], starts))
+    line = np.cumsum(np.r_[0, data[gaps] == 10])
+    _, first = np.unique(_mix(words + line.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), return_index=True)
+    first.sort()
+    sizes = np.bincount(line[first])
+    return np.packbits(2 * bit_sums(words[first].view(np.uint8), sizes) > sizes[:, None], axis=1).view(">i8").ravel().astype(np.int64)
 
 
 def _distinct(text: str | None) -> dict[str, int]:
@@ -87,7 +106,7 @@ def spanning(prints: np.ndarray) -> Iterator[tuple[int, int]]:
             left = left[~near]
 
 
-def _shared_prefix(a: str, b: str) -> int:
+def _shared_prefix(a: Sequence, b: Sequence) -> int:
     low, high = 0, min(len(a), len(b))
     while low < high:
         middle = (low + high + 1) // 2
@@ -98,15 +117,15 @@ def _shared_prefix(a: str, b: str) -> int:
     return low
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Insertions, deletions and replacements between two strings, a column of the table at a time as bits of one number."""
+def edit_distance(a: Sequence, b: Sequence) -> int:
+    """Insertions, deletions and replacements between two strings or lists, a column of the table at a time as bits of one number."""
     n = _shared_prefix(a, b)
     a, b = a[n:], b[n:]
     n = _shared_prefix(a[::-1], b[::-1])
     a, b = a[: len(a) - n], b[: len(b) - n]
     if not a or not b:
         return len(a) + len(b)
-    places: dict[str, int] = {}
+    places: dict[object, int] = {}
     for k, char in enumerate(a):
         places[char] = places.get(char, 0) | 1 << k
     full, last = (1 << len(a)) - 1, len(a) - 1
@@ -121,6 +140,20 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def are_similar(a: str, b: str, similarity: float) -> bool:
+    """Whether the edit distance is at most ``1 - similarity`` of the longer line.
+
+    Changing a word costs no more than the longest word and a blank, so few
+    changed words decide it without comparing characters.
+    """
+    most = (1 - similarity) * max(len(a), len(b))
+    if abs(len(a) - len(b)) > most:
+        return False
+    words_a, words_b = a.split(" "), b.split(" ")
+    longest = max(map(len, words_a + words_b)) + 1
+    return edit_distance(words_a, words_b) * longest <= most or edit_distance(a, b) <= most
+
+
 def _connect(rows: pd.DataFrame) -> pd.DataFrame:
     lines = rows["line"].to_numpy()
     found = np.array([*spanning(rows["print"].to_numpy(np.int64).view(np.uint64))], np.int64).reshape(-1, 2)
@@ -181,7 +214,7 @@ def _verified(docs: DataFrame, links: DataFrame, first: DataFrame, similarity: f
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([edit_distance(x, y) <= (1 - similarity) * max(len(x), len(y)) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([are_similar(x, y, similarity) for x, y in zip(a, b)], dtype=bool)
 
     return both.where(similar("form_a", "form_b")).select("a", "b")
 

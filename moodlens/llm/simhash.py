@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from moodlens.llm import golay
+from moodlens.llm.bitcounts import bit_sums
 from moodlens.llm.components import components
 from moodlens.plans.common import materialize
 
@@ -35,9 +36,9 @@ def fingerprint_of(text: str | None, shingle: int = 3) -> int:
     if not words:
         return 0
     shingles = map(b" ".join, zip(*[words[k:] for k in range(shingle)])) if len(words) >= shingle else [b" ".join(words)]
-    hashes = np.frombuffer(b"".join([xxh64_digest(s, 42) for s in shingles]), np.uint8).reshape(-1, 8)
-    ones = np.unpackbits(hashes, axis=1).sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes)).view(">i8")[0])
+    hashes = np.frombuffer(b"".join([xxh64_digest(s, 42) for s in shingles]), np.uint8)
+    n = len(hashes) // 8
+    return int(np.packbits(2 * bit_sums(hashes, np.array([n]))[0] > n).view(">i8")[0])
 
 
 def fingerprints(text: Column, shingle: int = 3) -> Column:

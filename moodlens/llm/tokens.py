@@ -14,7 +14,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a process keeps; beyond that it starts afresh.
-MOST_KEPT = 1_000_000
+MOST_KEPT = 300_000
 
 
 class WordTokens:
