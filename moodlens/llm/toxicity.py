@@ -95,7 +95,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, max_featur
 
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "grams": [np.unique(grams(t)).astype(np.int32) for t in batch["text"]]})
+            for at in range(0, len(batch), 200):  # n-grams take more room than their text
+                part = batch.iloc[at : at + 200]
+                yield pd.DataFrame({"toxic": part["toxic"], "grams": [np.unique(grams(t)).astype(np.int32) for t in part["text"]]})
 
     rows = materialize(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInPandas(distinct, "toxic int, grams array<int>")
