@@ -15,7 +15,7 @@ by the file, and the result does not depend on how the input is split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions import parse_int, parse_iso_day
@@ -37,12 +37,14 @@ def tag_block_headers(lines: DataFrame) -> DataFrame:
     return lines.withColumn("is_header", is_header).withColumn("header_id", header_id)
 
 
-def assign_blocks(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def assign_blocks(
+    lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, keep: tuple[str, ...] = ("line",)
+) -> DataFrame:
     """Attach to every line its block: ``header_line`` and ``b_id``.
 
     Header lines belong to their own block.  Lines before the first header of
-    their file get NULL for both.  Output columns: file_name, line_no, line,
-    is_header, header_line, b_id.  Only numeric values are carried, so every
+    their file get NULL for both.  Output columns: file_name, line_no, those to
+    ``keep``, is_header, header_line, b_id; nothing else is shuffled.  Only numeric values are carried, so every
     aggregate is a hash aggregate.
     """
     tagged = (
@@ -60,7 +62,7 @@ def assign_blocks(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> D
         "file_name",
         "chunk",
         "line_no",
-        "line",
+        *keep,
         "is_header",
         F.last("h_line", ignorenulls=True).over(in_chunk).alias("f_line"),
         F.last("h_code", ignorenulls=True).over(in_chunk).alias("f_code"),
@@ -84,36 +86,40 @@ def assign_blocks(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> D
     return filled.join(carry, ["file_name", "chunk"], "left").select(
         "file_name",
         "line_no",
-        "line",
+        *keep,
         "is_header",
         F.when(own, F.col("f_line")).otherwise(F.col("c_line")).alias("header_line"),
         F.when(code != F.lit(_NO_ID), code).cast("int").alias("b_id"),
     )
 
 
+def _rating_fields() -> dict[str, Column]:
+    parts = F.split(F.col("line"), ",")
+    return {
+        "user_id": parse_int(F.get(parts, 0)),
+        "rating": parse_int(F.get(parts, 1)),
+        "rated_on": parse_iso_day(F.get(parts, 2)),
+    }
+
+
 def parse_rating_fields(blocked: DataFrame) -> DataFrame:
     """Non-header lines with ``user_id``, ``rating`` and ``rated_on`` parsed.
 
     Fields are the first three pieces of the line split on commas, each
     trimmed; a missing or unreadable piece is NULL and the row stays.
     """
-    parts = F.split(F.col("line"), ",")
-    return blocked.where(~F.col("is_header")).select(
-        "file_name",
-        "line_no",
-        "line",
-        "b_id",
-        parse_int(F.get(parts, 0)).alias("user_id"),
-        parse_int(F.get(parts, 1)).alias("rating"),
-        parse_iso_day(F.get(parts, 2)).alias("rated_on"),
-    )
+    fields = [value.alias(name) for name, value in _rating_fields().items()]
+    return blocked.where(~F.col("is_header")).select("file_name", "line_no", "line", "b_id", *fields)
 
 
 def ingest_block_ratings(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """One typed rating row per non-header line, carrying its block's title id."""
-    return parse_rating_fields(assign_blocks(lines, chunk_lines)).select(
-        "file_name", "line_no", "b_id", "user_id", "rating", "rated_on"
-    )
+    """One typed rating row per non-header line, carrying its block's title id.
+
+    Fields are parsed before lines meet their headers, so no text is shuffled.
+    """
+    fields = _rating_fields()
+    blocked = assign_blocks(lines.withColumns(fields), chunk_lines, keep=tuple(fields))
+    return blocked.where(~F.col("is_header")).select("file_name", "line_no", "b_id", *fields)
 
 
 def malformed_rating_lines(parsed: DataFrame) -> DataFrame:

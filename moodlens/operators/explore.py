@@ -78,12 +78,14 @@ def top_by_intensity(df: DataFrame, n: int = 50, group_col: str | None = None) -
     """The ``n`` strongest scores (absolute value), then newest, then lowest score, then id.
 
     Adds ``intensity`` and a 1-based ``rank`` (within ``group_col`` if given).
-    A literal ``n`` lets every task keep only its own top ``n`` before rows
-    meet in the final ranking.
+    Every task keeps only its own top ``n`` before rows meet in the final
+    ranking, whatever ``n`` is.
     """
     scored = df.withColumn("intensity", intensity("compound"))
-    w = Window.partitionBy(group_col) if group_col else Window.partitionBy()
-    w = w.orderBy(*_intensity_order(id_column(df)))
+    order = _intensity_order(id_column(df))
+    if group_col is None:
+        return scored.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    w = Window.partitionBy(group_col).orderBy(*order)
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 

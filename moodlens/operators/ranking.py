@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodlens.sources import materialize
+
 
 def top_per_group(df: DataFrame, group_col: str, n: int, rank_col: str, id_col: str = "show_id") -> DataFrame:
     """The best ``n`` rows of each group by signed score, then year, then id.
@@ -43,12 +45,12 @@ def global_positions(df: DataFrame, order: list, name: str = "position", partiti
     Each row's place inside its partition comes from
     ``monotonically_increasing_id`` taken right after the sort; the small
     table of per-partition row counts gives each partition's offset.  The
-    order should end with a unique column so that ties cannot straddle
-    partitions.
+    partitioned rows are stored, since Spark samples new bounds whenever it
+    partitions again and the offsets would not fit the rows.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,12 @@ def main_sweep(spark: SparkSession, data_dir: str):
 
 
 def clustered_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main sweep, save its model and sweep report; every title with its cluster.
+    """Run the main sweep; every title with its cluster.
 
-    The result is materialised, so reports built on it see one assignment.
+    The result is materialised, so reports built on it see one assignment.  The
+    saved model and stored tables are left alone.
     """
-    model, k, points, features = main_sweep(spark, data_dir)
-    save_model(model, model_path(spark, data_dir))
-    write_table(clustering.sweep_frame(spark, points, k), stage(spark, data_dir, "models/kmeans_sweep"))
+    model, _, _, features = main_sweep(spark, data_dir)
     return materialize(clustering.assign_clusters(features, model).select(id_column(features), *CLUSTERED_COLUMNS))
 
 
@@ -56,15 +56,24 @@ def cluster_moods(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The per-k silhouettes and the chosen k are stored beside the model.
     """
-    return store(spark, data_dir, "curated/clustered_movies", clustered_of(spark, data_dir))
+    model, k, points, features = main_sweep(spark, data_dir)
+    save_model(model, model_path(spark, data_dir))
+    write_table(clustering.sweep_frame(spark, points, k), stage(spark, data_dir, "models/kmeans_sweep"))
+    clustered = clustering.assign_clusters(features, model).select(id_column(features), *CLUSTERED_COLUMNS)
+    return store(spark, data_dir, "curated/clustered_movies", clustered)
 
 
-def tune_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tuning sweep (k = 6..10): store genre-level predictions for the explorer."""
+def tuned_of(spark: SparkSession, data_dir: str):
+    """Run the tuning sweep (k = 6..10).  Returns (predictions, k, sweep); nothing is stored."""
     features = clustering_input(spark, data_dir)
     model, k, points = clustering.select_k(features, TUNING_KS)
+    return clustering.assign_clusters(features, model).select(id_column(features), *PREDICTION_COLUMNS), k, points
+
+
+def tune_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuning sweep (k = 6..10): store genre-level predictions for the explorer."""
+    predictions, k, points = tuned_of(spark, data_dir)
     write_table(clustering.sweep_frame(spark, points, k), stage(spark, data_dir, "models/kmeans_tuning_sweep"))
-    predictions = clustering.assign_clusters(features, model).select(id_column(features), *PREDICTION_COLUMNS)
     return store(spark, data_dir, "models/kmeans_predictions", predictions)
 
 
@@ -76,12 +85,12 @@ def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles per cluster of the tuning predictions."""
-    return clustering.cluster_sizes(tune_clusters(spark, data_dir))
+    return clustering.cluster_sizes(tuned_of(spark, data_dir)[0])
 
 
 def preview_assignments(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` predictions with the smallest show ids."""
-    predictions = tune_clusters(spark, data_dir)
+    predictions, _, _ = tuned_of(spark, data_dir)
     key = id_column(predictions)
     return predictions.select(key, "title", "cluster").orderBy(key).limit(n)
 
@@ -97,9 +106,13 @@ def mood_mix_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main sweep, then load the model it saved and assign every feature row."""
-    clustered_of(spark, data_dir)
-    model = KMeansModel.load(model_path(spark, data_dir))
+    """Assign every feature row by the model that ``cluster_moods`` saved; that job runs first if there is none."""
+    path = model_path(spark, data_dir)
+    try:
+        spark.read.text(f"{path}/metadata").first()
+    except AnalysisException:
+        cluster_moods(spark, data_dir)
+    model = KMeansModel.load(path)
     features = clustering_input(spark, data_dir)
     return clustering.assign_clusters(features, model).select(id_column(features), "cluster")
 

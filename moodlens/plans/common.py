@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from moodlens.sources import load_table, shared_dir, stage_dir, write_and_reload
+from moodlens.sources import load_table, materialize, stage_dir, write_and_reload
+
+__all__ = ["materialize", "raw", "stage", "store"]
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,18 +22,3 @@ def stage(spark: SparkSession, data_dir: str, name: str) -> str:
 def store(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as the stage ``name`` (replacing it) and return it read back."""
     return write_and_reload(spark, df, stage(spark, data_dir, name))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an intermediate result that several steps reuse.
-
-    The rows are written once as Parquet to a folder of their own under the
-    shared folder (``<spark.checkpoint.dir>/moodlens/work/<unique id>``) and
-    read back, so later steps and recomputations after an executor loss start
-    from them, concurrent jobs never share or overwrite them, and later
-    filters and projections reach the scan.  The folders can be removed once
-    the run is over.
-    """
-    path = "/".join([shared_dir(df.sparkSession), "moodlens", "work", uuid.uuid4().hex])
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)

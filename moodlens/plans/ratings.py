@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.operators import unify
 from moodlens.operators.joins import broadcast_if_bounded
-from moodlens.plans.common import stage, store
+from moodlens.plans.common import materialize, stage, store
 from moodlens.plans.corpus_a import typed_ratings_of
 from moodlens.plans.corpus_b import typed_ratings_b_of
 from moodlens.plans.linkage import crosswalk_of
@@ -97,5 +97,6 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters and exact rows per movie of the unified log."""
-    return unify.approx_raters_per_movie(unified_of(spark, data_dir))
+    raters = materialize(unified_of(spark, data_dir).select("movie_id", "source", "user_id"))
+    return unify.approx_raters_per_movie(raters)
 

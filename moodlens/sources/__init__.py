@@ -9,10 +9,21 @@ from moodlens.sources.readers import (
     scan_text_lines,
     table_path,
 )
-from moodlens.sources.sinks import save_model, shared_dir, stage_dir, write_and_reload, write_table, write_tables
+from moodlens.sources.sinks import (
+    materialize,
+    release_work,
+    save_model,
+    shared_dir,
+    stage_dir,
+    write_and_reload,
+    write_table,
+    write_tables,
+)
 
 __all__ = [
     "load_table",
+    "materialize",
+    "release_work",
     "save_model",
     "scan_csv_dialect",
     "scan_csv_header",

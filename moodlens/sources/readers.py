@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -108,30 +109,38 @@ def scan_text_lines(spark: SparkSession, path: str, binary: bool = False) -> Dat
         "first_row",
         F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"),
     )
-    return scan.join(offsets, ["file_name", "split_start"]).select(
+    # One small row per split of the input, so the lines stay where they were read.
+    return scan.join(F.broadcast(offsets), ["file_name", "split_start"]).select(
         "file_name",
         (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).alias("line_no"),
         "line",
     )
 
 
+def _is_read_failure(exc: Exception) -> bool:
+    return any(name in str(exc) for name in ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER"))
+
+
 def scan_first_available(
     candidates: Sequence[tuple[str, Callable[[], DataFrame]]],
 ) -> tuple[str, DataFrame]:
     """Return ``(label, frame)`` of the first candidate that can be read.
 
-    Each candidate is a label and a zero-argument loader.  A loader that fails
-    with an analysis error (missing path, unreadable schema) is skipped and its
-    cause logged; if none succeeds the error lists every cause.
+    Each candidate is a label and a zero-argument loader, whose first row is
+    read.  One that fails with an analysis error (missing path, unreadable
+    schema) or whose file cannot be read is skipped and its cause logged; if
+    none succeeds the error lists every cause.  Other failures are raised.
     """
     causes: list[str] = []
     for label, loader in candidates:
         try:
             df = loader()
-            df.schema  # resolves the source now, so a bad path fails here
+            df.first()  # a bad path or a damaged file fails here
             if causes:
                 log.warning("using %s after: %s", label, "; ".join(causes))
             return label, df
-        except AnalysisException as exc:
+        except (PySparkException, Py4JJavaError) as exc:
+            if not isinstance(exc, AnalysisException) and not _is_read_failure(exc):
+                raise
             causes.append(f"{label}: {exc.getMessage() if hasattr(exc, 'getMessage') else exc}")
     raise FileNotFoundError("no readable source: " + "; ".join(causes))

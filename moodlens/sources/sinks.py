@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def stage_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     Each input folder gets its own subfolder (named by a hash of its path), so
     runs over different inputs never overwrite or mix each other's stages.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return "/".join([shared_dir(spark), "moodlens", tag, *parts])
 
 
@@ -49,6 +51,35 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+#: Work folders that this process made.
+_WORK: list[str] = []
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an intermediate result that several steps reuse.
+
+    The rows are written once as Parquet to a folder of their own under the
+    shared folder (``<spark.checkpoint.dir>/moodlens/work/<unique id>``) and
+    read back, so later steps and recomputations after an executor loss start
+    from them, concurrent jobs never share or overwrite them, and later
+    filters and projections reach the scan.  ``release_work`` removes the
+    folders once the results built on them have been read or stored.
+    """
+    path = "/".join([shared_dir(df.sparkSession), "moodlens", "work", uuid.uuid4().hex])
+    _WORK.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def release_work(spark: SparkSession) -> int:
+    """Delete the work folders that this process made; how many there were."""
+    count = len(_WORK)
+    while _WORK:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_WORK.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return count
+
+
 def write_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Write each named table to its path (replacing it); one row per table with its stored rows.
 

@@ -34,9 +34,11 @@ def read_landing(spark: SparkSession, path: str, schema: StructType, max_files:
     """Stream the Parquet files landing at ``path`` with a declared schema.
 
     ``max_files`` caps the files taken per micro-batch; every file is taken
-    whole and exactly once, tracked in the query's checkpoint.
+    whole and exactly once, tracked in the query's checkpoint.  Files count
+    however old their dates are (copies and backfills keep them), so the
+    checkpoint holds the name of every file ever read.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing_glob(path))

@@ -57,5 +57,21 @@ def test_catalogue_positions_are_range_partitioned(spark, sf001):
     from moodlens.plans import explorer
 
     text = plan(explorer.sort_catalog(spark, sf001))
-    assert "rangepartitioning" in text
+    assert "rangepartitioning" not in text  # done once, and stored
     assert "Window [row_number()" not in text
+
+
+def test_long_lists_are_cut_before_they_are_ranked(spark):
+    from moodlens.operators import explore
+
+    df = spark.range(100_000).selectExpr(
+        "cast(id as string) show_id", "cast(id as double) compound", "cast(id as int) release_year"
+    )
+    assert "TakeOrderedAndProject" in plan(explore.top_by_intensity(df, 5000))
+
+
+def test_rating_text_is_parsed_before_the_shuffle(spark, sf001):
+    from moodlens.plans import corpus_b
+
+    for exchange in (x for x in plan(corpus_b.ingest_prize_ratings(spark, sf001)).split("\n\n") if "Exchange\n" in x):
+        assert "line#" not in exchange
