@@ -18,11 +18,19 @@ SITE_RULES = (
     url_filter.Rule("block", "net/fr/"),
 )
 
+#: Bytes in a batch of rows for Python.
+BATCH = "8m"
+
 #: Labels with this remainder of the id's hash are kept for testing.
 FOLDS = 5
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of ``data_dir``, with the session set to hand rows to Python in small batches.
+
+    A Python process needs several times the room of the texts in a batch.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
