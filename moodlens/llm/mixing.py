@@ -66,8 +66,10 @@ def _threshold(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     """``source, below``: taking the places under ``below`` comes nearest to each source's ``left`` words.
 
     ``docs`` has ``source, place, size``; ``budgets`` has ``source, left``.
+    The small table of sources is stored before each join, so that Spark knows
+    its size and need not deal documents out by source.
     """
-    state = budgets.select(F.col("source").alias("of"), F.lit(0).cast("long").alias("range"), "left")
+    state = materialize(budgets.select(F.col("source").alias("of"), F.lit(0).cast("long").alias("range"), "left"))
     for done in range(0, KEY_BITS, LEVEL_BITS):
         cell = F.shiftright("place", KEY_BITS - done - LEVEL_BITS)
         inside = docs.join(
