@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions import (
@@ -16,16 +16,52 @@ from moodlens.functions import (
 )
 
 
-def typed_ratings(raw: DataFrame) -> DataFrame:
-    """One typed row per raw rating row; unreadable values become NULL.
+#: Arrival numbers that are looked at in one task.
+ARRIVALS_BITS = 16
 
-    Nothing is dropped or de-duplicated and no range is checked.
-    """
-    return raw.select(
+
+def _rating_fields() -> list[Column]:
+    return [
         parse_int("userId").alias("user_id"),
         parse_int("movieId").alias("movie_id"),
         parse_double("rating").alias("rating"),
         parse_bigint("timestamp").alias("epoch_s"),
+    ]
+
+
+def typed_ratings(raw: DataFrame) -> DataFrame:
+    """One typed row per raw rating row; unreadable values become NULL.
+
+    Nothing is dropped or de-duplicated and no range is checked.
+    """
+    return raw.select(*_rating_fields())
+
+
+def typed_arrivals(raw: DataFrame) -> DataFrame:
+    """:func:`typed_ratings` with each row's place in the order of arrival, ``arrival_no``."""
+    return raw.select("arrival_no", *_rating_fields())
+
+
+def late_ratings(arrivals: DataFrame, allowed_s: int = 86_400) -> DataFrame:
+    """Typed arrivals whose time is more than ``allowed_s`` seconds behind the newest one before them.
+
+    Adds ``newest_before`` and ``late_s``.  Rows without a time are never late.
+    Each task orders one range of arrival numbers; what came before the range is
+    carried over from a table with one row per range.
+    """
+    ranged = arrivals.withColumn("range", F.shiftright("arrival_no", ARRIVALS_BITS))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy("range").agg(F.max("epoch_s").alias("newest")).select(
+        "range", F.max("newest").over(before).alias("carried")
+    )
+    within = Window.partitionBy("range").orderBy("arrival_no").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("newest", F.max("epoch_s").over(within))
+        .join(carried, "range")
+        .withColumn("newest_before", F.greatest("newest", "carried"))
+        .withColumn("late_s", F.col("newest_before") - F.col("epoch_s"))
+        .where(F.col("late_s") > allowed_s)
+        .select("arrival_no", "user_id", "movie_id", "rating", "epoch_s", "newest_before", "late_s")
     )
 
 

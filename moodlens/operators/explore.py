@@ -8,6 +8,10 @@ the default selection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,6 +100,26 @@ def explore(df: DataFrame, genre: str, years: tuple[int, int], pattern: str = ""
     return top_by_intensity(chosen, n).select("rank", *_columns(df)[:3], "release_year", "compound")
 
 
+@dataclass(frozen=True)
+class Selection:
+    """What a user picks in the explorer; without a genre or years, the defaults hold."""
+
+    genre: str | None = None
+    years: tuple[int, int] | None = None
+    pattern: str = ""
+    n: int = 50
+
+
+def explore_selections(df: DataFrame, selections: Sequence[Selection]) -> DataFrame:
+    """The lists of one or more selections, told apart by ``selection``, their number from 1."""
+    first_genre, all_years = df.agg(F.min("genre")).first()[0], default_years(df)
+    lists = [
+        explore(df, s.genre or first_genre, s.years or all_years, s.pattern, s.n).select(F.lit(k).alias("selection"), "*")
+        for k, s in enumerate(selections, 1)
+    ]
+    return reduce(DataFrame.unionByName, lists)
+
+
 def genre_list(df: DataFrame) -> DataFrame:
     """Distinct genres in code-point order with a 1-based position; the first is the default."""
     genres = df.where(F.col("genre").isNotNull()).select("genre").distinct()
@@ -129,9 +153,9 @@ def default_years(df: DataFrame) -> tuple[int, int]:
     return int(row["lo"]), int(row["hi"])
 
 
-def selection_kpis(top: DataFrame) -> DataFrame:
-    """One row: rows shown, mean score (NULL if none) and newest positive year."""
-    return top.agg(
+def selection_kpis(top: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """One row, or one per group: rows shown, mean score (NULL if none) and newest positive year."""
+    return top.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("rows_shown"),
         F.avg("compound").alias("mean_compound"),
         F.max(F.when(F.col("release_year") > 0, F.col("release_year"))).cast("int").alias("newest_year"),

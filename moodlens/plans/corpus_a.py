@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodlens.functions import last_year, title_key, trailing_year
 from moodlens.operators import curate
@@ -10,6 +13,8 @@ from moodlens.plans.common import raw, stage, store
 from moodlens.sources import load_table, scan_csv_header, write_table, write_tables
 from moodlens.sources.schemas import MOVIE_LIST_A, RATING_LOG_A, TAG_LOG_A
 
+log = logging.getLogger(__name__)
+
 
 def typed_ratings_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed corpus A ratings as a lazy plan (input of the rating jobs)."""
@@ -51,6 +56,23 @@ def duplicate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.duplicate_ratings(typed_ratings_of(spark, data_dir))
 
 
+def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings that arrived more than a day behind the log, stored.
+
+    How many there are, their share of the dated ratings and the greatest delay
+    are logged and stored beside them.
+    """
+    arrivals = curate.typed_arrivals(raw(spark, data_dir, "rating_arrivals_a"))
+    late = store(spark, data_dir, "curated/late_ratings", curate.late_ratings(arrivals))
+    figures = late.agg(F.count(F.lit(1)).alias("late"), F.max("late_s").alias("most_s")).crossJoin(
+        arrivals.agg(F.count("epoch_s").alias("dated"))
+    )
+    summary = figures.select("late", F.try_divide("late", "dated").alias("share"), "most_s")
+    row = store(spark, data_dir, "curated/late_rating_summary", summary).first()
+    log.info("late ratings: %d, share %s, at most %s s late", row.late, row.share, row.most_s)
+    return late
+
+
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated movie ids missing from the catalogue, with ratings and distinct users."""
     return curate.orphan_ratings(typed_ratings_of(spark, data_dir), typed_movies_of(spark, data_dir))

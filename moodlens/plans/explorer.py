@@ -10,11 +10,17 @@ explore it directly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.operators import explore as ex
 from moodlens.operators import histogram
+from moodlens.plans.clusters import tune_clusters
+from moodlens.plans.common import stage, store
 from moodlens.plans.moods import features_of
+from moodlens.sources import write_table
 
 # Default selection of the explorer's result list.
 GENRE = "Drama"
@@ -23,6 +29,14 @@ PATTERN = "harbor|ri[vb]er"
 SEARCH_PATTERN = " harbor|ri[vb]er "
 TOP_N = 50
 
+#: Selections that are answered together unless the caller names others.
+SELECTIONS = (
+    ex.Selection(),
+    ex.Selection("Documentary", (1980, 1999), n=500),
+    ex.Selection("General", pattern="er$", n=10),
+    ex.Selection("Horror", (2030, 2040)),
+)
+
 
 def loaded_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction rows (without cluster) with the explorer's defaults filled."""
@@ -40,6 +54,30 @@ def explore_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.explore(loaded_titles(spark, data_dir), GENRE, YEARS, PATTERN, TOP_N)
 
 
+def stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions that ``tune_clusters`` stored; that job runs first if there are none."""
+    try:
+        return spark.read.parquet(stage(spark, data_dir, "models/kmeans_predictions"))
+    except AnalysisException:
+        return tune_clusters(spark, data_dir)
+
+
+def explore_selections(
+    spark: SparkSession, data_dir: str, selections: Sequence[ex.Selection] = SELECTIONS
+) -> DataFrame:
+    """The result lists of several selections from the stored predictions.
+
+    The lists, their headline figures and their score and year histograms are
+    stored; a selection without titles has no rows in any of them.
+    """
+    titles = ex.fill_defaults(stored_predictions(spark, data_dir))
+    lists = store(spark, data_dir, "explorer/selections", ex.explore_selections(titles, selections))
+    write_table(ex.selection_kpis(lists, ["selection"]), stage(spark, data_dir, "explorer/selection_kpis"))
+    write_table(histogram.score_histogram(lists, ["selection"]), stage(spark, data_dir, "explorer/selection_scores"))
+    write_table(histogram.year_histogram(lists, ["selection"]), stage(spark, data_dir, "explorer/selection_years"))
+    return lists
+
+
 def genre_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selectable genres in order, the first marked as default."""
     return ex.genre_list(loaded_titles(spark, data_dir))

@@ -16,6 +16,7 @@ def _strings(*names: str) -> StructType:
 # Corpus A: rating site exports (CSV with a header row).
 RATING_LOG_A = _strings("userId", "movieId", "rating", "timestamp")
 MOVIE_LIST_A = _strings("movieId", "title", "genres")
+RATING_ARRIVALS_A = StructType([StructField("arrival_no", LongType(), True), *RATING_LOG_A.fields])
 TAG_LOG_A = _strings("userId", "movieId", "tag", "timestamp")
 
 # Optional streaming-service catalogue with descriptions (CSV with a header row).
@@ -54,6 +55,7 @@ VALENCE_LEXICON = StructType(
 RAW_TABLES: dict[str, StructType] = {
     "rating_log_a": RATING_LOG_A,
     "movie_list_a": MOVIE_LIST_A,
+    "rating_arrivals_a": RATING_ARRIVALS_A,
     "tag_log_a": TAG_LOG_A,
     "title_catalog": TITLE_CATALOG,
     "title_lines_b": TITLE_LINES_B,
