@@ -20,7 +20,7 @@ from moodlens.streaming import blocks_stream, daily_stream, ratings_stream, unif
 
 _MODULES = (corpus_a, corpus_b, linkage, ratings, moods, clusters, explorer)
 # Building blocks of the jobs that share the job signature but are not jobs.
-_HELPERS = {"clustering_input", "linked_crosswalk", "loaded_titles", "stored_predictions"}
+_HELPERS = {"clustering_input", "linked_crosswalk", "loaded_titles", "listed_titles", "stored_predictions"}
 _STREAMS = {
     "stream_curate_ratings": ratings_stream.stream_curate_ratings,
     "stream_ingest_prize_ratings": blocks_stream.stream_ingest_prize_ratings,

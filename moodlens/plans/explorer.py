@@ -1,25 +1,26 @@
-"""The explorer's queries with their default selections.
-
-The explorer reads the tuning sweep's prediction table.  Its cluster column
-is never used, and that table holds exactly one row per feature row, so
-these queries take the same rows straight from the feature table rather
-than refitting five models to drop one column.  Pass a stored
-prediction table to the operators in :mod:`moodlens.operators.explore` to
-explore it directly.
+"""The explorer's queries; the selection is the caller's, with defaults.
+
+The explorer reads the tuning sweep's predictions.  Their cluster column is never
+used and they have exactly the scored titles with a year, so without a stored
+table (``titles``) these queries take the rows from the metadata: they filter
+first and score only what is left, or nothing where no score is asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.operators import explore as ex
 from moodlens.operators import histogram
+from moodlens.operators.metadata import with_main_genre
+from moodlens.operators.projections import drop_incomplete
+from moodlens.operators.sentiment import score_sentiment
 from moodlens.plans.clusters import tune_clusters
-from moodlens.plans.common import stage, store
-from moodlens.plans.moods import features_of
+from moodlens.plans.common import materialize, raw, stage, store
+from moodlens.plans.moods import metadata_source
 from moodlens.sources import write_table
 
 # Default selection of the explorer's result list.
@@ -38,10 +39,24 @@ SELECTIONS = (
 )
 
 
-def loaded_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prediction rows (without cluster) with the explorer's defaults filled."""
-    table, _ = features_of(spark, data_dir)
-    return ex.fill_defaults(table.select(ex.id_column(table), "title", "genre", "release_year", "compound"))
+def unscored_titles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """Metadata of the titles with a year, with their genre, and the id column."""
+    _, meta, id_col = metadata_source(spark, data_dir)
+    return with_main_genre(drop_incomplete(meta, ["release_year"])), id_col
+
+
+def loaded_titles(
+    spark: SparkSession, data_dir: str, choose: Callable[[DataFrame], DataFrame] = lambda titles: titles
+) -> DataFrame:
+    """The explorer's rows, defaults filled; ``choose`` filters them before they are scored."""
+    titles, id_col = unscored_titles(spark, data_dir)
+    lexicon = raw(spark, data_dir, "valence_lexicon")
+    return ex.fill_defaults(score_sentiment(choose(titles), id_col, "description", lexicon))
+
+
+def listed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The explorer's rows without scores."""
+    return ex.fill_defaults(unscored_titles(spark, data_dir)[0])
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +64,18 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_titles(spark, data_dir)
 
 
-def explore_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result list for the default genre, years, pattern and size."""
-    return ex.explore(loaded_titles(spark, data_dir), GENRE, YEARS, PATTERN, TOP_N)
+def explore_titles(
+    spark: SparkSession, data_dir: str, genre: str = GENRE, years: tuple[int, int] = YEARS, pattern: str = PATTERN,
+    n: int = TOP_N, titles: DataFrame | None = None,
+) -> DataFrame:
+    """The result list of one selection, from the prediction table ``titles`` if one is given."""
+    if titles is None:
+        chosen = loaded_titles(
+            spark, data_dir, lambda rows: ex.search_titles(ex.filter_genre_years(rows, genre, *years), pattern)
+        )
+    else:
+        chosen = ex.fill_defaults(titles)
+    return ex.explore(chosen, genre, years, pattern, n)
 
 
 def stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,17 +104,17 @@ def explore_selections(
 
 def genre_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selectable genres in order, the first marked as default."""
-    return ex.genre_list(loaded_titles(spark, data_dir))
+    return ex.genre_list(listed_titles(spark, data_dir))
 
 
-def genre_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles of the default genre before year and title filters."""
-    return ex.genre_count(loaded_titles(spark, data_dir), GENRE)
+def genre_count(spark: SparkSession, data_dir: str, genre: str = GENRE) -> DataFrame:
+    """Titles of the genre before year and title filters."""
+    return ex.genre_count(listed_titles(spark, data_dir), genre)
 
 
 def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default year range."""
-    return ex.year_bounds(loaded_titles(spark, data_dir))
+    return ex.year_bounds(listed_titles(spark, data_dir))
 
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +137,17 @@ def sort_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.sort_catalog(loaded_titles(spark, data_dir))
 
 
-def search_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles matching the default search pattern."""
-    titles = loaded_titles(spark, data_dir)
-    return ex.search_titles(titles, SEARCH_PATTERN).select(ex.id_column(titles), "title")
+def search_titles(spark: SparkSession, data_dir: str, pattern: str = SEARCH_PATTERN) -> DataFrame:
+    """Titles matching the search pattern."""
+    titles = listed_titles(spark, data_dir)
+    return ex.search_titles(titles, pattern).select(ex.id_column(titles), "title")
 
 
-def filter_genre_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles of the default genre within the default years."""
-    return ex.filter_genre_years(loaded_titles(spark, data_dir), GENRE, *YEARS)
+def filter_genre_years(
+    spark: SparkSession, data_dir: str, genre: str = GENRE, years: tuple[int, int] = YEARS
+) -> DataFrame:
+    """Titles of the genre within the years."""
+    return loaded_titles(spark, data_dir, lambda titles: ex.filter_genre_years(titles, genre, *years))
 
 
 def top_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +160,7 @@ def top_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_all_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every genre's default result list."""
-    return ex.explore_all_genres(loaded_titles(spark, data_dir), TOP_N)
+    return ex.explore_all_genres(materialize(loaded_titles(spark, data_dir)), TOP_N)
 
 
 def genre_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,19 @@ def test_selections_come_from_stored_predictions(spark, tmp_path):
     assert sorted((r.selection, r.rank, r.show_id) for r in got.collect()) == [(1, 1, "c"), (2, 1, "b"), (3, 1, "a")]
     figures = spark.read.parquet(stage(spark, data_dir, "explorer/selection_kpis")).orderBy("selection").collect()
     assert [(r.selection, r.rows_shown, r.newest_year) for r in figures] == [(1, 1, 1985), (2, 1, 2000), (3, 1, 1990)]
+
+
+def test_only_scored_queries_read_the_lexicon(spark, sf001):
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    for query in (explorer.search_titles, explorer.genre_list, explorer.genre_count, explorer.year_bounds):
+        assert "valence" not in plan(query(spark, sf001))
+    assert "valence" in plan(explorer.explore_titles(spark, sf001))
+
+
+def test_a_stored_table_gives_the_same_list(spark, sf001):
+    stored = explorer.loaded_titles(spark, sf001)
+    want = explorer.explore_titles(spark, sf001, "Comedy", (1950, 2020), "", 7)
+    got = explorer.explore_titles(spark, sf001, "Comedy", (1950, 2020), "", 7, stored)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
