@@ -15,10 +15,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from moodlens.plans import clusters, corpus_a, corpus_b, explorer, linkage, moods, ratings
-from moodlens.streaming import blocks_stream, daily_stream, ratings_stream, unify_stream
+from moodlens.plans import clusters, corpus_a, corpus_b, explorer, linkage, moods, ratings, rebuild
+from moodlens.streaming import blocks_stream, current_stream, daily_stream, ratings_stream, unify_stream
 
-_MODULES = (corpus_a, corpus_b, linkage, ratings, moods, clusters, explorer)
+_MODULES = (corpus_a, corpus_b, linkage, ratings, moods, clusters, explorer, rebuild)
 # Building blocks of the jobs that share the job signature but are not jobs.
 _HELPERS = {"clustering_input", "linked_crosswalk", "loaded_titles", "listed_titles", "stored_predictions"}
 _STREAMS = {
@@ -26,6 +26,7 @@ _STREAMS = {
     "stream_ingest_prize_ratings": blocks_stream.stream_ingest_prize_ratings,
     "stream_unify_ratings": unify_stream.stream_unify_ratings,
     "stream_daily_rating_counts": daily_stream.stream_daily_rating_counts,
+    "stream_current_ratings": current_stream.stream_current_ratings,
 }
 
 

@@ -143,6 +143,18 @@ def daily_rating_counts(unified: DataFrame) -> DataFrame:
     )
 
 
+def mood_audience_by_year(unified: DataFrame, moods: DataFrame) -> DataFrame:
+    """Dated rows, users and mean stars per source, UTC year and mood, and the rows' share of the source's year.
+
+    ``moods`` has one ``mood`` per ``movie_id``.
+    """
+    dated = unified.where(F.col("event_ts").isNotNull()).join(moods, "movie_id", "left")
+    counted = dated.groupBy("source", F.year("event_ts").alias("year"), "mood").agg(
+        F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"), F.avg("rating").alias("mean_rating")
+    )
+    return counted.withColumn("share", F.col("ratings") / F.sum("ratings").over(Window.partitionBy("source", "year")))
+
+
 def rating_distribution(unified: DataFrame) -> DataFrame:
     """Rows per (source, star value), NULL included, and their share of the source.
 

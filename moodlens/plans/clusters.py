@@ -23,9 +23,9 @@ def id_column(df: DataFrame) -> str:
     return "show_id" if "show_id" in df.columns else "movie_id"
 
 
-def clustering_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table with its vector column restored."""
-    table, _ = features_of(spark, data_dir)
+def clustering_input(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    """The feature table with its vector column restored; built unless one is given."""
+    table = features_of(spark, data_dir)[0] if features is None else features
     return table.withColumn("vec", array_to_vector("features"))
 
 
@@ -34,9 +34,9 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
     return stage(spark, data_dir, "models/kmeans_model")
 
 
-def main_sweep(spark: SparkSession, data_dir: str):
+def main_sweep(spark: SparkSession, data_dir: str, features: DataFrame | None = None):
     """Fit k = 3..8, keep the best silhouette.  Returns (model, k, sweep, features)."""
-    features = clustering_input(spark, data_dir)
+    features = clustering_input(spark, data_dir, features)
     model, k, points = clustering.select_k(features, MAIN_KS)
     return model, k, points, features
 
@@ -51,28 +51,28 @@ def clustered_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(clustering.assign_clusters(features, model).select(id_column(features), *CLUSTERED_COLUMNS))
 
 
-def cluster_moods(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_moods(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
     """The main sweep: save the chosen model and store every title with its cluster.
 
     The per-k silhouettes and the chosen k are stored beside the model.
     """
-    model, k, points, features = main_sweep(spark, data_dir)
+    model, k, points, features = main_sweep(spark, data_dir, features)
     save_model(model, model_path(spark, data_dir))
     write_table(clustering.sweep_frame(spark, points, k), stage(spark, data_dir, "models/kmeans_sweep"))
     clustered = clustering.assign_clusters(features, model).select(id_column(features), *CLUSTERED_COLUMNS)
     return store(spark, data_dir, "curated/clustered_movies", clustered)
 
 
-def tuned_of(spark: SparkSession, data_dir: str):
+def tuned_of(spark: SparkSession, data_dir: str, features: DataFrame | None = None):
     """Run the tuning sweep (k = 6..10).  Returns (predictions, k, sweep); nothing is stored."""
-    features = clustering_input(spark, data_dir)
+    features = clustering_input(spark, data_dir, features)
     model, k, points = clustering.select_k(features, TUNING_KS)
     return clustering.assign_clusters(features, model).select(id_column(features), *PREDICTION_COLUMNS), k, points
 
 
-def tune_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_clusters(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
     """The tuning sweep (k = 6..10): store genre-level predictions for the explorer."""
-    predictions, k, points = tuned_of(spark, data_dir)
+    predictions, k, points = tuned_of(spark, data_dir, features)
     write_table(clustering.sweep_frame(spark, points, k), stage(spark, data_dir, "models/kmeans_tuning_sweep"))
     return store(spark, data_dir, "models/kmeans_predictions", predictions)
 
@@ -117,16 +117,16 @@ def assign_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.assign_clusters(features, model).select(id_column(features), "cluster")
 
 
-def playlist_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+def playlist_per_cluster(spark: SparkSession, data_dir: str, clustered: DataFrame | None = None) -> DataFrame:
     """The 50 most positive titles of each cluster, stored."""
-    clustered = clustered_of(spark, data_dir)
+    clustered = clustered_of(spark, data_dir) if clustered is None else clustered
     top = ranking.top_per_group(clustered, "cluster", 50, "rank_in_cluster", id_column(clustered))
     return store(spark, data_dir, "recommendations/mood_top50", top)
 
 
-def playlist_per_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+def playlist_per_mood(spark: SparkSession, data_dir: str, clustered: DataFrame | None = None) -> DataFrame:
     """The 100 highest signed scores of each mood, stored."""
-    clustered = clustered_of(spark, data_dir)
+    clustered = clustered_of(spark, data_dir) if clustered is None else clustered
     top = ranking.top_per_group(clustered, "mood", 100, "rank_in_mood", id_column(clustered))
     return store(spark, data_dir, "recommendations/mood_top100", top)
 

@@ -46,7 +46,7 @@ def bridge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Titles per side and pairs are logged and stored beside it.
     """
-    crosswalk = store(spark, data_dir, "curated/bridge", crosswalk_of(spark, data_dir))
+    crosswalk = store(spark, data_dir, "curated/bridge", linkage.bridge(*_passes(spark, data_dir)))
     counts = linkage.bridge_counts(typed_titles_of(spark, data_dir), typed_movies_of(spark, data_dir), crosswalk)
     path = stage(spark, data_dir, "curated/bridge_counts")
     write_table(counts, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -86,8 +87,8 @@ def main_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.with_main_genre(meta).select(id_col, "categories", "genre")
 
 
-def features_of(spark: SparkSession, data_dir: str):
-    """Fit the feature pipeline on the scored titles and materialise the feature table.
+def features_of(spark: SparkSession, data_dir: str, save: Callable[[DataFrame], DataFrame] = materialize):
+    """Fit the feature pipeline on the scored titles and ``save`` the feature table.
 
     Returns ``(features, fitted pipeline model)``.  The prepared inputs are
     persisted for the fit's passes and released once the table is written.
@@ -97,7 +98,7 @@ def features_of(spark: SparkSession, data_dir: str):
     try:
         model = feat.fit_features(inputs)
         cols = [id_col, *FEATURE_COLUMNS[1:]]
-        table = materialize(feat.apply_features(model, inputs).select(*cols))
+        table = save(feat.apply_features(model, inputs).select(*cols))
     finally:
         inputs.unpersist()
     return table, model
@@ -105,8 +106,7 @@ def features_of(spark: SparkSession, data_dir: str):
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised feature vectors of every scored title with a year, stored."""
-    table, _ = features_of(spark, data_dir)
-    return store(spark, data_dir, "features/features", table)
+    return features_of(spark, data_dir, lambda table: store(spark, data_dir, "features/features", table))[0]
 
 
 def genre_index(spark: SparkSession, data_dir: str) -> DataFrame:

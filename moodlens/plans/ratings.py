@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodlens.operators import unify
 from moodlens.operators.joins import broadcast_if_bounded
@@ -12,6 +13,7 @@ from moodlens.plans.common import materialize, stage, store
 from moodlens.plans.corpus_a import typed_ratings_of
 from moodlens.plans.corpus_b import typed_ratings_b_of
 from moodlens.plans.linkage import crosswalk_of
+from moodlens.plans.moods import score_fallback_moods
 from moodlens.sources import write_table
 
 log = logging.getLogger(__name__)
@@ -85,6 +87,12 @@ def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify.daily_rating_counts(unified_of(spark, data_dir))
 
 
+def mood_audience_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much both corpora's audiences watched and liked each mood, year by year."""
+    moods = score_fallback_moods(spark, data_dir).groupBy("movie_id").agg(F.min("mood").alias("mood"))
+    return unify.mood_audience_by_year(unified_of(spark, data_dir), broadcast_if_bounded(materialize(moods)))
+
+
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star values per source and their share."""
     return unify.rating_distribution(unified_of(spark, data_dir))
