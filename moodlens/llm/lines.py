@@ -1,16 +1,18 @@
 """Removing repeated and nearly repeated lines across documents.
 
 Lines are compared in normal form (lower case, single blanks).  Equal lines are one
-line.  Different ones are linked if their 64-bit SimHashes differ in at most 3 bits
-and their edit similarity is high enough, and of each connected group of lines one
-occurrence stays, the earliest.  With five blocks of bits, two such fingerprints
-agree in at least two blocks, so lines are brought together on pairs of blocks.
+line.  Different ones are linked if their edit similarity is high enough, and of each
+connected group of lines one occurrence stays, the earliest.
+
+To find such lines without comparing all, each draws words from its own by hash, the
+longer ones more often, and is filed under every few words drawn.  Lines that share
+most of their text draw the same words under some key, wherever they differ.  Short
+lines are also filed by their letters, since one letter may change all their words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -23,10 +25,17 @@ from moodlens.llm.bitmap import bitmap_of, may_have
 from moodlens.llm.components import components
 from moodlens.plans.common import materialize
 
-MAX_DISTANCE = 3
+#: Keys of a line, and words drawn for each.
+KEYS, DRAWN = 16, 3
+
+#: Bytes from which on words are drawn equally often, so that one long link does not stand for its line.
+LONG = 16
 
-#: Lowest bit and width of the blocks of a fingerprint.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+#: Bytes of a short line at most.
+SHORT = 50
+
+#: Lines that share words and whose SimHashes differ in more of the 64 bits are not compared: similar ones differ in about 13, others in 32.
+MAX_DISTANCE = 26
 
 #: Lines under one key that are compared pair by pair, and those compared in one task at most, twice over.
 FEW, MANY = 16, 2000
@@ -49,8 +58,8 @@ def _mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(33))
 
 
-def simhashes(lines: list[str]) -> np.ndarray:
-    """SimHash of each line's distinct words, so that frequent ones don't outweigh the rest.
+def marks(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """SimHash of each line's distinct words, so that frequent ones don't outweigh the rest, and the line's KEYS keys.
 
     Lines are in normal form and have a word at least; all their words are hashed together.
     """
@@ -65,8 +74,37 @@ def simhashes(lines: list[str]) -> np.ndarray:
     line = np.cumsum(np.r_[0, data[gaps] == 10])
     _, first = np.unique(_mix(words + line.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), return_index=True)
     first.sort()
-    sizes = np.bincount(line[first])
-    return np.packbits(2 * bit_sums(words[first].view(np.uint8), sizes) > sizes[:, None], axis=1).view(">i8").ravel().astype(np.int64)
+    words, counts = words[first], np.bincount(line[first])
+    prints = np.packbits(2 * bit_sums(words.view(np.uint8), counts) > counts[:, None], axis=1).view(">i8").ravel().astype(np.int64)
+    return prints, _keys(words, np.minimum(sizes[first], LONG), np.cumsum(counts) - counts)
+
+
+def _keys(words: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Keys of lines whose hashed words begin at ``starts``: a draw takes the word with the smallest hash over weight."""
+    shares = np.uint64((1 << 32) - 1) // weights.astype(np.uint64)
+    factors = _mix(np.arange(1, KEYS * DRAWN + 1, dtype=np.uint64)) | np.uint64(1)
+    keys = np.repeat(np.arange(KEYS, dtype=np.uint64)[:, None], len(starts), axis=1)
+    for k, factor in enumerate(factors):
+        drawn = np.minimum.reduceat((words * factor >> np.uint64(32)) * shares, starts)
+        keys[k // DRAWN] = _mix(keys[k // DRAWN] * np.uint64(0x9E3779B97F4A7C15) + drawn)
+    return keys.T.view(np.int64)
+
+
+def letter_keys(lines: list[str]) -> np.ndarray:
+    """KEYS keys of each line by any three bytes in a row, its ends included."""
+    data = np.frombuffer("\n\n".join(["", *lines, ""]).encode("utf-8", "replace"), np.uint8).astype(np.uint64)
+    threes = _mix(data[:-2] << np.uint64(16) | data[1:-1] << np.uint64(8) | data[2:])
+    return _keys(threes, np.ones(len(threes)), np.nonzero(data == 10)[0][:-2:2])
+
+
+def keys_of(lines: list[str], by_words: np.ndarray) -> list[np.ndarray]:
+    """All keys of each line: those by its words, then for a short one those by its letters."""
+    keys = list(by_words)
+    short = [k for k, line in enumerate(lines) if len(line.encode("utf-8", "replace")) <= SHORT]
+    if short:
+        for k, more in zip(short, letter_keys([lines[k] for k in short])):
+            keys[k] = np.r_[keys[k], more]
+    return keys
 
 
 def _distinct(text: str | None) -> dict[str, int]:
@@ -85,27 +123,16 @@ def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own = [_distinct(t) for t in part["text"]]
             forms = [form for lines in own for form in lines]
             if forms:
+                prints, keys = marks(forms)
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].repeat([len(x) for x in own]).to_numpy(),
                     "line_no": [n for lines in own for n in lines.values()],
                     "line": [_line_id(form) for form in forms],
-                    "print": simhashes(forms),
+                    "print": prints,
+                    "keys": keys_of(forms, keys),
                 })
 
 
-def spanning(prints: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links within MAX_DISTANCE that connect all prints which such links connect."""
-    left = np.arange(len(prints))
-    while len(left):
-        front, left = [left[0]], left[1:]
-        while front and len(left):
-            at = front.pop()
-            near = np.bitwise_count(prints[left] ^ prints[at]) <= MAX_DISTANCE
-            yield from ((at, k) for k in left[near])
-            front.extend(left[near])
-            left = left[~near]
-
-
 def _shared_prefix(a: Sequence, b: Sequence) -> int:
     low, high = 0, min(len(a), len(b))
     while low < high:
@@ -154,47 +181,23 @@ def are_similar(a: str, b: str, similarity: float) -> bool:
     return edit_distance(words_a, words_b) * longest <= most or edit_distance(a, b) <= most
 
 
-def _connect(rows: pd.DataFrame) -> pd.DataFrame:
-    lines = rows["line"].to_numpy()
-    found = np.array([*spanning(rows["print"].to_numpy(np.int64).view(np.uint64))], np.int64).reshape(-1, 2)
-    return pd.DataFrame({"a": lines[found[:, 0]], "b": lines[found[:, 1]]})
-
-
-def candidate_links(lines: DataFrame) -> DataFrame:
-    """Links ``a, b`` between lines (``line, print``) whose fingerprints are close.
-
-    Lines under a key that few have are compared in pairs.  Those under a crowded
-    one are dealt into parts of bounded size; each two parts are compared in one
-    task, which returns no more links than it takes to connect their lines.
-    """
-    blocks = [F.shiftrightunsigned("print", low).bitwiseAND((1 << width) - 1) for low, width in BLOCKS]
-    keys = F.explode(F.array(*[
-        (blocks[i] + F.shiftleft(blocks[j], 13) + F.lit(k << 26)).alias("key")
-        for k, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))
-    ]))
-    keyed = lines.select("line", "print", keys.alias("key"))
-    shared = materialize(keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1"))
-    few = shared.where(F.col("n") <= FEW).select("key", "line", "print")
-    other = few.select("key", F.col("line").alias("b"), F.col("print").alias("print_b"))
-    pairs = few.join(other, "key").where(
-        (F.col("line") < F.col("b")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("print_b"))) <= MAX_DISTANCE)
-    )
-    parts = F.ceil(F.col("n") / MANY).cast("int")
-    part = F.pmod(F.xxhash64("line"), parts).cast("int")
-    many = (
-        shared.where(F.col("n") > FEW)
-        .select("key", "line", "print", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("with"))
-        .select("key", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "line", "print")
-        .groupBy("key", "i", "j")
-        .applyInPandas(_connect, "a long, b long")
-    )
-    return materialize(pairs.select(F.col("line").alias("a"), "b").union(many).distinct())
+def spanning(prints: np.ndarray, forms: Sequence[str], similarity: float) -> Iterator[tuple[int, int]]:
+    """Links between similar lines that connect all lines which such links connect."""
+    left = np.arange(len(prints))
+    while len(left):
+        front, left = [left[0]], left[1:]
+        while front and len(left):
+            at = front.pop()
+            near = np.bitwise_count(prints[left] ^ prints[at]) <= MAX_DISTANCE
+            near[near] = [are_similar(forms[at], forms[k], similarity) for k in left[near]]
+            yield from ((at, k) for k in left[near])
+            front.extend(left[near])
+            left = left[~near]
 
 
-def _verified(docs: DataFrame, links: DataFrame, first: DataFrame, similarity: float) -> DataFrame:
-    """The links whose lines are similar enough by edit distance over the longer one's length."""
-    ends = links.select(F.col("a").alias("line")).union(links.select("b")).distinct()
-    wanted = ends.join(first, "line").select("line", F.col("line").bitwiseXOR(F.xxhash64("doc_id")).alias("place"))
+def _texts(docs: DataFrame, wanted: DataFrame, first: DataFrame) -> DataFrame:
+    """``line, form``: normal forms of the ``wanted`` lines, each read where it is first."""
+    wanted = materialize(wanted.join(first, "line").select("line", F.col("line").bitwiseXOR(F.xxhash64("doc_id")).alias("place")))
     places = bitmap_of(wanted, F.col("place"))
 
     def texts_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,27 +210,63 @@ def _verified(docs: DataFrame, links: DataFrame, first: DataFrame, similarity: f
                     yield pd.DataFrame({"place": ids[hit] ^ np.int64(doc), "form": [forms[k] for k in hit]})
 
     found = docs.select("text", F.xxhash64("doc_id").alias("doc")).mapInPandas(texts_of, "place long, form string")
-    texts = materialize(found.join(wanted, "place").groupBy("line").agg(F.min("form").alias("form")))
-    both = links.join(texts.select(F.col("line").alias("a"), F.col("form").alias("form_a")), "a").join(
-        texts.select(F.col("line").alias("b"), F.col("form").alias("form_b")), "b"
-    )
+    return materialize(found.join(wanted, "place").groupBy("line").agg(F.min("form").alias("form")))
+
+
+def similar_links(docs: DataFrame, first: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that connect all similar lines which share a key.
+
+    ``first`` has each line once (``line, doc_id, print, keys``).  Lines under a key
+    that few have are compared in pairs.  Those under a crowded one are dealt into
+    parts of bounded size; each two parts are compared in one task, where a line
+    leaves the search once a similar one has reached it.  Under keys by letters all
+    count as having one SimHash, as their words may differ.
+    """
+    keyed = first.select("line", F.posexplode("keys").alias("at", "key")).select("key", "line", (F.col("at") < KEYS).alias("by_words"))
+    shared = keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
+    prints = first.select("line", F.col("print").alias("own"))
+    shared = materialize(shared.join(prints, "line").select("key", "line", "n", F.when(F.col("by_words"), F.col("own")).otherwise(0).alias("print")))
+    few, many = shared.where(F.col("n") <= FEW).select("key", "line", "print"), shared.where(F.col("n") > FEW)
+    other = few.select("key", F.col("line").alias("b"), F.col("print").alias("print_b"))
+    pairs = materialize(few.join(other, "key").where(
+        (F.col("line") < F.col("b")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("print_b"))) <= MAX_DISTANCE)
+    ).select(F.col("line").alias("a"), "b").distinct())
+    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).union(many.select("line")).distinct()
+    texts = _texts(docs, wanted, first)
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([are_similar(x, y, similarity) for x, y in zip(a, b)], dtype=bool)
 
-    return both.where(similar("form_a", "form_b")).select("a", "b")
+    both = pairs.join(texts.select(F.col("line").alias("a"), F.col("form").alias("form_a")), "a").join(
+        texts.select(F.col("line").alias("b"), F.col("form").alias("form_b")), "b"
+    )
+
+    def connect(rows: pd.DataFrame) -> pd.DataFrame:
+        lines, prints = rows["line"].to_numpy(), rows["print"].to_numpy(np.int64).view(np.uint64)
+        found = np.array([*spanning(prints, rows["form"].tolist(), similarity)], np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": lines[found[:, 0]], "b": lines[found[:, 1]]})
+
+    parts = F.ceil(F.col("n") / MANY).cast("int")
+    part = F.pmod(F.xxhash64("line"), parts).cast("int")
+    crowded = (
+        many.join(texts, "line")
+        .select("key", "line", "print", "form", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("with"))
+        .select("key", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "line", "print", "form")
+        .groupBy("key", "i", "j")
+        .applyInPandas(connect, "a long, b long")
+    )
+    return both.where(similar("form_a", "form_b")).select("a", "b").union(crowded)
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, gone``: for each document that loses lines, the hashes of their normal forms."""
-    lines = materialize(docs.select("doc_id", "text").mapInPandas(_mark, f"doc_id {_type(docs)}, line_no int, line long, print long"))
+    lines = materialize(docs.select("doc_id", "text").mapInPandas(_mark, f"doc_id {_type(docs)}, line_no int, line long, print long, keys array<long>"))
     first = materialize(lines.groupBy("line").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("line_no", "doc_id").alias("line_no"),
-        F.min("print").alias("print"), F.count(F.lit(1)).alias("n"),
+        F.first("print").alias("print"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n"),
     ))
-    links = candidate_links(first.select("line", "print"))
-    roots = components(_verified(docs, links, first, similarity))
+    roots = components(similar_links(docs, first, similarity))
     members = materialize(roots.select("root", F.col("node").alias("line")).union(roots.select("root", "root")).distinct())
     kept = members.join(first, "line").groupBy("root").agg(F.min(F.struct("doc_id", "line_no", "line")).alias("kept"))
     fuzzy = members.join(kept, "root").select("line", "kept.doc_id", (F.col("line") == F.col("kept.line")).alias("stays"))

@@ -145,16 +145,22 @@ def test_repeated_and_similar_lines_stay_once(spark):
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_crowded_keys_connect_the_same_lines(spark, monkeypatch):
-    from moodlens.llm.components import components
+def test_similar_lines_are_found_at_every_length(spark):
+    rng = random.Random(7)
+
+    def word():
+        return "".join(rng.choice("abcdefghijklmnoprstu") for _ in range(rng.randrange(2, 10)))
 
-    rng = random.Random(6)
-    base = rng.getrandbits(62)
-    rows = [(k, base ^ (1 << rng.randrange(40)) ^ (1 << rng.randrange(40))) for k in range(60)]
-    found = []
-    for few, many in ((1000, 2000), (2, 7)):
-        monkeypatch.setattr(lines, "FEW", few)
-        monkeypatch.setattr(lines, "MANY", many)
-        links = lines.candidate_links(spark.createDataFrame(rows, "line long, print long"))
-        found.append({tuple(r) for r in components(links).collect()})
-    assert found[0] == found[1] and found[0]
+    pairs = []
+    for size in (1, 2, 4, 8, 15, 30, 60, 150):
+        for _ in range(60):
+            words = [word() for _ in range(size)]
+            other, at = list(words), rng.randrange(size)
+            other[at] = word() if size > 8 else other[at] + "x"
+            pairs.append((size, " ".join(words), " ".join(other)))
+    rows = [(2 * k + side, pair[1 + side]) for k, pair in enumerate(pairs) for side in (0, 1)]
+    left = {r.doc_id for r in lines.drop_repeated_lines(spark.createDataFrame(rows, DOC)).where("text != ''").collect()}
+    for size in (1, 2, 4, 8, 15, 30, 60, 150):
+        own = [k for k, (n, a, b) in enumerate(pairs) if n == size and lines.are_similar(a, b, 0.8)]
+        missed = sum(2 * k + 1 in left for k in own)
+        assert own and missed <= (0.25 if size == 1 else 0.05) * len(own), (size, missed, len(own))
