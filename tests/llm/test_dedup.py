@@ -164,3 +164,25 @@ def test_similar_lines_are_found_at_every_length(spark):
         own = [k for k, (n, a, b) in enumerate(pairs) if n == size and lines.are_similar(a, b, 0.8)]
         missed = sum(2 * k + 1 in left for k in own)
         assert own and missed <= (0.25 if size == 1 else 0.05) * len(own), (size, missed, len(own))
+
+
+def test_crowded_keys_connect_the_same_lines(spark, monkeypatch):
+    rng = random.Random(6)
+    families = [[f"w{k}x{n}" for n in range(12)] for k in range(3)]
+    forms = [" ".join(["ha"] * n) for n in range(10, 40)]
+    for words in families:
+        for _ in range(25):
+            words[rng.randrange(12)] = rng.choice(["one", "another", "a third word"])
+            forms.append(" ".join(words))
+    forms = sorted(set(forms))
+    parent = list(range(len(forms)))
+    for i, a in enumerate(forms):
+        for j in range(i):
+            if lines.are_similar(a, forms[j], 0.8):
+                parent = [parent[j] if p == parent[i] else p for p in parent]
+    want = len(set(parent))
+    for few, many, order in ((1000, 2000, forms), (2, 7, forms[::-1])):
+        monkeypatch.setattr(lines, "FEW", few)
+        monkeypatch.setattr(lines, "MANY", many)
+        docs = spark.createDataFrame([*enumerate(order)], DOC)
+        assert lines.drop_repeated_lines(docs).where("text != ''").count() == want
