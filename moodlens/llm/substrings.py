@@ -28,6 +28,10 @@ REACH = WINDOW - GRAM  # how far before its anchor a string can begin
 #: Suffixes in a bucket, about; texts are read this many bytes at a time.
 BUCKET, CHUNK = 100_000, 1 << 21
 
+#: Bits for a position while anchors are sought, and the bytes searched at a time, which they can count.
+PLACE_BITS = 24
+PIECE = 1 << 22
+
 RECORD = "lead binary, doc_id long, at long, least int, most int, around binary"
 
 
@@ -46,12 +50,24 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchors of all strings of WINDOW bytes within texts that end at ``ends``.
 
     Returns their positions, how far before them their strings begin (least and
-    most), and the hashes of their grams.
+    most), and the hashes of their grams.  Long data is searched in pieces that
+    overlap, so an anchor there can come twice, each time with other strings.
     """
+    step = PIECE - WINDOW + 1
+    found = []
+    for offset in range(0, max(1, len(data) - WINDOW + 1), step):
+        near = ends[(ends > offset) & (ends < offset + PIECE)] - offset
+        place, *others = _anchors(data[offset : offset + PIECE], near)
+        found.append((place + offset, *others))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """:func:`anchors` of at most PIECE bytes."""
     if len(data) < WINDOW:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
     hashes = _gram_hashes(data)
-    low = np.uint64((1 << 24) - 1)
+    low = np.uint64((1 << PLACE_BITS) - 1)
     best, span = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), 1
     while 2 * span <= REACH + 1:
         best, span = np.minimum(best[:-span], best[span:]), 2 * span

@@ -40,6 +40,18 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch):
     assert substrings.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_long_texts_have_anchors_to_their_end():
+    import numpy as np
+
+    data = np.random.default_rng(3).integers(0, 256, (1 << 24) + 50_000, dtype=np.uint8)
+    data[-30_000:-10_000] = data[:20_000]
+    place, least, most, hashes = substrings.anchors(data, np.array([len(data)]))
+    assert least.min() >= 0 and most.max() <= substrings.REACH
+    assert (most - least + 1).sum() == len(data) - 99
+    early, late = (hashes[(place >= at + 100) & (place < at + 19_900)] for at in (0, len(data) - 30_000))
+    assert len(early) and early.tolist() == late.tolist()
+
+
 def test_multikey_order_sorts_like_bytes():
     import numpy as np
 
