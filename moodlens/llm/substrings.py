@@ -6,8 +6,9 @@ equal anchors, and neighbouring strings mostly share one, so only the suffixes t
 begin at anchors are sorted.  Anchors whose bytes occur once are left out before
 that.  The others go to buckets by their leading bytes, with boundaries sampled by
 Spark.  A bucket sorts its suffixes, and what precedes them, by multikey quicksort,
-and strings that agree on both sides of their anchors are the same.  Suffixes at the
-boundary of a bucket are compared once more with those beyond it.
+and strings that agree on both sides of their anchors are the same.  Strings that may go on
+beyond the boundary of a bucket are compared once more by their hashes, of which
+each bucket has one at most.
 """
 
 from __future__ import annotations
@@ -157,19 +158,22 @@ def _common(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.r_[-1, shared][: len(rows)]
 
 
-def repeats(around: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeats(around: np.ndarray, least: np.ndarray, most: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, ...]:
     """Repeated strings of suffixes that are given in corpus order.
 
     Per suffix: how far before the anchor its last and its first repeated string
-    begin (-1: none), and whether all its strings are repeated.
+    begin (-1: none).  Then the other strings of the suffixes in ``edge``: their
+    suffixes, and how far before the anchor they begin.
     """
     after, after_shared = _common(around[:, REACH:])
     before, before_shared = _common(around[:, :REACH][:, ::-1])
-    nearest, farthest, count = (np.full(len(around), v, np.int64) for v in (-1, -1, 0))
+    nearest, farthest = (np.full(len(around), -1, np.int64) for _ in range(2))
+    single = [np.empty(0, np.int64)]
+    backs = [np.empty(0, np.int64)]
     right, left = np.empty(len(around), np.int64), np.empty(len(around), np.int64)
     for back in range(REACH + 1):
         own = np.nonzero((least <= back) & (back <= most))[0]
-        if len(own) < 2:
+        if not len(own):
             continue
         right[after] = np.cumsum(after_shared < WINDOW - back)
         left[before] = np.cumsum(before_shared < back)
@@ -179,15 +183,18 @@ def repeats(around: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np
         hit = own[again]
         nearest[hit] = np.where(nearest[hit] < 0, back, nearest[hit])
         farthest[hit] = back
-        count[hit] += 1
-    return nearest, farthest, count == most - least + 1
+        new = own[~again & edge[own]]
+        single.append(new)
+        backs.append(np.full(len(new), back))
+    return nearest, farthest, np.concatenate(single), np.concatenate(backs)
 
 
 def _bucket(edges: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Byte ranges ``doc_id, start, end`` that a bucket's repeated strings cover.
 
-    With ``edges``, also the suffixes that may go on in the next bucket: those
-    whose leading bytes are the bucket's first or last, unless all repeated.
+    With ``edges``, also those of strings that may be in the next bucket too, with
+    their hashes: the first of each kind whose leading bytes are the bucket's first
+    or last.
     """
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,14 +203,19 @@ def _bucket(edges: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
             return
         bucket = pd.concat(rows, ignore_index=True).sort_values(["doc_id", "at"], ignore_index=True)
         around = np.frombuffer(b"".join(bucket["around"]), np.uint8).reshape(len(bucket), -1)
-        nearest, farthest, all_repeated = repeats(around, bucket["least"].to_numpy(), bucket["most"].to_numpy())
+        edge = bucket["lead"].isin([bucket["lead"].min(), bucket["lead"].max()]).to_numpy() & edges
+        nearest, farthest, single, backs = repeats(around, bucket["least"].to_numpy(), bucket["most"].to_numpy(), edge)
         hit = nearest >= 0
-        at = bucket["at"].to_numpy()
-        found = pd.DataFrame({"doc_id": bucket["doc_id"], "start": at - farthest, "end": at - nearest + WINDOW})[hit]
-        if edges:
-            edge = bucket["lead"].isin([bucket["lead"].min(), bucket["lead"].max()]) & ~all_repeated
-            found = pd.concat([found, bucket[edge]], ignore_index=True)
-        yield found
+        at, doc_id = bucket["at"].to_numpy(), bucket["doc_id"].to_numpy()
+        yield pd.DataFrame({"doc_id": doc_id, "start": at - farthest, "end": at - nearest + WINDOW, "string": None})[hit]
+        for k in range(0, len(single), 100_000):
+            own, back = single[k : k + 100_000], backs[k : k + 100_000]
+            start = at[own] - back
+            strings = [
+                hashlib.blake2b(around[row, REACH - b : REACH - b + WINDOW].tobytes(), digest_size=16).digest()
+                for row, b in zip(own, back)
+            ]
+            yield pd.DataFrame({"doc_id": doc_id[own], "start": start, "end": start + WINDOW, "string": strings})
 
     return solve
 
@@ -218,14 +230,14 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     )
     suffixes = materialize(texts.join(places, "doc_id").mapInPandas(_cut_out, RECORD))
     buckets = suffixes.count() // BUCKET + 1
-    ranges = "doc_id long, start long, end long"
     solved = materialize(
         suffixes.repartitionByRange(buckets, "lead", "doc_id", "at")
-        .mapInPandas(_bucket(edges=True), f"{ranges}, lead binary, at long, least int, most int, around binary")
+        .mapInPandas(_bucket(edges=buckets > 1), "doc_id long, start long, end long, string binary")
     )
-    edge = solved.where("lead is not null").select(*[c.split()[0] for c in RECORD.split(", ")])
-    across = edge.repartition(buckets, "lead").mapInPandas(_bucket(edges=False), ranges)
-    return solved.where("lead is null").select("doc_id", "start", "end").union(across)
+    order = F.row_number().over(Window.partitionBy("string").orderBy("doc_id", "start"))
+    across = solved.where("string is not null").withColumn("nth", order).where("nth > 1")
+    ranges = ["doc_id", "start", "end"]
+    return solved.where("string is null").select(ranges).union(across.select(ranges))
 
 
 def _rest(text: str | None, ranges: np.ndarray | None) -> tuple[int, int, list, str]:

@@ -52,6 +52,26 @@ def test_long_texts_have_anchors_to_their_end():
     assert len(early) and early.tolist() == late.tolist()
 
 
+def test_buckets_hand_on_each_open_string_once():
+    import numpy as np
+    import pandas as pd
+
+    rng = random.Random(8)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(150)) + passage for _ in range(200)]
+    places = [substrings.anchors(np.frombuffer(t.encode(), np.uint8), np.array([len(t)]))[0] for t in texts]
+    suffixes = pd.concat(substrings._cut_out(iter([pd.DataFrame({"doc_id": range(200), "text": texts, "places": places})])))
+    common = suffixes["lead"].value_counts()
+    bucket = suffixes[suffixes["lead"].isin(common.index[common >= 150])]
+    for lead, same in bucket.groupby("lead"):
+        strings = pd.concat(substrings._bucket(edges=True)(iter([same])))["string"].dropna()
+        wanted = {
+            texts[d][at - back : at - back + 100]
+            for d, at, least, most in same[["doc_id", "at", "least", "most"]].to_numpy() for back in range(least, most + 1)
+        }
+        assert strings.is_unique and len(strings) == len(wanted)
+
+
 def test_multikey_order_sorts_like_bytes():
     import numpy as np
 
