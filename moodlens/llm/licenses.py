@@ -5,6 +5,11 @@ sentences.  The sequence of known sentences is then matched against an ordered
 list of rules, each naming a licence by the sentences it is made of; a rule takes
 the sentences it matches, so that a full licence is not also reported as the
 shorter ones it contains.
+
+Covered are the texts of MIT, ISC and BSD (2 and 3 clauses), the notices of Apache 2.0,
+MPL 2.0, the Unlicense and of GPL, LGPL and AGPL in their versions, one-line notices
+that name one of these or a Creative Commons licence (1.0 to 4.0, CC0), and any licence
+in an ``SPDX-License-Identifier`` line.
 """
 
 from __future__ import annotations
@@ -80,11 +85,48 @@ RULES = [
     ("all-rights-reserved", ("reserved",)),
 ]
 
+#: GNU licences by their names in notices, with their versions.
+GNU = {
+    "GPL": ("GNU General Public License", ("1", "2", "3")),
+    "LGPL": ("GNU Lesser General Public License", ("2.1", "3")),
+    "AGPL": ("GNU Affero General Public License", ("3",)),
+}
+OPENINGS = ("Licensed under", "Released under", "Distributed under", *(f"This {x} is licensed under" for x in ("work", "project", "software", "program")))
+CREATIVE = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivs",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivs",
+}
+
+
+def _names() -> dict[str, list[str]]:
+    """Licences by what one-line notices call them."""
+    names = {
+        "MIT": ["the MIT License", "MIT License", "MIT"], "ISC": ["the ISC License"],
+        "Apache-2.0": ["the Apache License 2.0", "the Apache License, Version 2.0", "Apache 2.0"],
+        "MPL-2.0": ["the Mozilla Public License 2.0", "the Mozilla Public License, v. 2.0", "MPL 2.0"],
+        "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    }
+    for n in "23":
+        names[f"BSD-{n}-Clause"] = [f"the BSD {n}-Clause License", f"the {n}-Clause BSD License", f"BSD {n}-Clause"]
+    for short, (full, versions) in GNU.items():
+        for v in versions:
+            forms = {v, v if "." in v else f"{v}.0"}
+            names[f"{short}-{v if '.' in v else v + '.0'}-only"] = sorted(
+                name for x in forms for name in (f"the {full}, version {x}", f"the {full} v{x}", f"the {full} {x}", f"{short} {x}", f"{short}v{x}", f"the {short}v{x}")
+            )
+    for short, full in CREATIVE.items():
+        for v, area in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+            work = full.replace("NoDerivs", "NoDerivatives") if v == "4.0" else full
+            names[f"CC-{short}-{v}"] = [f"CC {short} {v}", f"a Creative Commons {work} {v} {area} License", f"the Creative Commons {work} {v} {area} License"]
+    return names
+
+
 WORD = re.compile("[a-z0-9]+")
 #: A sentence ends at ``.``, ``:``, ``;``, ``!`` or ``?`` before a blank, and at an empty line.
 ENDS = re.compile(r"[.:;!?]+(?=\s|$)|\n\s*\n")
 #: Every known sentence has one of these in it, so texts without them need no sentence cut.
-HINTS = ("licen", "permi", "redistribut", "warrant", "free software", "unencumbered", "rights reserved", "neither the name")
+HINTS = ("licen", "permi", "redistribut", "warrant", "free software", "unencumbered", "rights reserved", "neither the name",
+         "released under", "distributed under")
 
 
 def normal(sentence: str) -> str:
@@ -96,6 +138,44 @@ def normal(sentence: str) -> str:
 KNOWN = {normal(max(ENDS.split(text), key=len)): name for name, text in SENTENCES.items()}
 
 
+def _extend() -> None:
+    """Add one-line notices, and GNU notices in one sentence or with their version in a second one."""
+    def add(license_name: str | None, name: str, text: str) -> str:
+        known = KNOWN.setdefault(normal(text), name)
+        if known == name:
+            SENTENCES[name] = text
+            if license_name:
+                RULES.append((license_name, (name,)))
+        return known
+
+    for license_name, names in _names().items():
+        for k, text in enumerate(f"{opening} {name}" for opening in OPENINGS for name in names):
+            add(license_name, f"{license_name.lower()}-name-{k}", text)
+    add("BSD-3-Clause", "bsd-style", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file")
+    for short, (full, versions) in GNU.items():
+        terms = f"you can redistribute it and/or modify it under the terms of the {full} as published by the Free Software Foundation"
+        grant = add(None, f"{short.lower()}-terms", terms)
+        for v in versions:
+            spdx = f"{short}-{v if '.' in v else v + '.0'}"
+            for kind, text in (("or-later", f"either version {v} of the License, or (at your option) any later version"), ("only", f"version {v} of the License")):
+                add(f"{spdx}-{kind}", f"{spdx.lower()}-{kind}", f"{terms}, {text}")
+                RULES.insert(0, (f"{spdx}-{kind}", (grant, add(None, f"version-{v}-{kind}", text))))
+
+
+_extend()
+
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+[\w.+-]+)*)")
+
+
+def identifiers_of(text: str) -> list[dict]:
+    """Licences in SPDX lines; what follows WITH is an exception and no licence."""
+    return [
+        {"license": name.group(), "sentences": ["spdx"], "start": line.start(), "end": line.end()}
+        for line in SPDX.finditer(text)
+        for name in re.finditer(r"(?<![\w.+-])(?!(?:AND|OR|WITH)\b)(?<!WITH )[\w.+-]+", line.group(1))
+    ]
+
+
 def sentences_of(text: str) -> list[tuple[str, int, int]]:
     """Known sentences of a text in order: name, start and end position.
 
@@ -123,8 +203,8 @@ def licenses_of(text: str | None) -> list[dict]:
     """Licences of a text: name, sentences it was known by, start and end position, in text order."""
     if not text or not any(h in text.lower() for h in HINTS):
         return []
-    left, found = sentences_of(text), []
-    for license_name, rule in RULES:
+    left, found = sentences_of(text), identifiers_of(text)
+    for license_name, rule in RULES if left else ():
         k = 0
         while k + len(rule) <= len(left):
             part = left[k : k + len(rule)]

@@ -119,6 +119,25 @@ def test_licences_are_known_by_their_sentences(spark):
     assert texts[2][slice(*(licenses.licenses_of(texts[2])[0][k] for k in ("start", "end")))] == "Released under the MIT License"
 
 
+def test_licences_are_known_in_their_versions():
+    gnu = "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} version {} of the License"
+    later = ", or (at your option) any later version."
+    texts = {
+        gnu.format(";", "Lesser General Public License", "; either", "2.1") + later: ["LGPL-2.1-or-later"],
+        gnu.format(":", "Affero General Public License", ", either", "3") + later: ["AGPL-3.0-or-later"],
+        gnu.format(";", "General Public License", "; either", "3") + later: ["GPL-3.0-or-later"],
+        gnu.format(";", "General Public License", "; either", "2") + later: ["GPL-2.0-or-later"],
+        gnu.format(";", "General Public License", ";", "2") + ".": ["GPL-2.0-only"],
+        "Licensed under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+        "Released under the BSD 3-Clause License": ["BSD-3-Clause"],
+        "Licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)\nx": ["MIT", "Apache-2.0"],
+        "// SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": ["GPL-2.0-only"],
+    }
+    assert {text: [x["license"] for x in licenses.licenses_of(text)] for text in texts} == texts
+    assert all(any(h in text.lower() for h in licenses.HINTS) for text in licenses.SENTENCES.values())
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [v.tolist() for v in rng.normal(size=(600, 8))] + [[0.5] * 8] * 60
