@@ -6,9 +6,10 @@ Rules (after Hutto and Gilbert's rule-based valence model, ICWSM 2014):
   a token hits when its lower-case form is a lexicon token with valence v;
 * a hit written in capitals, in a text that is not all capitals, gains 0.733
   in magnitude;
-* each booster among the three preceding tokens adds, each dampener removes,
-  0.293, 0.27835 or 0.2637 of magnitude at distance 1, 2 or 3; then each
-  negator among them multiplies by -0.74;
+* the tokens 1, 2 and 3 places before it then change the running value in
+  turn: a booster adds, a dampener takes 0.293, 0.27835 or 0.2637 by distance,
+  the other way round while the value is negative; a negator multiplies it by
+  -0.74.  In "very not sad" a value of -2 thus becomes 1.48, then 1.75835;
 * with a ``but`` in the text, hits before its first occurrence count half and
   hits after it 1.5 times;
 * a non-zero sum gains 0.292 of magnitude per ``!`` (at most four) and, for
@@ -39,11 +40,10 @@ DAMPENERS = ("slightly", "somewhat", "barely")
 # Words that flip and shrink a following hit.
 NEGATORS = ("not", "never", "no", "without")
 
-# Magnitude a degree word adds or removes at distance 1, 2 and 3.
+# What a degree word adds or takes at distance 1, 2 and 3.
 DEGREE_STEPS = ("0.293", "0.27835", "0.2637")
 CAPS_STEP = "0.733"
-# Factor per number of negators among the three preceding tokens (-0.74 ** n).
-NEGATION_FACTORS = ("1", "-0.74", "0.5476", "-0.405224")
+NEGATION = "-0.74"
 BUT_BEFORE = "0.5"
 BUT_AFTER = "1.5"
 BANG_STEP = "0.292"
@@ -55,6 +55,9 @@ NORMALISER = 15
 _PUNCT_ENDS = r"^\p{Punct}+|\p{Punct}+\z"
 _VALENCE = "decimal(9,6)"
 _STEP = "decimal(8,5)"
+_FACTOR = "decimal(3,2)"
+# Exact for a valence that three negators multiply.
+_RUNNING = "decimal(20,12)"
 
 
 def _dec(value: str, dtype: str = _STEP) -> Column:
@@ -76,9 +79,9 @@ def token_features(
     """One row per non-empty token: id, position, lower-case word and its context.
 
     ``caps`` marks a capitalised token in a text that is not all capitals;
-    ``degree`` is the magnitude change from preceding degree words; ``negs``
-    counts preceding negators; ``part`` is -1, 0 or 1 for before, at or after
-    the first ``but`` (NULL without one).
+    ``before`` holds what the tokens 1, 2 and 3 places earlier do to a valence,
+    as a factor and a change; ``part`` is -1, 0 or 1 for before, at or after the
+    first ``but`` (NULL without one).
     """
     text = F.col(text_col)
     tokens = F.filter(F.split(text, r"\s+"), lambda t: t != "")
@@ -87,22 +90,17 @@ def token_features(
     not_all_caps = text != F.upper(text)
 
     def per_token(w: Column, i: Column) -> Column:
-        degree = None
-        negs = None
+        before = []
         for d, step in enumerate(DEGREE_STEPS, start=1):
             prev = F.get(F.col("_lower"), i - d)
-            term = F.when(_in(prev, boosters), _dec(step)).when(_in(prev, dampeners), -_dec(step)).otherwise(
-                _dec("0")
-            )
-            degree = term if degree is None else degree + term
-            n = F.when(_in(prev, negators), F.lit(1)).otherwise(F.lit(0))
-            negs = n if negs is None else negs + n
+            change = F.when(_in(prev, boosters), _dec(step)).when(_in(prev, dampeners), -_dec(step))
+            factor = F.when(_in(prev, negators), _dec(NEGATION, _FACTOR)).otherwise(_dec("1", _FACTOR))
+            before.append(F.struct(factor.alias("factor"), F.coalesce(change, _dec("0")).cast(_STEP).alias("change")))
         caps = (w == F.upper(w)) & (w != F.lower(w)) & F.col("_not_all_caps")
         return F.struct(
             F.get(F.col("_lower"), i).alias("word"),
             caps.alias("caps"),
-            degree.cast(_STEP).alias("degree"),
-            negs.alias("negs"),
+            F.array(*before).alias("before"),
         )
 
     prepared = df.select(
@@ -121,8 +119,7 @@ def token_features(
         "pos",
         F.col("t.word").alias("word"),
         F.col("t.caps").alias("caps"),
-        F.col("t.degree").alias("degree"),
-        F.col("t.negs").alias("negs"),
+        F.col("t.before").alias("before"),
         part.alias("part"),
     ).where(F.col("word") != "")
 
@@ -134,15 +131,20 @@ def hit_sums(tokens: DataFrame, lexicon: DataFrame, id_col: str) -> DataFrame:
     )
     hits = tokens.join(lex, "word", "inner")
     v = F.col("v")
-    gain = F.when(F.col("caps"), _dec(CAPS_STEP)).otherwise(_dec("0")) + F.col("degree")
-    adjusted = F.when(v >= 0, v + gain).otherwise(v - gain)
-    negation = F.element_at(F.array(*[_dec(f, "decimal(7,6)") for f in NEGATION_FACTORS]), F.col("negs") + 1)
+    gain = F.when(F.col("caps"), _dec(CAPS_STEP)).otherwise(_dec("0"))
+    own = F.when(v >= 0, v + gain).otherwise(v - gain)
+
+    def change(value: Column, word: Column) -> Column:
+        step = F.when(value < 0, -word["change"]).otherwise(word["change"])
+        return (value * word["factor"] + step).cast(_RUNNING)
+
+    adjusted = F.aggregate("before", own.cast(_RUNNING), change)
     contrast = (
         F.when(F.col("part") == -1, _dec(BUT_BEFORE, "decimal(2,1)"))
         .when(F.col("part") == 1, _dec(BUT_AFTER, "decimal(2,1)"))
         .otherwise(_dec("1", "decimal(2,1)"))
     )
-    return hits.groupBy(id_col).agg(F.sum(adjusted * negation * contrast).alias("_s"))
+    return hits.groupBy(id_col).agg(F.sum(adjusted * contrast).alias("_s"))
 
 
 def _count_char(text: Column, ch: str) -> Column:

@@ -17,24 +17,41 @@ c_pos AS (
 c_hit AS (
   SELECT id,
          sum(
-           (CASE WHEN v >= 0 THEN v + gain ELSE v - gain END)
-           * (CASE negs WHEN 0 THEN CAST('1' AS DECIMAL(7,6)) WHEN 1 THEN CAST('-0.74' AS DECIMAL(7,6))
-                        WHEN 2 THEN CAST('0.5476' AS DECIMAL(7,6)) ELSE CAST('-0.405224' AS DECIMAL(7,6)) END)
+           v3
            * (CASE WHEN but_pos > 0 AND i < but_pos THEN CAST('0.5' AS DECIMAL(2,1))
                    WHEN but_pos > 0 AND i > but_pos THEN CAST('1.5' AS DECIMAL(2,1)) ELSE CAST('1' AS DECIMAL(2,1)) END)
          ) AS s
   FROM (
-    SELECT t.id, t.i, t.but_pos, CAST(lex.valence AS DECIMAL(9,6)) AS v,
-           (CASE WHEN t.word = upper(t.word) AND t.word <> lower(t.word) AND t.description <> upper(t.description)
-                 THEN CAST('0.733' AS DECIMAL(8,5)) ELSE CAST('0' AS DECIMAL(8,5)) END) + t.degree AS gain,
-           t.negs
+    SELECT *, CAST(CASE b3 WHEN 'not' THEN v2 * CAST('-0.74' AS DECIMAL(3,2))
+                          WHEN 'more' THEN v2 + CASE WHEN v2 < 0 THEN -CAST('0.2637' AS DECIMAL(8,5)) ELSE CAST('0.2637' AS DECIMAL(8,5)) END
+                          WHEN 'less' THEN v2 - CASE WHEN v2 < 0 THEN -CAST('0.2637' AS DECIMAL(8,5)) ELSE CAST('0.2637' AS DECIMAL(8,5)) END ELSE v2 END AS DECIMAL(30,12)) AS v3
     FROM (
-      SELECT id, description, but_pos, i, w[i] AS word, lw[i] AS lword,
-             CASE WHEN i - 1 >= 1 AND lw[i - 1] IN ('very', 'extremely', 'really', 'incredibly', 'so') THEN CAST('0.293' AS DECIMAL(8,5)) WHEN i - 1 >= 1 AND lw[i - 1] IN ('slightly', 'somewhat', 'barely') THEN -CAST('0.293' AS DECIMAL(8,5)) ELSE CAST('0' AS DECIMAL(8,5)) END + CASE WHEN i - 2 >= 1 AND lw[i - 2] IN ('very', 'extremely', 'really', 'incredibly', 'so') THEN CAST('0.27835' AS DECIMAL(8,5)) WHEN i - 2 >= 1 AND lw[i - 2] IN ('slightly', 'somewhat', 'barely') THEN -CAST('0.27835' AS DECIMAL(8,5)) ELSE CAST('0' AS DECIMAL(8,5)) END + CASE WHEN i - 3 >= 1 AND lw[i - 3] IN ('very', 'extremely', 'really', 'incredibly', 'so') THEN CAST('0.2637' AS DECIMAL(8,5)) WHEN i - 3 >= 1 AND lw[i - 3] IN ('slightly', 'somewhat', 'barely') THEN -CAST('0.2637' AS DECIMAL(8,5)) ELSE CAST('0' AS DECIMAL(8,5)) END AS degree,
-             CASE WHEN i - 1 >= 1 AND lw[i - 1] IN ('not', 'never', 'no', 'without') THEN 1 ELSE 0 END + CASE WHEN i - 2 >= 1 AND lw[i - 2] IN ('not', 'never', 'no', 'without') THEN 1 ELSE 0 END + CASE WHEN i - 3 >= 1 AND lw[i - 3] IN ('not', 'never', 'no', 'without') THEN 1 ELSE 0 END AS negs
-      FROM (SELECT *, unnest(generate_series(1, len(w))) AS i FROM c_pos)
-    ) t JOIN valence_lexicon lex ON t.lword = lex.token
-    WHERE t.lword <> ''
+    SELECT *, CAST(CASE b2 WHEN 'not' THEN v1 * CAST('-0.74' AS DECIMAL(3,2))
+                          WHEN 'more' THEN v1 + CASE WHEN v1 < 0 THEN -CAST('0.27835' AS DECIMAL(8,5)) ELSE CAST('0.27835' AS DECIMAL(8,5)) END
+                          WHEN 'less' THEN v1 - CASE WHEN v1 < 0 THEN -CAST('0.27835' AS DECIMAL(8,5)) ELSE CAST('0.27835' AS DECIMAL(8,5)) END ELSE v1 END AS DECIMAL(30,12)) AS v2
+    FROM (
+    SELECT *, CAST(CASE b1 WHEN 'not' THEN v0 * CAST('-0.74' AS DECIMAL(3,2))
+                          WHEN 'more' THEN v0 + CASE WHEN v0 < 0 THEN -CAST('0.293' AS DECIMAL(8,5)) ELSE CAST('0.293' AS DECIMAL(8,5)) END
+                          WHEN 'less' THEN v0 - CASE WHEN v0 < 0 THEN -CAST('0.293' AS DECIMAL(8,5)) ELSE CAST('0.293' AS DECIMAL(8,5)) END ELSE v0 END AS DECIMAL(30,12)) AS v1
+    FROM (
+      SELECT t.*, CAST(CAST(lex.valence AS DECIMAL(9,6)) + sign(lex.valence)
+               * CASE WHEN t.word = upper(t.word) AND t.word <> lower(t.word) AND t.description <> upper(t.description)
+                      THEN CAST('0.733' AS DECIMAL(4,3)) ELSE CAST('0' AS DECIMAL(4,3)) END AS DECIMAL(30,12)) AS v0
+      FROM (
+        SELECT id, description, but_pos, i, w[i] AS word, lw[i] AS lword,
+             CASE WHEN i <= 1 THEN '' WHEN lw[i - 1] IN ('very', 'extremely', 'really', 'incredibly', 'so') THEN 'more'
+                  WHEN lw[i - 1] IN ('slightly', 'somewhat', 'barely') THEN 'less'
+                  WHEN lw[i - 1] IN ('not', 'never', 'no', 'without') THEN 'not' ELSE '' END AS b1,
+             CASE WHEN i <= 2 THEN '' WHEN lw[i - 2] IN ('very', 'extremely', 'really', 'incredibly', 'so') THEN 'more'
+                  WHEN lw[i - 2] IN ('slightly', 'somewhat', 'barely') THEN 'less'
+                  WHEN lw[i - 2] IN ('not', 'never', 'no', 'without') THEN 'not' ELSE '' END AS b2,
+             CASE WHEN i <= 3 THEN '' WHEN lw[i - 3] IN ('very', 'extremely', 'really', 'incredibly', 'so') THEN 'more'
+                  WHEN lw[i - 3] IN ('slightly', 'somewhat', 'barely') THEN 'less'
+                  WHEN lw[i - 3] IN ('not', 'never', 'no', 'without') THEN 'not' ELSE '' END AS b3
+        FROM (SELECT *, unnest(generate_series(1, len(w))) AS i FROM c_pos)
+      ) t JOIN valence_lexicon lex ON t.lword = lex.token
+      WHERE t.lword <> ''
+    )))
   ) GROUP BY id
 ),
 c_scored AS (

@@ -21,8 +21,14 @@ CASES = [
     ("happy but sad", -0.4588),
     ("Happy, happy.", round(4 / (16 + 15) ** 0.5, 4)),
     ("somewhat meh", round(-0.193 / (0.193**2 + 15) ** 0.5, 4)),
-    # degree words apply first, then the negator: (-2 - 0.27835) * -0.74
-    ("very not sad", round(1.685979 / (1.685979**2 + 15) ** 0.5, 4)),
+    # the nearest word acts first: -2 * -0.74 = 1.48, and 1.48 + 0.27835
+    ("very not sad", round(1.75835 / (1.75835**2 + 15) ** 0.5, 4)),
+    # (-2 - 0.293) * -0.74
+    ("not very sad", round(1.69682 / (1.69682**2 + 15) ** 0.5, 4)),
+    # 0.1 - 0.293 turns the sign, so the booster takes: -0.193 - 0.27835
+    ("very somewhat meh", round(-0.47135 / (0.47135**2 + 15) ** 0.5, 4)),
+    # -3 * -0.74 = 2.22, 2.22 * -0.74 = -1.6428, -1.6428 - 0.2637
+    ("so never not brutal", round(-1.9065 / (1.9065**2 + 15) ** 0.5, 4)),
     ("plain words", 0.0),
     ("", 0.0),
     (None, 0.0),
