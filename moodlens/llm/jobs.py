@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import knn, licenses, lines, mixing, packing, quality, simhash, substrings, toxicity, url_filter
+from moodlens.llm import (
+    knn, licenses, lines, main_text, mixing, packing, quality, ranking, simhash, substrings, toxicity, url_filter, whitening,
+)
 
 #: Site rules of the URL filter, as verdict, host and start of the path.
 SITE_RULES = (
@@ -105,3 +107,34 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", toxicity.held_out(F.col("doc_id"), FOLDS).alias("held_out"), score.alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test questions."""
+    return ranking.rank_documents(table(spark, data_dir, "benchmark"), table(spark, data_dir, "documents"), k=10)
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    texts = table(spark, data_dir, "pages").select("page_id", "url", main_text.extract(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the first four principal components, and its distance from the mean.
+
+    ``deviation`` is the squared distance times the square of ``n``; it is NULL where that exceeds a long.
+    """
+    vectors = whitening.whole_vectors(table(spark, data_dir, "embeddings"), "embedding", scale=256.0)
+    model = whitening.fit(vectors.select("x"), k=4)
+    sums = F.array(*[F.lit(s).cast("decimal(19,0)") for s in model.sums])
+    apart = F.zip_with("x", sums, lambda x, s: (x * F.lit(model.n).cast("decimal(19,0)") - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    shares = F.array(*[F.lit(float(v / model.trace)) for v in model.variances]).cast("array<double>")
+    parts = F.posexplode(F.arrays_zip(model.whiten(F.col("x")).alias("whitened"), shares.alias("explained")))
+    rows = vectors.select("vec_id", deviation.try_cast("long").alias("deviation"), parts.alias("at", "part"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        F.col("part.whitened").alias("whitened"), F.col("part.explained").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
