@@ -4,10 +4,12 @@ Lines are compared in normal form (lower case, single blanks).  Equal lines are
 line.  Different ones are linked if their edit similarity is high enough, and of each
 connected group of lines one occurrence stays, the earliest.
 
-To find such lines without comparing all, each draws words from its own by hash, the
-longer ones more often, and is filed under every few words drawn.  Lines that share
-most of their text draw the same words under some key, wherever they differ.  Short
-lines are also filed by their letters, since one letter may change all their words.
+To find such lines without comparing all, each is cut into blocks of a few words and
+filed under the SimHash of each block.  By the pigeonhole principle a few edits leave
+some block whole.  Where a line is cut depends on the words around the cut alone, so
+an edit moves no cuts farther on.  Short lines are cut between letters as well, since
+one letter may change all their words.  Lines that share a block are compared by
+length and by the SimHash of the whole line, then by their text.
 """
 
 from __future__ import annotations
@@ -25,20 +27,20 @@ from moodlens.llm.bitmap import bitmap_of, may_have
 from moodlens.llm.components import components
 from moodlens.plans.common import materialize
 
-#: Keys of a line, and words drawn for each.
-KEYS, DRAWN = 16, 3
+#: A cut lies before a word whose hash is the least among so many on both sides: 1 for lines up to the first number of words, 2 for those above the second.
+NEAR_CUTS, FAR_CUTS = 30, 22
+#: Characters of a line at most that is also cut between letters, and the same two numbers for these cuts.
+SHORT, NEAR_LETTERS, FAR_LETTERS = 50, 20, 12
+#: Lines of so many characters or fewer can differ in one at most; they are filed under what is left without each of their letters.
+TINY = 9
+#: Blocks that a line is filed under: those with the smallest hashes, which are mostly the same ones in a similar line.
+KEYS = 16
 
-#: Bytes from which on words are drawn equally often, so that one long link does not stand for its line.
-LONG = 16
+#: Similar lines differ in about 13 of the 64 bits of their SimHashes, others in about 30; pairs that differ in more than this are not compared.
+MAX_DISTANCE = 24
 
-#: Bytes of a short line at most.
-SHORT = 50
-
-#: Lines that share words and whose SimHashes differ in more of the 64 bits are not compared: similar ones differ in about 13, others in 32.
-MAX_DISTANCE = 26
-
-#: Lines under one key that are compared pair by pair, and those compared in one task at most, twice over.
-FEW, MANY = 16, 2000
+#: Lines under one key that are compared pair by pair.  Under keys that more have, lines of about one length are compared with the first LEADERS of them.
+FEW, LEADERS = 16, 2
 
 
 def normal(line: str) -> str:
@@ -58,11 +60,25 @@ def _mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(33))
 
 
-def marks(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """SimHash of each line's distinct words, so that frequent ones don't outweigh the rest, and the line's KEYS keys.
+def _simhash(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For groups of ``sizes`` hashes in a row, the bits that most of the group have."""
+    return np.packbits(2 * bit_sums(hashes.view(np.uint8), sizes) > sizes[:, None], axis=1).view("<u8").ravel().astype(np.uint64)
 
-    Lines are in normal form and have a word at least; all their words are hashed together.
-    """
+
+def _blocks(units: np.ndarray, line: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """SimHash of each block of the hashed words or letters of some lines, and the block's line."""
+    cut = np.ones(len(units), bool)
+    for k in range(1, reach + 1):
+        same = line[k:] == line[:-k]
+        cut[:-k] &= ~(same & (units[k:] < units[:-k]))
+        cut[k:] &= ~(same & (units[:-k] <= units[k:]))
+    cut |= np.r_[True, line[1:] != line[:-1]]
+    starts = np.nonzero(cut)[0]
+    return _mix(_simhash(units, np.diff(np.r_[starts, len(units)])) + np.uint64(reach)), line[starts]
+
+
+def _words(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of lines in normal form, and the line of each."""
     data = np.frombuffer("\n".join(lines).encode("utf-8", "replace"), np.uint8)
     gaps = np.nonzero((data == 32) | (data == 10))[0]
     starts, sizes = np.r_[0, gaps + 1], np.diff(np.r_[-1, gaps, len(data)])
@@ -70,41 +86,47 @@ def marks(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     within = np.arange(len(data)) - np.repeat(starts, sizes)[: len(data)]
     letters = data.astype(np.uint64)
     letters[gaps] = 0
-    words = _mix(np.add.reduceat(letters * powers[within], starts))
-    line = np.cumsum(np.r_[0, data[gaps] == 10])
-    _, first = np.unique(_mix(words + line.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), return_index=True)
-    first.sort()
-    words, counts = words[first], np.bincount(line[first])
-    prints = np.packbits(2 * bit_sums(words.view(np.uint8), counts) > counts[:, None], axis=1).view(">i8").ravel().astype(np.int64)
-    return prints, _keys(words, np.minimum(sizes[first], LONG), np.cumsum(counts) - counts)
-
+    return _mix(np.add.reduceat(letters * powers[within], starts)), np.cumsum(np.r_[0, data[gaps] == 10])
 
-def _keys(words: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Keys of lines whose hashed words begin at ``starts``: a draw takes the word with the smallest hash over weight."""
-    shares = np.uint64((1 << 32) - 1) // weights.astype(np.uint64)
-    factors = _mix(np.arange(1, KEYS * DRAWN + 1, dtype=np.uint64)) | np.uint64(1)
-    keys = np.repeat(np.arange(KEYS, dtype=np.uint64)[:, None], len(starts), axis=1)
-    for k, factor in enumerate(factors):
-        drawn = np.minimum.reduceat((words * factor >> np.uint64(32)) * shares, starts)
-        keys[k // DRAWN] = _mix(keys[k // DRAWN] * np.uint64(0x9E3779B97F4A7C15) + drawn)
-    return keys.T.view(np.int64)
 
-
-def letter_keys(lines: list[str]) -> np.ndarray:
-    """KEYS keys of each line by any three bytes in a row, its ends included."""
+def _letters(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of any three bytes in a row of each line, its ends included, and the line of each."""
     data = np.frombuffer("\n\n".join(["", *lines, ""]).encode("utf-8", "replace"), np.uint8).astype(np.uint64)
+    inner = data[1:-1] != 10  # a triple around each byte of a line
     threes = _mix(data[:-2] << np.uint64(16) | data[1:-1] << np.uint64(8) | data[2:])
-    return _keys(threes, np.ones(len(threes)), np.nonzero(data == 10)[0][:-2:2])
+    return threes[inner], np.cumsum(data[1:-1] == 10)[inner] // 2
+
 
+def marks(lines: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """SimHash of each line's distinct words, so that frequent ones don't outweigh the rest, and the line's keys.
 
-def keys_of(lines: list[str], by_words: np.ndarray) -> list[np.ndarray]:
-    """All keys of each line: those by its words, then for a short one those by its letters."""
-    keys = list(by_words)
-    short = [k for k, line in enumerate(lines) if len(line.encode("utf-8", "replace")) <= SHORT]
-    if short:
-        for k, more in zip(short, letter_keys([lines[k] for k in short])):
-            keys[k] = np.r_[keys[k], more]
-    return keys
+    Lines are in normal form and have a word at least.
+    """
+    words, line = _words(lines)
+    count = np.bincount(line)
+    near, at = _blocks(words, line, 1)
+    far, far_at = _blocks(words, line, 2)
+    use, far_use = count[at] <= NEAR_CUTS, count[far_at] > FAR_CUTS
+    keys, owner = np.r_[near[use], far[far_use]], np.r_[at[use], far_at[far_use]]
+    length = np.array([len(text) for text in lines])
+    for reach, some in ((1, length <= NEAR_LETTERS), (2, (length > FAR_LETTERS) & (length <= SHORT))):
+        if some.any():
+            spelled, at = _blocks(*_letters([lines[k] for k in np.nonzero(some)[0]]), reach)
+            keys, owner = np.r_[keys, spelled ^ np.uint64(1)], np.r_[owner, np.nonzero(some)[0][at]]
+    tiny = [(_line_id(lines[k][:at] + lines[k][at + 1 :]), k) for k in np.nonzero(length <= TINY)[0] for at in range(length[k] + 1)]
+    if tiny:
+        most = ~np.isin(owner, np.nonzero(length <= TINY)[0])
+        less = np.array(tiny, np.int64)
+        keys, owner = np.r_[keys[most], less[:, 0].view(np.uint64)], np.r_[owner[most], less[:, 1]]
+    order = np.lexsort((keys, owner))
+    keys, owner = keys[order], owner[order]
+    fresh = np.r_[True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])]
+    keys, owner = keys[fresh].view(np.int64), owner[fresh]
+    ends = np.cumsum(np.bincount(owner, minlength=len(lines)))
+    own = [keys[start : min(end, start + KEYS)] for start, end in zip(np.r_[0, ends[:-1]].tolist(), ends.tolist())]
+    _, first = np.unique(_mix(words + line.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), return_index=True)
+    first.sort()
+    return _simhash(words[first], np.bincount(line[first])).view(np.int64), own
 
 
 def _distinct(text: str | None) -> dict[str, int]:
@@ -128,8 +150,9 @@ def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "doc_id": part["doc_id"].repeat([len(x) for x in own]).to_numpy(),
                     "line_no": [n for lines in own for n in lines.values()],
                     "line": [_line_id(form) for form in forms],
+                    "size": [len(form) for form in forms],
                     "print": prints,
-                    "keys": keys_of(forms, keys),
+                    "keys": keys,
                 })
 
 
@@ -144,8 +167,11 @@ def _shared_prefix(a: Sequence, b: Sequence) -> int:
     return low
 
 
-def edit_distance(a: Sequence, b: Sequence) -> int:
-    """Insertions, deletions and replacements between two strings or lists, a column of the table at a time as bits of one number."""
+def edit_distance(a: Sequence, b: Sequence, most: float = float("inf")) -> int:
+    """Insertions, deletions and replacements between two strings or lists, or a number above ``most`` if there are more.
+
+    Takes a column of the table at a time as bits of one number.
+    """
     n = _shared_prefix(a, b)
     a, b = a[n:], b[n:]
     n = _shared_prefix(a[::-1], b[::-1])
@@ -156,123 +182,122 @@ def edit_distance(a: Sequence, b: Sequence) -> int:
     for k, char in enumerate(a):
         places[char] = places.get(char, 0) | 1 << k
     full, last = (1 << len(a)) - 1, len(a) - 1
-    up, down, distance = full, 0, len(a)
+    up, down, distance, left_over = full, 0, len(a), len(b)
     for char in b:
         here = places.get(char, 0)
         level = (((here & up) + up) ^ up) | here | down
         right, left = (down | ~(level | up)) & full, level & up
         distance += (right >> last & 1) - (left >> last & 1)
+        left_over -= 1
+        if distance - left_over > most:  # each further column takes one off at best
+            return distance - left_over
         right, left = right << 1 | 1, left << 1
         up, down = (left | ~(level | right)) & full, right & level & full
     return distance
 
 
+def _triples(line: str) -> np.ndarray:
+    """How often a line has any three characters in a row, counted in 1024 cells."""
+    chars = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32)
+    return np.bincount((chars[:-2] * 961 + chars[1:-1] * 31 + chars[2:]) % 1024, minlength=1024)
+
+
 def are_similar(a: str, b: str, similarity: float) -> bool:
     """Whether the edit distance is at most ``1 - similarity`` of the longer line.
 
-    Changing a word costs no more than the longest word and a blank, so few
-    changed words decide it without comparing characters.
+    Two cheaper checks decide most pairs.  Changing a word costs no more than the
+    longest word and a blank, so few changed words are enough.  And an edit changes
+    three triples of characters at most, so too few shared ones rule it out.
     """
-    most = (1 - similarity) * max(len(a), len(b))
+    longer = max(len(a), len(b))
+    most = (1 - similarity) * longer
     if abs(len(a) - len(b)) > most:
         return False
+    if min(len(a), len(b)) > 2 and np.minimum(_triples(a), _triples(b)).sum() < longer - 2 - 3 * most:
+        return False
     words_a, words_b = a.split(" "), b.split(" ")
     longest = max(map(len, words_a + words_b)) + 1
-    return edit_distance(words_a, words_b) * longest <= most or edit_distance(a, b) <= most
-
-
-def spanning(prints: np.ndarray, forms: Sequence[str], similarity: float) -> Iterator[tuple[int, int]]:
-    """Links between similar lines that connect all lines which such links connect."""
-    left = np.arange(len(prints))
-    while len(left):
-        front, left = [left[0]], left[1:]
-        while front and len(left):
-            at = front.pop()
-            near = np.bitwise_count(prints[left] ^ prints[at]) <= MAX_DISTANCE
-            near[near] = [are_similar(forms[at], forms[k], similarity) for k in left[near]]
-            yield from ((at, k) for k in left[near])
-            front.extend(left[near])
-            left = left[~near]
-
-
-def _texts(docs: DataFrame, wanted: DataFrame, first: DataFrame) -> DataFrame:
-    """``line, form``: normal forms of the ``wanted`` lines, each read where it is first."""
-    wanted = materialize(wanted.join(first, "line").select("line", F.col("line").bitwiseXOR(F.xxhash64("doc_id")).alias("place")))
-    places = bitmap_of(wanted, F.col("place"))
-
-    def texts_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text, doc in zip(batch["text"], batch["doc"]):
-                forms = list(_distinct(text))
-                ids = np.array([_line_id(form) for form in forms], np.int64)
-                hit = np.nonzero(may_have(places, ids ^ np.int64(doc)))[0]
-                if len(hit):
-                    yield pd.DataFrame({"place": ids[hit] ^ np.int64(doc), "form": [forms[k] for k in hit]})
+    return edit_distance(words_a, words_b, most / longest) * longest <= most or edit_distance(a, b, most) <= most
 
-    found = docs.select("text", F.xxhash64("doc_id").alias("doc")).mapInPandas(texts_of, "place long, form string")
-    return materialize(found.join(wanted, "place").groupBy("line").agg(F.min("form").alias("form")))
 
+def candidates(lines: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of different lines that share a key and whose lengths and SimHashes are close.
 
-def similar_links(docs: DataFrame, first: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` that connect all similar lines which share a key.
-
-    ``first`` has each line once (``line, doc_id, print, keys``).  Lines under a key
-    that few have are compared in pairs.  Those under a crowded one are dealt into
-    parts of bounded size; each two parts are compared in one task, where a line
-    leaves the search once a similar one has reached it.  Under keys by letters all
-    count as having one SimHash, as their words may differ.
+    Of a key's lines no more than FEW + 1 leave a task, so a common block costs no
+    more than others.  Crowded keys are then taken up again by length: each line is
+    compared with the LEADERS of its own length class and of the next one.
     """
-    keyed = first.select("line", F.posexplode("keys").alias("at", "key")).select("key", "line", (F.col("at") < KEYS).alias("by_words"))
-    shared = keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
-    prints = first.select("line", F.col("print").alias("own"))
-    shared = materialize(shared.join(prints, "line").select("key", "line", "n", F.when(F.col("by_words"), F.col("own")).otherwise(0).alias("print")))
-    few, many = shared.where(F.col("n") <= FEW).select("key", "line", "print"), shared.where(F.col("n") > FEW)
-    other = few.select("key", F.col("line").alias("b"), F.col("print").alias("print_b"))
-    pairs = materialize(few.join(other, "key").where(
-        (F.col("line") < F.col("b")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("print_b"))) <= MAX_DISTANCE)
-    ).select(F.col("line").alias("a"), "b").distinct())
-    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).union(many.select("line")).distinct()
-    texts = _texts(docs, wanted, first)
+    about = lines.groupBy("line").agg(F.first("print").alias("print"), F.first("size").alias("size"))
+    by_key = Window.partitionBy("key")
+    keyed = lines.groupBy("line").agg(F.first("keys").alias("keys")).select("line", F.explode("keys").alias("key"))
+    first = keyed.withColumn("rank", F.row_number().over(by_key.orderBy("line"))).where(F.col("rank") <= FEW + 1)
+    shared = materialize(first.withColumn("n", F.count(F.lit(1)).over(by_key)).where("n > 1").select("key", "line", "n"))
+    known = materialize(shared.join(about, "line"))
+
+    crowded = shared.where(F.col("n") > FEW).select("key").distinct()
+    crowd = lines.select("line", "print", "size", F.explode("keys").alias("key")).join(crowded, "key").distinct()
+    length = F.floor(F.log("size") / F.log(F.lit(2 - similarity))).cast("int")
+    crowd = materialize(crowd.select("key", F.explode(F.array(length, length + 1)).alias("length"), "line", "print", "size"))
+    place = F.row_number().over(Window.partitionBy("key", "length").orderBy("line"))
+    leaders = crowd.withColumn("place", place).where(F.col("place") <= LEADERS).drop("place")
+
+    def pairs(one: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+        other = other.select(*on, F.col("line").alias("b"), F.col("print").alias("print_b"), F.col("size").alias("size_b"))
+        close = F.bit_count(F.col("print").bitwiseXOR(F.col("print_b"))) <= MAX_DISTANCE
+        fits = F.least("size", "size_b") >= F.greatest("size", "size_b") * similarity - 1e-6
+        short = F.least("size", "size_b") <= SHORT  # a changed letter may change most of their words
+        met = one.join(other, on).where((F.col("line") != F.col("b")) & fits & (close | short))
+        return met.select(F.least("line", "b").alias("a"), F.greatest("line", "b").alias("b"))
+
+    return pairs(known, known, ["key"]).union(pairs(crowd, leaders, ["key", "length"])).distinct()
+
+
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line, text`` of the ``wanted`` lines, each read at its ``doc_id, line_no``; more than one text where rows share an id."""
+    place = F.xxhash64("doc_id", "line_no")
+    wanted = materialize(wanted.select("line", place.alias("place")))
+    places = bitmap_of(wanted, F.col("place"))
 
     @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([are_similar(x, y, similarity) for x, y in zip(a, b)], dtype=bool)
+    def may_matter(place: pd.Series) -> pd.Series:
+        return pd.Series(may_have(places, place.to_numpy()))
 
-    both = pairs.join(texts.select(F.col("line").alias("a"), F.col("form").alias("form_a")), "a").join(
-        texts.select(F.col("line").alias("b"), F.col("form").alias("form_b")), "b"
-    )
+    every = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text")).select("text", place.alias("place"))
+    return every.where(may_matter("place")).join(wanted, "place").select("line", "text").distinct()
+
+
+def similar_links(docs: DataFrame, lines: DataFrame, first: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of similar lines, found by their keys and verified by their texts."""
+    pairs = materialize(candidates(lines, similarity))
+    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
+    texts = materialize(_texts(docs, wanted.join(first, "line")))
+
+    @F.pandas_udf("boolean")
+    def similar(a: pd.Series, b: pd.Series, text_a: pd.Series, text_b: pd.Series) -> pd.Series:
+        texts = ((normal(x), normal(y)) for x, y in zip(text_a, text_b))
+        own = [_line_id(x) == i and _line_id(y) == j and are_similar(x, y, similarity) for i, j, (x, y) in zip(a, b, texts)]
+        return pd.Series(own, dtype=bool)
 
-    def connect(rows: pd.DataFrame) -> pd.DataFrame:
-        lines, prints = rows["line"].to_numpy(), rows["print"].to_numpy(np.int64).view(np.uint64)
-        found = np.array([*spanning(prints, rows["form"].tolist(), similarity)], np.int64).reshape(-1, 2)
-        return pd.DataFrame({"a": lines[found[:, 0]], "b": lines[found[:, 1]]})
-
-    parts = F.ceil(F.col("n") / MANY).cast("int")
-    part = F.pmod(F.xxhash64("line"), parts).cast("int")
-    crowded = (
-        many.join(texts, "line")
-        .select("key", "line", "print", "form", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("with"))
-        .select("key", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "line", "print", "form")
-        .groupBy("key", "i", "j")
-        .applyInPandas(connect, "a long, b long")
+    both = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b"
     )
-    return both.where(similar("form_a", "form_b")).select("a", "b").union(crowded)
+    return both.where(similar("a", "b", "text_a", "text_b")).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, gone``: for each document that loses lines, the hashes of their normal forms."""
-    lines = materialize(docs.select("doc_id", "text").mapInPandas(_mark, f"doc_id {_type(docs)}, line_no int, line long, print long, keys array<long>"))
+    marked = f"doc_id {_type(docs)}, line_no int, line long, size int, print long, keys array<long>"
+    lines = materialize(docs.select("doc_id", "text").mapInPandas(_mark, marked))
     first = materialize(lines.groupBy("line").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("line_no", "doc_id").alias("line_no"),
-        F.first("print").alias("print"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n"),
+        F.min("doc_id").alias("doc_id"), F.coalesce(F.min_by("line_no", "doc_id"), F.min("line_no")).alias("line_no"), F.count(F.lit(1)).alias("n")
     ))
-    roots = components(similar_links(docs, first, similarity))
+    roots = components(similar_links(docs, lines, first, similarity))
     members = materialize(roots.select("root", F.col("node").alias("line")).union(roots.select("root", "root")).distinct())
     kept = members.join(first, "line").groupBy("root").agg(F.min(F.struct("doc_id", "line_no", "line")).alias("kept"))
     fuzzy = members.join(kept, "root").select("line", "kept.doc_id", (F.col("line") == F.col("kept.line")).alias("stays"))
     exact = first.where("n > 1").join(members, "line", "left_anti").select("line", "doc_id", F.lit(True).alias("stays"))
     owners = fuzzy.union(exact).select("line", F.col("doc_id").alias("owner"), "stays")
-    gone = lines.join(owners, "line").where(~(F.col("stays") & F.col("doc_id").eqNullSafe(F.col("owner"))))
+    gone = lines.select("doc_id", "line").join(owners, "line").where(~(F.col("stays") & F.col("doc_id").eqNullSafe(F.col("owner"))))
     return gone.groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
 
 

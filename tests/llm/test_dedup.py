@@ -157,7 +157,10 @@ def test_edit_distance_equals_the_table():
     rng = random.Random(4)
     for _ in range(1500):
         a, b = ("".join(rng.choice("abc") for _ in range(rng.randrange(11))) for _ in range(2))
-        assert lines.edit_distance(a, b) == table(a, b)
+        want = table(a, b)
+        assert lines.edit_distance(a, b) == want
+        assert all((lines.edit_distance(a, b, most) <= most) == (want <= most) for most in range(8))
+        assert lines.are_similar(a, b, 0.6) == (want <= 0.4 * max(len(a), len(b)))
 
 
 def test_repeated_and_similar_lines_stay_once(spark):
@@ -195,7 +198,7 @@ def test_similar_lines_are_found_at_every_length(spark):
     for size in (1, 2, 4, 8, 15, 30, 60, 150):
         own = [k for k, (n, a, b) in enumerate(pairs) if n == size and lines.are_similar(a, b, 0.8)]
         missed = sum(2 * k + 1 in left for k in own)
-        assert own and missed <= (0.25 if size == 1 else 0.05) * len(own), (size, missed, len(own))
+        assert own and missed <= (0.1 if size == 1 else 0.05) * len(own), (size, missed, len(own))
 
 
 def test_crowded_keys_connect_the_same_lines(spark, monkeypatch):
@@ -213,8 +216,7 @@ def test_crowded_keys_connect_the_same_lines(spark, monkeypatch):
             if lines.are_similar(a, forms[j], 0.8):
                 parent = [parent[j] if p == parent[i] else p for p in parent]
     want = len(set(parent))
-    for few, many, order in ((1000, 2000, forms), (2, 7, forms[::-1])):
+    for few, order in ((1000, forms), (2, forms[::-1])):
         monkeypatch.setattr(lines, "FEW", few)
-        monkeypatch.setattr(lines, "MANY", many)
         docs = spark.createDataFrame([*enumerate(order)], DOC)
         assert lines.drop_repeated_lines(docs).where("text != ''").count() == want
