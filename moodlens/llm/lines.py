@@ -5,8 +5,8 @@ line.  Different ones are linked if their edit similarity is high enough, and of
 connected group of lines one occurrence stays, the earliest.
 
 To find such lines without comparing all, each is cut into blocks of a few words and
-filed under the SimHash of each block.  By the pigeonhole principle a few edits leave
-some block whole.  Where a line is cut depends on the words around the cut alone, so
+filed under each block.  By the pigeonhole principle a few edits leave some block
+whole.  Where a line is cut depends on the words around the cut alone, so
 an edit moves no cuts farther on.  Short lines are cut between letters as well, since
 one letter may change all their words.  Lines that share a block are compared by
 length and by the SimHash of the whole line, then by their text.
@@ -66,15 +66,15 @@ def _simhash(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _blocks(units: np.ndarray, line: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """SimHash of each block of the hashed words or letters of some lines, and the block's line."""
-    cut = np.ones(len(units), bool)
+    """Hash of each block of the hashed words or letters of some lines, and the block's line; a unit said again at once counts once."""
+    cut, new = np.ones(len(units), bool), np.r_[True, (units[1:] != units[:-1]) | (line[1:] != line[:-1])]
     for k in range(1, reach + 1):
         same = line[k:] == line[:-k]
         cut[:-k] &= ~(same & (units[k:] < units[:-k]))
         cut[k:] &= ~(same & (units[:-k] <= units[k:]))
     cut |= np.r_[True, line[1:] != line[:-1]]
     starts = np.nonzero(cut)[0]
-    return _mix(_simhash(units, np.diff(np.r_[starts, len(units)])) + np.uint64(reach)), line[starts]
+    return _mix(np.add.reduceat(units * new, starts) + np.uint64(reach)), line[starts]
 
 
 def _words(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,21 +103,17 @@ def marks(lines: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
     Lines are in normal form and have a word at least.
     """
     words, line = _words(lines)
-    count = np.bincount(line)
-    near, at = _blocks(words, line, 1)
-    far, far_at = _blocks(words, line, 2)
-    use, far_use = count[at] <= NEAR_CUTS, count[far_at] > FAR_CUTS
-    keys, owner = np.r_[near[use], far[far_use]], np.r_[at[use], far_at[far_use]]
-    length = np.array([len(text) for text in lines])
-    for reach, some in ((1, length <= NEAR_LETTERS), (2, (length > FAR_LETTERS) & (length <= SHORT))):
+    count, length = np.bincount(line)[line], np.array([len(text) for text in lines])
+    found = [_blocks(words[some], line[some], reach) for reach, some in ((1, count <= NEAR_CUTS), (2, count > FAR_CUTS)) if some.any()]
+    for reach, some in ((1, (length >= TINY) & (length <= NEAR_LETTERS)), (2, (length > FAR_LETTERS) & (length <= SHORT))):
         if some.any():
-            spelled, at = _blocks(*_letters([lines[k] for k in np.nonzero(some)[0]]), reach)
-            keys, owner = np.r_[keys, spelled ^ np.uint64(1)], np.r_[owner, np.nonzero(some)[0][at]]
-    tiny = [(_line_id(lines[k][:at] + lines[k][at + 1 :]), k) for k in np.nonzero(length <= TINY)[0] for at in range(length[k] + 1)]
+            keys, at = _blocks(*_letters([lines[k] for k in np.nonzero(some)[0]]), reach)
+            found.append((keys ^ np.uint64(1), np.nonzero(some)[0][at]))
+    tiny = [(_line_id(lines[k][:at] + lines[k][at + 1 :]), k) for k in np.nonzero(length <= TINY + 1)[0] for at in range(length[k] + 1)]
     if tiny:
-        most = ~np.isin(owner, np.nonzero(length <= TINY)[0])
         less = np.array(tiny, np.int64)
-        keys, owner = np.r_[keys[most], less[:, 0].view(np.uint64)], np.r_[owner[most], less[:, 1]]
+        found.append((less[:, 0].view(np.uint64), less[:, 1]))
+    keys, owner = (np.concatenate(x) for x in zip(*found))
     order = np.lexsort((keys, owner))
     keys, owner = keys[order], owner[order]
     fresh = np.r_[True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])]
@@ -231,10 +227,10 @@ def candidates(lines: DataFrame, similarity: float) -> DataFrame:
     by_key = Window.partitionBy("key")
     keyed = lines.groupBy("line").agg(F.first("keys").alias("keys")).select("line", F.explode("keys").alias("key"))
     first = keyed.withColumn("rank", F.row_number().over(by_key.orderBy("line"))).where(F.col("rank") <= FEW + 1)
-    shared = materialize(first.withColumn("n", F.count(F.lit(1)).over(by_key)).where("n > 1").select("key", "line", "n"))
+    shared = first.withColumn("n", F.count(F.lit(1)).over(by_key)).where("n > 1").select("key", "line", "n")
     known = materialize(shared.join(about, "line"))
 
-    crowded = shared.where(F.col("n") > FEW).select("key").distinct()
+    crowded = known.where(F.col("n") > FEW).select("key").distinct()
     crowd = lines.select("line", "print", "size", F.explode("keys").alias("key")).join(crowded, "key").distinct()
     length = F.floor(F.log("size") / F.log(F.lit(2 - similarity))).cast("int")
     crowd = materialize(crowd.select("key", F.explode(F.array(length, length + 1)).alias("length"), "line", "print", "size"))
