@@ -15,18 +15,21 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from moodlens.plans import clusters, corpus_a, corpus_b, explorer, linkage, moods, ratings, rebuild
-from moodlens.streaming import blocks_stream, current_stream, daily_stream, ratings_stream, unify_stream
+from moodlens.plans import (
+    audience, clusters, corpus_a, corpus_b, explorer, linkage, moods, ratings, rebuild, recommendations, tags,
+)
+from moodlens.streaming import blocks_stream, current_stream, daily_stream, ratings_stream, sessions_stream, unify_stream
 
-_MODULES = (corpus_a, corpus_b, linkage, ratings, moods, clusters, explorer, rebuild)
+_MODULES = (corpus_a, corpus_b, linkage, ratings, moods, clusters, explorer, rebuild, audience, tags, recommendations)
 # Building blocks of the jobs that share the job signature but are not jobs.
-_HELPERS = {"clustering_input", "linked_crosswalk", "loaded_titles", "listed_titles", "stored_predictions"}
+_HELPERS = {"clustering_input", "linked_crosswalk", "loaded_titles", "listed_titles", "stored_predictions", "store_monthly_stars"}
 _STREAMS = {
     "stream_curate_ratings": ratings_stream.stream_curate_ratings,
     "stream_ingest_prize_ratings": blocks_stream.stream_ingest_prize_ratings,
     "stream_unify_ratings": unify_stream.stream_unify_ratings,
     "stream_daily_rating_counts": daily_stream.stream_daily_rating_counts,
     "stream_current_ratings": current_stream.stream_current_ratings,
+    "stream_viewing_sessions": sessions_stream.stream_viewing_sessions,
 }
 
 

@@ -26,7 +26,7 @@ from moodlens.functions.scores import (
     intensity,
     mood_bucket,
 )
-from moodlens.functions.titles import last_year, title_key, trailing_year, trim_spaces
+from moodlens.functions.titles import drop_year_and_article, last_year, title_key, trailing_year, trim_spaces
 
 __all__ = [
     "MAIN_GENRE_RULES",
@@ -35,6 +35,7 @@ __all__ = [
     "cyclic_year",
     "date_to_ts",
     "default_category",
+    "drop_year_and_article",
     "epoch_to_ts",
     "intensity",
     "is_clean_epoch",

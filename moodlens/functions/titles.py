@@ -14,6 +14,12 @@ _LEADING_ARTICLE = r"^\s*(the|a|an)\s"
 _NOT_KEY_CHAR = r"[^a-z0-9]"
 
 
+def drop_year_and_article(title: Column | str) -> Column:
+    """The title in lower case, without a trailing year and one leading article."""
+    t = F.lower(F.regexp_replace(_col(title), _TRAILING_YEAR_GROUP, ""))
+    return F.regexp_replace(t, _LEADING_ARTICLE, "")
+
+
 def title_key(title: Column | str) -> Column:
     """Linkage key: drop a trailing year, lower-case, drop one leading article,
     then delete every character outside ``a-z0-9``.
@@ -21,10 +27,7 @@ def title_key(title: Column | str) -> Column:
     Accented and non-Latin letters vanish, so a wholly non-Latin title has the
     empty key, which callers must never treat as a match.
     """
-    t = F.regexp_replace(_col(title), _TRAILING_YEAR_GROUP, "")
-    t = F.lower(t)
-    t = F.regexp_replace(t, _LEADING_ARTICLE, "")
-    return F.regexp_replace(t, _NOT_KEY_CHAR, "")
+    return F.regexp_replace(drop_year_and_article(title), _NOT_KEY_CHAR, "")
 
 
 def last_year(title: Column | str) -> Column:

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodlens.operators import linkage
+from moodlens.operators import linkage, near_titles
 from moodlens.plans.common import materialize, stage, store
 from moodlens.plans.corpus_a import title_keys, typed_movies_of
 from moodlens.plans.corpus_b import typed_titles_of
@@ -87,3 +87,20 @@ def fallback_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus A keys shared by several movies."""
     return linkage.title_key_collisions(title_keys(spark, data_dir))
+
+
+def one_to_one_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crosswalk with each title and each movie at most once, stored beside the many-to-many one."""
+    return store(spark, data_dir, "curated/one_to_one", near_titles.one_to_one(crosswalk_of(spark, data_dir)))
+
+
+def near_title_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies for titles that both passes miss because of a typing error or a trailing article, stored.
+
+    How many titles gain a link is logged and stored beside them.
+    """
+    links = near_titles.near_title_links(unlinked_titles(spark, data_dir), typed_movies_of(spark, data_dir))
+    links = store(spark, data_dir, "curated/near_links", links)
+    gained = store(spark, data_dir, "curated/near_link_counts", near_titles.near_link_counts(links)).first()
+    log.info("%d more titles linked, in %d pairs", gained.titles, gained.pairs)
+    return links

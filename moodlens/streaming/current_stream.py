@@ -1,9 +1,8 @@
 """Each corpus A user's current rating of each movie, kept up to date as ratings arrive.
 
-Every micro-batch is reduced to its newest rating per user and movie and stored
-under its batch id, so a replayed batch overwrites its own rows.  The current
-ratings are the newest among all committed batches.  Time decides, not the order
-of arrival, so a late rating never replaces a newer one however late it is.
+Every micro-batch is merged into one stored table, which holds the newest rating per
+user and movie.  Time decides, not the order of arrival, so a late rating never
+replaces a newer one however late it is.
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from moodlens.operators.curate import typed_arrivals
 from moodlens.plans.common import stage
 from moodlens.sources import table_path
 from moodlens.sources.schemas import RATING_ARRIVALS_A
-from moodlens.streaming.sources import idempotent_batch_writer, read_batches, read_landing, state_name
+from moodlens.streaming.sources import read_landing, state_name
+from moodlens.streaming.versions import merging_writer, newest_version
 
 CURRENT_COLUMNS = ["user_id", "movie_id", "rating", "epoch_s", "arrival_no"]
 CURRENT_SCHEMA = "user_id int, movie_id int, rating double, epoch_s bigint, arrival_no bigint"
@@ -40,18 +40,20 @@ def start_current_ratings(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Store the newest ratings of each batch of landed files under ``table``."""
+    """Keep the current ratings under ``table`` up to date as files land."""
     stream = typed_arrivals(read_landing(spark, landing, RATING_ARRIVALS_A, max_files))
-    writer = stream.writeStream.foreachBatch(idempotent_batch_writer(table, newest_ratings)).option(
-        "checkpointLocation", checkpoint
-    )
+
+    def merge(batch: DataFrame, current: DataFrame) -> DataFrame:
+        return newest_ratings(batch.select(*CURRENT_COLUMNS).unionByName(current))
+
+    writer = stream.writeStream.foreachBatch(merging_writer(table, CURRENT_SCHEMA, merge)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_current_ratings(spark: SparkSession, table: str) -> DataFrame:
-    """The current ratings over every batch committed so far."""
-    return newest_ratings(read_batches(spark, table, CURRENT_COLUMNS, CURRENT_SCHEMA))
+    """The current ratings as of the last complete batch."""
+    return newest_version(spark, table, CURRENT_SCHEMA)
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

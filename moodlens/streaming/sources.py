@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 # Version of the stream jobs' output logic.  Default state folders include it,
 # so a release that changes what a stream writes starts from fresh progress
 # instead of appending to rows written by the previous logic.
-STREAM_VERSION = 1
+STREAM_VERSION = 2
 
 
 def state_name(job: str, part: str) -> str:
