@@ -6,8 +6,9 @@ list of rules, each naming a licence by the sentences it is made of; a rule take
 the sentences it matches, so that a full licence is not also reported as the
 shorter ones it contains.
 
-Covered are the texts of MIT, ISC and BSD (2 and 3 clauses), the notices of Apache 2.0,
-MPL 2.0, the Unlicense and of GPL, LGPL and AGPL in their versions, one-line notices
+Covered are the texts of MIT, ISC and BSD (2 and 3 clauses, whoever they name), the full
+texts of Apache 2.0, GPL, LGPL, AGPL and MPL by their titles, the notices of Apache 2.0,
+MPL 1.1 and 2.0, the Unlicense and of GPL, LGPL and AGPL in their versions, one-line notices
 that name one of these or a Creative Commons licence (1.0 to 4.0, CC0), and any licence
 in an ``SPDX-License-Identifier`` line.
 """
@@ -52,6 +53,7 @@ SENTENCES = {
     "General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
     "option) any later version",
     "gpl3-name": "This work is licensed under the GNU General Public License, version 3",
+    "mpl1-terms": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\")",
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
@@ -74,6 +76,7 @@ RULES = [
     ("GPL-3.0-or-later", ("gpl-free",)),
     ("GPL-2.0-or-later", ("gpl2-free",)),
     ("GPL-3.0-only", ("gpl3-name",)),
+    ("MPL-1.1", ("mpl1-terms",)),
     ("MPL-2.0", ("mpl-terms",)),
     ("Unlicense", ("unlicense",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
@@ -85,6 +88,18 @@ RULES = [
     ("all-rights-reserved", ("reserved",)),
 ]
 
+#: Full licence texts by their title and the line below it.
+TITLES = [
+    ("Apache-2.0", "Apache License", "Version 2.0, January 2004"),
+    ("GPL-2.0-only", "GNU General Public License", "Version 2, June 1991"),
+    ("GPL-3.0-only", "GNU General Public License", "Version 3, 29 June 2007"),
+    ("LGPL-2.1-only", "GNU Lesser General Public License", "Version 2.1, February 1999"),
+    ("LGPL-3.0-only", "GNU Lesser General Public License", "Version 3, 29 June 2007"),
+    ("AGPL-3.0-only", "GNU Affero General Public License", "Version 3, 19 November 2007"),
+    ("MPL-1.1", "Mozilla Public License", "Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License", "Version 2.0"),
+]
+
 #: GNU licences by their names in notices, with their versions.
 GNU = {
     "GPL": ("GNU General Public License", ("1", "2", "3")),
@@ -103,7 +118,7 @@ def _names() -> dict[str, list[str]]:
     names = {
         "MIT": ["the MIT License", "MIT License", "MIT"], "ISC": ["the ISC License"],
         "Apache-2.0": ["the Apache License 2.0", "the Apache License, Version 2.0", "Apache 2.0"],
-        "MPL-2.0": ["the Mozilla Public License 2.0", "the Mozilla Public License, v. 2.0", "MPL 2.0"],
+        **{f"MPL-{v}": [f"the Mozilla Public License{x} {v}" for x in ("", ", v.", " Version", ", version")] + [f"MPL {v}"] for v in ("1.1", "2.0")},
         "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
     }
     for n in "23":
@@ -122,8 +137,10 @@ def _names() -> dict[str, list[str]]:
 
 
 WORD = re.compile("[a-z0-9]+")
-#: A sentence ends at ``.``, ``:``, ``;``, ``!`` or ``?`` before a blank, and at an empty line.
-ENDS = re.compile(r"[.:;!?]+(?=\s|$)|\n\s*\n")
+#: A sentence ends at ``.``, ``:``, ``;``, ``!`` or ``?`` before a blank, but not after the ``v`` of a version, and at an empty line.
+ENDS = re.compile(r"(?<!\bv)[.:;!?]+(?=\s|$)|\n\s*\n")
+#: Whoever a BSD licence names stands for any holder.
+HOLDER = re.compile(r"^((?:\d )?neither the name of) .+ (nor the names of) (?:its|their|the)? ?(contributors)")
 #: Every known sentence has one of these in it, so texts without them need no sentence cut.
 HINTS = ("licen", "permi", "redistribut", "warrant", "free software", "unencumbered", "rights reserved", "neither the name",
          "released under", "distributed under")
@@ -131,7 +148,7 @@ HINTS = ("licen", "permi", "redistribut", "warrant", "free software", "unencumbe
 
 def normal(sentence: str) -> str:
     """A sentence as its lower-case words and numbers."""
-    return " ".join(WORD.findall(sentence.lower()))
+    return HOLDER.sub(r"neither the name of the copyright holder \2 its \3", " ".join(WORD.findall(sentence.lower())))
 
 
 #: Known sentences by their normal form; one with an inner sentence end is known by its longest part.
@@ -151,6 +168,9 @@ def _extend() -> None:
     for license_name, names in _names().items():
         for k, text in enumerate(f"{opening} {name}" for opening in OPENINGS for name in names):
             add(license_name, f"{license_name.lower()}-name-{k}", text)
+    for license_name, title, version in TITLES:
+        add(license_name, f"{license_name.lower()}-title", f"{title} {version}")
+    add("MPL-1.1", "mpl-1.1-terms", SENTENCES["mpl-terms"].replace("2.0", "1.1"))
     add("BSD-3-Clause", "bsd-style", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file")
     for short, (full, versions) in GNU.items():
         terms = f"you can redistribute it and/or modify it under the terms of the {full} as published by the Free Software Foundation"
@@ -179,7 +199,7 @@ def identifiers_of(text: str) -> list[dict]:
 def sentences_of(text: str) -> list[tuple[str, int, int]]:
     """Known sentences of a text in order: name, start and end position.
 
-    A sentence may run over several lines, or begin or end with a line.
+    A sentence may run over several lines, or be one line or two of a longer one.
     """
     found = []
     start = 0
@@ -190,10 +210,12 @@ def sentences_of(text: str) -> list[tuple[str, int, int]]:
         if name:
             found.append((name, start + len(sentence) - len(sentence.lstrip()), end))
         elif "\n" in sentence and any(h in lower for h in HINTS):
-            at = start
-            for line in sentence.split("\n"):
-                if name := KNOWN.get(normal(line)):
-                    found.append((name, at + len(line) - len(line.lstrip()), at + len(line)))
+            at, lines = start, sentence.split("\n")
+            for line, below in zip(lines, [*lines[1:], ""]):
+                for part in (line, f"{line}\n{below}"):
+                    if name := KNOWN.get(normal(part)):
+                        found.append((name, at + len(line) - len(line.lstrip()), at + len(part)))
+                        break
                 at += len(line) + 1
         start = after
     return found

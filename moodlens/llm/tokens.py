@@ -3,7 +3,8 @@
 A byte-level tokenizer starts a new piece at every single space that a visible
 character follows, so the text between two such spaces always has the same ids.
 Words repeat, so their ids are kept per process and only new words are encoded,
-many in one text, whose ids are cut where a token starts with a space.
+many in one text, whose ids are cut where a token starts with a space.  Texts that
+hold one of the tokenizer's special tokens are encoded whole.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.kept: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.has_space = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -52,7 +53,8 @@ class WordTokens:
         """The ids of each text."""
         if len(self.kept) > MOST_KEPT:
             self.kept.clear()
-        kept, split = self.kept, [t.split(" ") for t in texts]
+        apart = {k for k, text in enumerate(texts) if any(token in text for token in self.special)}
+        kept, split = self.kept, [[""] if k in apart else t.split(" ") for k, t in enumerate(texts)]
         new = list(set().union(*(words[1:] for words in split)).difference(kept))
         new = [w for w in new if w and not w[0].isspace()]
         for at in range(0, len(new), TOGETHER):
@@ -65,7 +67,7 @@ class WordTokens:
                 out.append(head + b"".join([kept[w] for w in words[1:]]))
             except KeyError:  # several blanks in a row: not split at single spaces
                 out.append(None)
-        whole = [k for k, ids in enumerate(out) if ids is None]
+        whole = [k for k, ids in enumerate(out) if ids is None or k in apart]
         for k, ids in zip(whole, self._ids([texts[k] for k in whole])):
             out[k] = ids
         return out

@@ -131,6 +131,13 @@ def test_licences_are_known_in_their_versions():
         "Licensed under the GNU General Public License, version 2.": ["GPL-2.0-only"],
         "Released under the BSD 3-Clause License": ["BSD-3-Clause"],
         "Licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1. If a copy": ["MPL-1.1"],
+        "  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007": ["GPL-3.0-only"],
+        "  Apache License\n   Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n TERMS": ["Apache-2.0"],
+        "Mozilla Public License Version 2.0\n=======\n\n1. Definitions": ["MPL-2.0"],
+        "{bsd-grant}:\n\n1. {bsd-source}.\n\n2. {bsd-binary}.\n\n3. {bsd-names}.".format(**licenses.SENTENCES).replace(
+            "the copyright holder nor", "the University of Somewhere nor"): ["BSD-3-Clause"],
         "# SPDX-License-Identifier: (MIT OR Apache-2.0)\nx": ["MIT", "Apache-2.0"],
         "// SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": ["GPL-2.0-only"],
     }
@@ -163,7 +170,6 @@ def test_packed_tokens_are_those_of_the_texts(spark):
     texts = ["".join(rng.choices(parts, k=rng.randrange(200))) for _ in range(120)]
     rows = [*enumerate([*texts, None, "", "long text " * 3000])]
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     ids = {k: np.array([*plain.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for k, t in rows}
     limits = packing.Limits(tokens=256, segments=4, loss_tokens=256)
     docs = spark.createDataFrame(rows, DOC).withColumn("offset", F.lit("clash"))
