@@ -44,7 +44,7 @@ def rating_quartiles_by_period(
     return quartiles_of(spark, data_dir, periods)
 
 
-def _ratings_b_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_b_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus B ratings with the one movie that their title is linked to."""
     links = broadcast_if_bounded(one_to_one_links(spark, data_dir).select("b_id", "movie_id"))
     return typed_ratings_b_of(spark, data_dir).join(links, "b_id")
@@ -53,13 +53,13 @@ def _ratings_b_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 def interest_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks in which a movie drew far more ratings than usual, to spot sudden interest or vote campaigns."""
     a = typed_ratings_of(spark, data_dir).select(F.lit("a").alias("source"), "movie_id", epoch_to_ts("epoch_s").cast("date").alias("day"))
-    b = _ratings_b_by_movie(spark, data_dir).select(F.lit("b").alias("source"), "movie_id", F.col("rated_on").alias("day"))
+    b = ratings_b_by_movie(spark, data_dir).select(F.lit("b").alias("source"), "movie_id", F.col("rated_on").alias("day"))
     return audience.interest_bursts(a.unionByName(b))
 
 
 def mood_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each mood the 100 movies that both audiences like best, stored; for viewers of whom nothing is known."""
     stars = typed_ratings_of(spark, data_dir).select("movie_id", F.col("rating").cast("double")).unionByName(
-        _ratings_b_by_movie(spark, data_dir).select("movie_id", F.col("rating").cast("double"))
+        ratings_b_by_movie(spark, data_dir).select("movie_id", F.col("rating").cast("double"))
     )
     return store(spark, data_dir, "recommendations/charts", audience.mood_charts(stars, score_fallback_moods(spark, data_dir)))

@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodlens.operators import audience, near_titles, neighbours, recommend
-from moodlens.plans import linkage, recommendations
+from moodlens.operators import audience, near_titles, neighbours, recommend, together
+from moodlens.plans import corpus_a, corpus_b, linkage, recommendations
 from moodlens.plans.common import stage
 from moodlens.plans.ratings import unified_of
 
@@ -170,3 +170,38 @@ def test_quartiles_of_further_periods_need_no_ratings(spark):
     stored = spark.createDataFrame(stars, "movie_id int, source string, month date, rating double, n long")
     got = quartiles_by_period(stored, [("2001-01", "2001-03"), ("2001-04", "2001-12"), ("2002-01", "2002-02")])
     assert sorted(map(tuple, got.collect())) == [(1, 1, "a", 4, 1.0, 2.0, 4.0), (2, 1, "a", 9, 0.5, 0.5, 0.5)]
+
+
+def _liked_together(ratings, k=10):
+    """Plain count of ``source, user_id, movie_id, rating`` rows."""
+    fans = defaultdict(set)
+    for source, user, movie, stars in ratings:
+        if user is not None and movie is not None and stars is not None and stars >= 4:
+            fans[movie].add((source, user))
+    out = []
+    for movie, own in fans.items():
+        both = [(len(own & other), len(own | other), m) for m, other in fans.items() if m != movie and own & other]
+        ranked = sorted((-n / (either + 10), m, n) for n, either, m in both)[:k]
+        out += [(movie, rank, m, n, -s) for rank, (s, m, n) in enumerate(ranked, 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("cells, users", [(32_000_000, 200_000), (200, 7)])
+def test_liked_together_equals_brute_force(spark, monkeypatch, cells, users):
+    monkeypatch.setattr(together, "CELLS", cells)  # several strips of movies
+    monkeypatch.setattr(together, "USERS", users)  # several shares of users
+    rng = random.Random(8)
+    rows = [(rng.choice("ab"), rng.randrange(-3, 20), rng.choice([0, 1, 2, 5, 8, *range(100, 130)]), rng.choice([1.0, 4.0, 5.0])) for _ in range(500)]
+    rows += [("a", 77, m, 5.0) for m in range(100, 135)] + [("a", 50, 900, 5.0)]  # one likes nearly all, one a movie of their own
+    rows += [("a", None, 1, 5.0), ("a", 1, None, 5.0), ("b", 1, 1, None), *rows[:50]]
+    made = spark.createDataFrame(rows, "source string, user_id int, movie_id int, rating double")
+    assert sorted(map(tuple, together.liked_together(made).collect())) == _liked_together(rows)
+    assert together.liked_together(made.limit(0)).count() == 0
+
+
+def test_liked_together_over_both_audiences(spark, odd):
+    movie_of = {r.b_id: r.movie_id for r in linkage.one_to_one_links(spark, odd).collect()}
+    rows = [("a", r.user_id, r.movie_id, r.rating) for r in corpus_a.typed_ratings_of(spark, odd).collect()]
+    rows += [("b", r.user_id, movie_of[r.b_id], r.rating) for r in corpus_b.typed_ratings_b_of(spark, odd).collect() if r.b_id in movie_of]
+    got = recommendations.movies_liked_together(spark, odd)
+    assert sorted(map(tuple, got.collect())) == _liked_together(rows)
