@@ -3,7 +3,8 @@
 Each micro-batch is reduced to partial counts per (day, source) (rows, rated
 rows, sum of stars) and stored under its batch id, so a replayed batch
 overwrites its own partials.  The report adds the partials of the fixed
-corpus A part and of every committed batch.  Days form a small key space, so
+corpus A part, which the first start stores with the crosswalk for all later
+ones, and of every committed batch.  Days form a small key space, so
 nothing is dropped for lateness: a late rating counts on its own event day
 whenever it arrives.
 """
@@ -20,9 +21,9 @@ from moodlens.operators.unify import link_ratings_a, link_ratings_b
 from moodlens.plans.common import stage
 from moodlens.plans.corpus_a import typed_ratings_of
 from moodlens.plans.linkage import crosswalk_of
-from moodlens.sources import table_path, write_table
+from moodlens.sources import table_path
 from moodlens.sources.schemas import RATING_LINES_B
-from moodlens.streaming.sources import idempotent_batch_writer, read_batches, read_landing, state_name
+from moodlens.streaming.sources import idempotent_batch_writer, read_batches, read_landing, state_name, write_once
 
 PARTIAL_COLUMNS = ["day", "source", "rows", "rated", "stars"]
 PARTIAL_SCHEMA = "day date, source string, rows bigint, rated bigint, stars double"
@@ -47,9 +48,9 @@ def start_daily_counts(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Store the corpus A partials, then the partials of each batch of landed B files."""
-    links = broadcast_if_bounded(crosswalk)
-    write_table(daily_partials(link_ratings_a(ratings_a, links)), f"{table.rstrip('/')}/a")
+    """Store the corpus A partials unless an earlier start did, then the partials of each batch of landed B files."""
+    links = broadcast_if_bounded(write_once(crosswalk, f"{table.rstrip('/')}/crosswalk"))
+    write_once(daily_partials(link_ratings_a(ratings_a, links)), f"{table.rstrip('/')}/a")
     stream = read_landing(spark, landing, RATING_LINES_B, max_files)
 
     def partials(batch: DataFrame) -> DataFrame:

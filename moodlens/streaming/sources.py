@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 # Version of the stream jobs' output logic.  Default state folders include it,
 # so a release that changes what a stream writes starts from fresh progress
 # instead of appending to rows written by the previous logic.
-STREAM_VERSION = 2
+STREAM_VERSION = 3
 
 
 def state_name(job: str, part: str) -> str:
@@ -65,3 +65,12 @@ def read_batches(spark: SparkSession, table: str, columns: list[str], schema: st
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return spark.createDataFrame([], schema)
         raise
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as stored at ``path``: written now, or read back as it is if an earlier start has completed it."""
+    spark = df.sparkSession
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

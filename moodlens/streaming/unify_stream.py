@@ -1,9 +1,10 @@
 """Keeping the unified rating log current as corpus B rating files land.
 
-The corpus A part and the crosswalk are fixed tables: the A part is written
-once (replacing any earlier copy) and every batch of new corpus B lines is
-parsed, linked through the stored crosswalk and appended.  The log is the
-union of ``table/a`` and the batches under ``table/b``.
+The first start stores the crosswalk and the corpus A part that it links; later
+starts read both back, so readers never miss them and all batches are linked
+alike.  Every batch of new corpus B lines is parsed, linked through the stored
+crosswalk and appended.  The log is the union of ``table/a`` and the batches under
+``table/b``.  A new crosswalk takes a new table and checkpoint.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from moodlens.operators.unify import UNIFIED_COLUMNS, link_ratings_a, link_ratin
 from moodlens.plans.common import stage
 from moodlens.plans.corpus_a import typed_ratings_of
 from moodlens.plans.linkage import crosswalk_of
-from moodlens.sources import table_path, write_table
+from moodlens.sources import table_path
 from moodlens.sources.schemas import RATING_LINES_B
-from moodlens.streaming.sources import idempotent_batch_writer, read_batches, read_landing, state_name
+from moodlens.streaming.sources import idempotent_batch_writer, read_batches, read_landing, state_name, write_once
 
 UNIFIED_SCHEMA = "user_id int, movie_id int, b_id int, rating double, source string, event_ts timestamp_ntz"
 
@@ -34,9 +35,9 @@ def start_unify(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Write the A part, then link and append each batch of landed B rating files."""
-    links = broadcast_if_bounded(crosswalk)
-    write_table(link_ratings_a(ratings_a, links), f"{table.rstrip('/')}/a")
+    """Store the A part unless an earlier start did, then link and append each batch of landed B rating files."""
+    links = broadcast_if_bounded(write_once(crosswalk, f"{table.rstrip('/')}/crosswalk"))
+    write_once(link_ratings_a(ratings_a, links), f"{table.rstrip('/')}/a")
     stream = read_landing(spark, landing, RATING_LINES_B, max_files)
 
     def link_batch(batch: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import duckdb
@@ -199,6 +200,30 @@ def test_unify_stream_matches_batch_log(spark, sf001, scratch):
     assert_matches(out, "unify_ratings", sf001)
 
 
+def test_restarts_keep_the_stored_part_and_its_links(spark, sf001, scratch):
+    """Later starts are given empty tables here: what the first one stored must count."""
+    from moodlens.plans import corpus_a, linkage
+    from moodlens.streaming.daily_stream import read_daily_counts, start_daily_counts
+    from moodlens.streaming.unify_stream import read_unified, start_unify
+    from tests.oracle import assert_matches
+
+    src = f"{sf001}/rating_lines_b.parquet"
+    names = [r[0] for r in duckdb.sql(f"SELECT DISTINCT file_name FROM read_parquet('{src}') ORDER BY 1").fetchall()]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    ratings_a, crosswalk = corpus_a.typed_ratings_of(spark, sf001), linkage.crosswalk_of(spark, sf001)
+    jobs = [("unified", start_unify, read_unified, "unify_ratings"), ("daily", start_daily_counts, read_daily_counts, "daily_rating_counts")]
+    _land(src, landing, [("f0", f"file_name = '{names[0]}'")])
+    for name, start, _, _ in jobs:
+        start(spark, landing, ratings_a, crosswalk, f"{scratch}/{name}", f"{scratch}/{name}_progress").awaitTermination()
+    stored = {f: os.stat(f).st_mtime_ns for name, *_ in jobs for f in glob.glob(f"{scratch}/{name}/a/*")}
+    _land(src, landing, [(f"g{i}", f"file_name = '{n}'") for i, n in enumerate(names[1:])])
+    for name, start, read, sql in jobs:
+        start(spark, landing, ratings_a.limit(0), crosswalk.limit(0), f"{scratch}/{name}", f"{scratch}/{name}_progress").awaitTermination()
+        assert_matches(read(spark, f"{scratch}/{name}"), sql, sf001)
+    assert stored and all(os.stat(f).st_mtime_ns == at for f, at in stored.items())
+
+
 def test_first_available_source_reports_every_cause(spark, scratch):
     import pytest
 
