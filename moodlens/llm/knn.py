@@ -3,11 +3,13 @@
 Vectors belong to the cell of their nearest pivot.  A few numbers per cell (its
 radius and the smallest distances to its pivot) bound every query's best scores
 from below and each cell's scores from above, so queries are sent only to cells
-that can hold one of their results, and scored there in blocks.
+that can hold one of their results, and scored there in blocks.  Large cells are
+dealt into parts, which tasks search side by side.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,6 +24,8 @@ PIVOTS = 64
 SAMPLE = 4096
 #: Vectors of a cell, and queries, that are scored together.
 DATA_BLOCK, QUERY_BLOCK = 1024, 512
+#: Vectors in a part of a cell, about.
+PART = 100_000
 
 
 def _matrix(vectors: bytes, dims: int) -> np.ndarray:
@@ -34,12 +38,13 @@ def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.nd
     return cell, np.sqrt(((vectors - pivots[cell]) ** 2).sum(1))
 
 
-def _blocks(pivots: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Rows of ``id, vector`` to blocks of at most DATA_BLOCK vectors of one cell."""
+def _blocks(pivots: np.ndarray, parts: dict[int, int]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Rows of ``id, vector`` to blocks of at most DATA_BLOCK vectors of one cell, each in one of the cell's ``parts``."""
 
-    def block(cell: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
-        ids, vectors = (np.concatenate(x) for x in zip(*parts))
-        return pd.DataFrame({"cell": [cell], "ids": [ids.astype("<i8").tobytes()], "vectors": [vectors.astype("<f8").tobytes()]})
+    def block(cell: int, own: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        ids, vectors = (np.concatenate(x) for x in zip(*own))
+        ids = ids.astype("<i8").tobytes()
+        return pd.DataFrame({"cell": [cell], "part": [zlib.crc32(ids) % parts[cell]], "ids": [ids], "vectors": [vectors.astype("<f8").tobytes()]})
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: dict[int, list] = {}
@@ -61,23 +66,27 @@ def _blocks(pivots: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
     return pack
 
 
-def _summaries(data: DataFrame, pivots: np.ndarray, k: int) -> dict[int, np.ndarray]:
-    """Per cell the ``k`` smallest distances to its pivot and, last, the largest; one small row per cell and batch."""
+def _summaries(data: DataFrame, pivots: np.ndarray, k: int) -> tuple[dict[int, np.ndarray], dict[int, int]]:
+    """Per cell the ``k`` smallest distances to its pivot and, last, the largest; and how many vectors it has.
+
+    Each batch gives a few small rows per cell.
+    """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 cells, far = _nearest(np.stack(batch["vector"].to_numpy()), pivots)
                 own = pd.DataFrame({"cell": cells, "far": far}).sort_values(["cell", "far"]).groupby("cell")
-                small, most = own.head(k), own["far"].max()
-                yield pd.concat([small.assign(radius=False), most.reset_index().assign(radius=True)])
+                small, most = own.head(k), own["far"].agg(far="max", n="size")
+                yield pd.concat([small.assign(radius=False, n=0), most.reset_index().assign(radius=True)])[["cell", "far", "radius", "n"]]
 
-    found = data.mapInPandas(summarise, "cell int, far double, radius boolean")
+    found = materialize(data.mapInPandas(summarise, "cell int, far double, radius boolean, n long"))
     rank = F.row_number().over(Window.partitionBy("cell").orderBy("far"))
     near = found.where("not radius").withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
-    most = found.where("radius").groupBy("cell").agg(F.max("far").alias("far")).withColumn("radius", F.lit(True))
+    most = found.where("radius").groupBy("cell").agg(F.max("far").alias("far"), F.sum("n").alias("n")).withColumn("radius", F.lit(True))
     rows = near.unionByName(most).toPandas().sort_values(["cell", "radius", "far"])
-    return {int(c): own["far"].to_numpy() for c, own in rows.groupby("cell")}
+    cells = [(int(c), own) for c, own in rows.groupby("cell")]
+    return {c: own["far"].to_numpy() for c, own in cells}, {c: int(own["n"].iloc[-1]) for c, own in cells}
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector: str = "embedding",
@@ -105,7 +114,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "v
     sample_ids = sample["id"].to_numpy()
     sampled = np.stack(sample["vector"].to_numpy()) if len(sample) else np.zeros((1, dims))
     pivots = np.unique(sampled[:PIVOTS], axis=0)
-    summaries = _summaries(data, pivots, k + 1)
+    summaries, sizes = _summaries(data, pivots, k + 1)
+    parts = {cell: n // PART + 1 for cell, n in sizes.items()}
     near = np.concatenate([f[:-1] for f in summaries.values()] or [np.zeros(0)])
     near_cell = np.repeat(list(summaries), [len(f) - 1 for f in summaries.values()]).astype(int)
     cells, radius = np.array(list(summaries), int), np.array([f[-1] for f in summaries.values()])
@@ -131,8 +141,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "v
                 sure = least(ids, queries, length, to_pivot)
                 most = to_pivot[:, cells] + length * radius
                 can = most + 1e-9 * np.abs(most) >= sure[:, None]
-                out = [(cells[j], *(x[can[:, j]].tobytes() for x in (ids, queries, sure))) for j in np.nonzero(can.any(axis=0))[0]]
-                yield pd.DataFrame(out, columns=["cell", "query_ids", "queries", "sure"])
+                out = [(cells[j], parts[cells[j]], *(x[can[:, j]].tobytes() for x in (ids, queries, sure))) for j in np.nonzero(can.any(axis=0))[0]]
+                yield pd.DataFrame(out, columns=["cell", "parts", "query_ids", "queries", "sure"])
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The candidates that a block of data has for a block of queries, ``k`` for each query at most."""
@@ -149,11 +159,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "v
                 row, at = np.nonzero(good)
                 yield pd.DataFrame({"query_id": asks[row], "vec_id": own[at], "score": scores[row, at]})
 
-    blocks = data.select("id", "vector").mapInPandas(_blocks(pivots), "cell int, ids binary, vectors binary")
+    blocks = data.select("id", "vector").mapInPandas(_blocks(pivots, parts), "cell int, part int, ids binary, vectors binary")
     asked = data.where("asks").select("id", "vector").mapInPandas(
-        send, "cell int, query_ids binary, queries binary, sure binary"
+        send, "cell int, parts int, query_ids binary, queries binary, sure binary"
     )
-    found = asked.join(blocks, "cell").drop("cell").mapInPandas(score, "query_id long, vec_id long, score double")
+    asked = asked.select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "query_ids", "queries", "sure")
+    found = asked.join(blocks, ["cell", "part"]).drop("cell", "part").mapInPandas(score, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", F.col("score").cast("long" if scale is not None else "double").alias("score"))

@@ -145,11 +145,14 @@ def test_licences_are_known_in_their_versions():
     assert all(any(h in text.lower() for h in licenses.HINTS) for text in licenses.SENTENCES.values())
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("part, block", [(100_000, 1024), (5, 2)])
+def test_nearest_vectors_equal_brute_force(spark, monkeypatch, part, block):
+    monkeypatch.setattr(knn, "PART", part)  # cells in many parts
+    monkeypatch.setattr(knn, "DATA_BLOCK", block)
     rng = np.random.default_rng(4)
     vectors = [v.tolist() for v in rng.normal(size=(600, 8))] + [[0.5] * 8] * 60
     rows = [*enumerate(vectors), (1000, None), (1001, [1.0, None] * 4), (1020, [float("nan")] * 8), (1040, [1.0])]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("id", F.lit("clash")).withColumn("cell", F.lit("clash"))
     got = defaultdict(list)
     for r in knn.top_k(table, F.col("vec_id") % 20 == 0, k=5, scale=64.0).orderBy("query_id", "rank").collect():
         got[r.query_id].append((r.vec_id, r.score))
