@@ -112,8 +112,9 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place, least, most, _ = anchors(data, ends)
         starts = np.r_[0, ends[:-1]]
         wanted = np.zeros(len(data) + 1, bool)
-        for start, places in zip(starts, rows["places"]):
-            wanted[start + np.asarray(places, np.int64)] = True
+        for start, end, places in zip(starts, ends, rows["places"]):
+            own = start + np.asarray(places, np.int64)
+            wanted[own[own < end]] = True  # another row with the same id may be longer
         listed = wanted[place]
         place, least, most = place[listed], least[listed], most[listed]
         row = np.searchsorted(ends, place, "right")
@@ -158,9 +159,13 @@ def _common(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.r_[-1, shared][: len(rows)]
 
 
-def repeats(around: np.ndarray, least: np.ndarray, most: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, ...]:
+def repeats(around: np.ndarray, least: np.ndarray, most: np.ndarray, edge: np.ndarray,
+            place: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Repeated strings of suffixes that are given in corpus order.
 
+    ``place`` numbers the places of the suffixes, if some share one: a string that
+    is at the place of the first of its kind does not repeat it.
+
     Per suffix: how far before the anchor its last and its first repeated string
     begin (-1: none).  Then the other strings of the suffixes in ``edge``: their
     suffixes, and how far before the anchor they begin.
@@ -177,9 +182,12 @@ def repeats(around: np.ndarray, least: np.ndarray, most: np.ndarray, edge: np.nd
             continue
         right[after] = np.cumsum(after_shared < WINDOW - back)
         left[before] = np.cumsum(before_shared < back)
-        _, first = np.unique(right[own] * (len(around) + 1) + left[own], return_index=True)
+        kind = right[own] * (len(around) + 1) + left[own]
+        kinds, first = np.unique(kind, return_index=True)
         again = np.ones(len(own), bool)
         again[first] = False
+        if place is not None:
+            again &= place[own] != place[own[first[np.searchsorted(kinds, kind)]]]
         hit = own[again]
         nearest[hit] = np.where(nearest[hit] < 0, back, nearest[hit])
         farthest[hit] = back
@@ -204,7 +212,9 @@ def _bucket(edges: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
         bucket = pd.concat(rows, ignore_index=True).sort_values(["doc_id", "at"], ignore_index=True)
         around = np.frombuffer(b"".join(bucket["around"]), np.uint8).reshape(len(bucket), -1)
         edge = bucket["lead"].isin([bucket["lead"].min(), bucket["lead"].max()]).to_numpy() & edges
-        nearest, farthest, single, backs = repeats(around, bucket["least"].to_numpy(), bucket["most"].to_numpy(), edge)
+        shared = bucket.duplicated(["doc_id", "at"]).to_numpy()  # only where rows share an id
+        place = np.cumsum(~shared) if shared.any() else None
+        nearest, farthest, single, backs = repeats(around, bucket["least"].to_numpy(), bucket["most"].to_numpy(), edge, place)
         hit = nearest >= 0
         at, doc_id = bucket["at"].to_numpy(), bucket["doc_id"].to_numpy()
         yield pd.DataFrame({"doc_id": doc_id, "start": at - farthest, "end": at - nearest + WINDOW, "string": None})[hit]
@@ -234,7 +244,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         suffixes.repartitionByRange(buckets, "lead", "doc_id", "at")
         .mapInPandas(_bucket(edges=buckets > 1), "doc_id long, start long, end long, string binary")
     )
-    order = F.row_number().over(Window.partitionBy("string").orderBy("doc_id", "start"))
+    order = F.rank().over(Window.partitionBy("string").orderBy("doc_id", "start"))
     across = solved.where("string is not null").withColumn("nth", order).where("nth > 1")
     ranges = ["doc_id", "start", "end"]
     return solved.where("string is null").select(ranges).union(across.select(ranges))
@@ -263,8 +273,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the same one.  Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``
     (of the bytes that stay) and ``spans``, the removed ranges.  NULL counts as
     empty; texts shorter than a string lose nothing, nor do rows without an id;
-    ids are expected to be unique, and rows that share one lose the ranges of all
-    of them; an empty table gives no rows.
+    ids are expected to be unique: rows that share one are versions of one document,
+    which do not repeat each other at equal places and all lose the ranges of any of
+    them; an empty table gives no rows.
     """
     ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -40,6 +41,23 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch):
     assert substrings.remove_repeats(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bucket", [100_000, 50])
+def test_rows_that_share_an_id_are_versions_of_one_document(spark, monkeypatch, bucket):
+    monkeypatch.setattr(substrings, "BUCKET", bucket)
+    rng = random.Random(6)
+    one, two, three = ("".join(rng.choice("abcdef ") for _ in range(400)) for _ in range(3))
+    rows = [(1, one), (1, one), (2, two), (2, two[:150] + three), (3, three + one), (3, "short"), (4, two), (4, None)]
+    first = {}
+    for doc_id, text in rows:
+        for i in range(len(text or "") - 99):
+            first[text[i : i + 100]] = min(first.get(text[i : i + 100], (doc_id, i)), (doc_id, i))
+    gone = {d: {i + k for own, t in rows if own == d for i in range(len(t or "") - 99) if first[t[i : i + 100]] < (d, i) for k in range(100)} for d, _ in rows}
+    want = [(d, hashlib.sha256("".join(c for k, c in enumerate(t or "") if k not in gone[d]).encode()).hexdigest()) for d, t in rows]
+    assert not gone[1] and gone[3] and gone[4]
+    got = substrings.remove_repeats(spark.createDataFrame(rows, DOC)).select("doc_id", "kept_sha256")
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_long_texts_have_anchors_to_their_end():
     import numpy as np
 
