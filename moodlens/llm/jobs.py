@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from moodlens.llm import (
     knn, licenses, lines, main_text, mixing, packing, quality, ranking, simhash, substrings, toxicity, url_filter, whitening,
 )
+from moodlens.plans.common import stage, store
+from moodlens.streaming.sources import write_once
 
 #: Site rules of the URL filter, as verdict, host and start of the path.
 SITE_RULES = (
@@ -86,15 +89,32 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
 
 
+def store_quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements and failed rules of each document, stored for this and later policies."""
+    return store(spark, data_dir, "corpus/quality_ledger", quality.ledger(table(spark, data_dir, "documents")))
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measurements, failed rules and verdict of each document."""
-    judged = quality.judge(table(spark, data_dir, "documents"))
+    """Measurements, failed rules and verdict of each document; the ledger behind them is stored."""
+    judged = quality.judge(store_quality_ledger(spark, data_dir))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_lines", "failed",
     )
 
 
+def compare_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each policy and rule of it, how many documents fail the rule and how many fail no other.
+
+    Shows which rule to loosen when a policy rejects too much.  Reads the ledger that
+    ``judge_quality`` stored, and no texts; without one it is made first.
+    """
+    path = stage(spark, data_dir, "corpus/quality_ledger")
+    entries = write_once(quality.ledger(table(spark, data_dir, "documents")), path)
+    reports = [quality.ablations(entries, policy).select(F.lit(policy).alias("policy"), "*") for policy in quality.POLICIES]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of the sources takes."""
     return mixing.mix_report(table(spark, data_dir, "documents"))

@@ -104,13 +104,9 @@ def rejected(policy: str) -> Column:
     return F.col("failed").bitwiseAND(F.lit(mask_of(POLICIES[policy]))) != 0
 
 
-def judge(docs: DataFrame, policy: str = "v1") -> DataFrame:
-    """The ledger with ``base_failed`` and ``kept`` under ``policy`` (and never kept if the base rules fail)."""
-    return (
-        ledger(docs)
-        .withColumn("base_failed", rejected("base"))
-        .withColumn("kept", ~F.col("base_failed") & ~rejected(policy))
-    )
+def judge(entries: DataFrame, policy: str = "v1") -> DataFrame:
+    """Ledger rows with ``base_failed`` and ``kept`` under ``policy`` (and never kept if the base rules fail)."""
+    return entries.withColumn("base_failed", rejected("base")).withColumn("kept", ~F.col("base_failed") & ~rejected(policy))
 
 
 def ablations(entries: DataFrame, policy: str = "v1") -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodlens.llm import knn, licenses, mixing, packing, quality, toxicity, url_filter
+from moodlens.llm import jobs, knn, licenses, mixing, packing, quality, toxicity, url_filter
 
 DOC = "doc_id long, text string"
 
@@ -29,8 +29,15 @@ def test_quality_measurements_equal_plain_python(spark):
     texts = ["".join(rng.choice(["a", "b ", "é\n", " c", "\t", "#", " "]) for _ in range(rng.randrange(120))) for _ in range(80)]
     rows = [*enumerate([*texts, None, "", " \n ", "one", "a b c a b c", "x " * 3000])]
     docs = spark.createDataFrame(rows, DOC).withColumn("words", F.lit("clash"))
-    got = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in quality.judge(docs).collect()}
+    got = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in quality.ledger(docs).collect()}
     assert got == {k: _measure(t) for k, t in rows}
+    lines = {k: [x for x in (t or "").split("\n") if x.strip(" \t\n\x0b\x0c\r")] for k, t in rows}
+    for r in quality.judge(quality.ledger(docs)).collect():
+        words, chars, symbols, copies, repeated = got[r.doc_id]
+        failed = words < 50 or 100 * repeated > 50 * words
+        other = chars < 2 * words or chars > 20 * words or 10 * symbols > words or 2 * copies > len(lines[r.doc_id])
+        assert (r.base_failed, r.kept) == (failed, not failed and not other)
+    assert quality.judge(quality.ledger(docs.limit(0))).count() == 0
 
 
 def test_ablations_count_what_a_rule_alone_rejects(spark):
@@ -41,6 +48,18 @@ def test_ablations_count_what_a_rule_alone_rejects(spark):
     assert got[first] == (3, 2) and got[second] == (1, 0)
 
 
+def test_policies_are_compared_without_texts(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [(k, " ".join(rng.choice(["word", "a", "the"]) + str(rng.randrange(90)) for _ in range(rng.choice([9, 80])))) for k in range(60)]
+    spark.createDataFrame(rows, DOC).write.parquet(f"{tmp_path}/documents.parquet")
+    kept = jobs.judge_quality(spark, str(tmp_path)).where("kept").count()
+    spark.createDataFrame(rows[:1], DOC).write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")  # not read again
+    got = {(r.policy, r.rule): (r.n_failed, r.n_only) for r in jobs.compare_policies(spark, str(tmp_path)).collect()}
+    assert set(got) == {(p, r) for p, rules in quality.POLICIES.items() for r in rules}
+    short = sum(len(t.split()) < 50 for _, t in rows)
+    assert got["base", "too_few_words"][0] == got["v1", "too_few_words"][0] == short and 0 < kept <= len(rows) - short
+
+
 def _targets(sizes, weights=(5, 2, 1), most=3):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(names)}
