@@ -26,8 +26,8 @@ BITS = 20
 
 
 def grams(text: str | None) -> np.ndarray:
-    """Hashed n-grams of the UTF-8 bytes of the lower-cased text, in BITS bits each, repeats included."""
-    data = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8).astype(np.uint32)
+    """Hashed n-grams of the characters of the lower-cased text, in BITS bits each, repeats included."""
+    data = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
     found, rolling = [np.empty(0, np.uint32)], data
     for order in range(2, max(ORDERS) + 1):
         if len(rolling) < 2:
@@ -62,8 +62,8 @@ class Toxicity:
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:
-    """True for the documents whose labels are kept for testing."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % folds == 0
+    """True for the documents whose labels are kept for testing; one without an id has no label and is in no fold."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,8 +85,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, max_featur
     their id, so that training costs the same on any corpus.  Of their n-grams,
     the ``max_features`` with the strongest ratios for their frequency become
     features; an L1 ``penalty`` leaves most
-    of them without weight, so that long texts do not gather noise.  Rows without an id or label are not used.  If only
-    one label occurs, every text scores its share.
+    of them without weight, so that long texts do not gather noise.  Rows without an
+    id or label are not used, and of a repeated label one is.  If only one label occurs,
+    every text gets it; without any rows no text is toxic.
     """
     labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     labels = labels.dropDuplicates(["doc_id"])

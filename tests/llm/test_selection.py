@@ -108,6 +108,28 @@ def test_toxic_texts_are_told_from_others(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "a")], DOC).select(model.score(F.col("text")).alias("s")).collect()
     assert all(0 <= r.s < 0.5 for r in odd)
     assert toxicity.train(docs, table.limit(0)).intercept < 0
+    assert toxicity.train(docs.limit(0), table).intercept < 0
+    clashing = docs.select("*", F.lit(1).alias("toxic"), F.lit("x").alias("grams"))
+    assert np.array_equal(toxicity.train(clashing, table.where(~toxicity.held_out(F.col("doc_id")))).weights, model.weights)
+
+
+def test_toxicity_scores_add_the_weights_of_distinct_character_n_grams(spark):
+    rng = np.random.default_rng(4)
+    weights = np.where(rng.random(1 << toxicity.BITS) < 0.5, rng.normal(size=1 << toxicity.BITS), 0)
+    texts = ["", None, "ab", "abc", "ABCabc", "слово за слово", "言葉は言葉は", "a\U0001f600b\U0001f600b", "na" * 50]
+
+    def plain(text):
+        text = (text or "").lower()
+        parts = {text[i : i + n] for n in toxicity.ORDERS for i in range(len(text) - n + 1)}
+        ids = {int(toxicity.grams(part)[-1]) for part in parts}  # the last n-gram of a short text is the text
+        return 1 / (1 + np.exp(-(sum(weights[k] for k in ids) - 0.5)))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), DOC)
+    got = docs.select("doc_id", toxicity.Toxicity(weights, -0.5).score(F.col("text")).alias("score")).orderBy("doc_id").collect()
+    assert [r.score for r in got] == pytest.approx([plain(t) for t in texts])
+    assert len(toxicity.grams("言葉は")) == 1
+    no_id = spark.createDataFrame([(None, "a")], DOC).select(toxicity.held_out(F.col("doc_id")).alias("held")).first()
+    assert no_id.held is False
 
 
 RULES = [
