@@ -18,17 +18,20 @@ from moodlens.plans.moods import score_fallback_moods
 from moodlens.plans.ratings import unified_of
 
 
-def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audience figures by source, year, genre and mood with every subtotal, for a dashboard."""
+def audience_cube(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
+    """Audience figures by source, year, genre and mood with every subtotal, for a dashboard.
+
+    ``unified`` is a stored unified log, if there is one.
+    """
     movies = metadata.with_main_genre(score_fallback_moods(spark, data_dir)).groupBy("movie_id").agg(
         F.min("genre").alias("genre"), F.min("mood").alias("mood")
     )
-    return audience.audience_cube(unified_of(spark, data_dir), broadcast_if_bounded(materialize(movies)))
+    return audience.audience_cube(unified_of(spark, data_dir, unified), broadcast_if_bounded(materialize(movies)))
 
 
-def store_monthly_stars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summaries of the unified log by movie, source and month, stored."""
-    return store(spark, data_dir, "curated/monthly_stars", audience.monthly_stars(unified_of(spark, data_dir)))
+def store_monthly_stars(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
+    """Summaries of the unified log (``unified`` if stored) by movie, source and month, stored."""
+    return store(spark, data_dir, "curated/monthly_stars", audience.monthly_stars(unified_of(spark, data_dir, unified)))
 
 
 def quartiles_of(spark: SparkSession, data_dir: str, periods: Sequence[tuple[str, str]]) -> DataFrame:

@@ -87,26 +87,29 @@ def main_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.with_main_genre(meta).select(id_col, "categories", "genre")
 
 
-def features_of(spark: SparkSession, data_dir: str, save: Callable[[DataFrame], DataFrame] = materialize):
+def features_of(
+    spark: SparkSession, data_dir: str, save: Callable[[DataFrame], DataFrame] = materialize, scored: DataFrame | None = None
+):
     """Fit the feature pipeline on the scored titles and ``save`` the feature table.
 
-    Returns ``(features, fitted pipeline model)``.  The prepared inputs are
+    Returns ``(features, fitted pipeline model)``.  ``scored`` is a stored result of
+    ``score_moods``; without one the titles are scored here.  The prepared inputs are
     persisted for the fit's passes and released once the table is written.
     """
-    scored, id_col = scored_of(spark, data_dir)
+    scored = scored_of(spark, data_dir)[0] if scored is None else scored
     inputs = feat.feature_inputs(scored).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = feat.fit_features(inputs)
-        cols = [id_col, *FEATURE_COLUMNS[1:]]
+        cols = [scored.columns[0], *FEATURE_COLUMNS[1:]]
         table = save(feat.apply_features(model, inputs).select(*cols))
     finally:
         inputs.unpersist()
     return table, model
 
 
-def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardised feature vectors of every scored title with a year, stored."""
-    return features_of(spark, data_dir, lambda table: store(spark, data_dir, "features/features", table))[0]
+def build_features(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    """Standardised feature vectors of every scored title with a year, stored; ``scored`` as in ``features_of``."""
+    return features_of(spark, data_dir, lambda table: store(spark, data_dir, "features/features", table), scored)[0]
 
 
 def genre_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The unified rating log and the reports over it."""
+"""The unified rating log and the reports over it.
+
+Reports of the unified log take a stored copy as ``unified``, such as the result of
+``unify_ratings``; without one they parse and link the raw logs themselves.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,7 @@ from moodlens.plans.corpus_a import typed_ratings_of
 from moodlens.plans.corpus_b import typed_ratings_b_of
 from moodlens.plans.linkage import crosswalk_of
 from moodlens.plans.moods import score_fallback_moods
-from moodlens.sources import write_table
+from moodlens.sources import write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +28,10 @@ def linked_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return broadcast_if_bounded(crosswalk_of(spark, data_dir))
 
 
-def unified_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unified log as a lazy plan (not stored)."""
+def unified_of(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
+    """The unified log: the stored copy ``unified`` if there is one, else a lazy plan over the raw logs."""
+    if unified is not None:
+        return unified
     return unify.unify_ratings(
         typed_ratings_of(spark, data_dir), typed_ratings_b_of(spark, data_dir), linked_crosswalk(spark, data_dir)
     )
@@ -50,9 +56,9 @@ def unify_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return unified
 
 
-def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_counts(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """Unified rows per source and in total."""
-    return unify.source_counts(unified_of(spark, data_dir))
+    return unify.source_counts(unified_of(spark, data_dir, unified))
 
 
 def unbridged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,35 +73,35 @@ def rating_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify.rating_fanout(typed_ratings_b_of(spark, data_dir), crosswalk_of(spark, data_dir))
 
 
-def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_rating_stats(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """Per movie and source: counts, mean stars and time span."""
-    return unify.movie_rating_stats(unified_of(spark, data_dir))
+    return unify.movie_rating_stats(unified_of(spark, data_dir, unified))
 
 
-def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_agreement(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """Per movie rated in both corpora: each corpus's rows and mean stars, and the gap."""
-    return unify.source_agreement(unified_of(spark, data_dir))
+    return unify.source_agreement(unified_of(spark, data_dir, unified))
 
 
-def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """Per user of a source: ratings, distinct movies and time span."""
-    return unify.user_activity(unified_of(spark, data_dir))
+    return unify.user_activity(unified_of(spark, data_dir, unified))
 
 
-def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rating_counts(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """Unified ratings per UTC day and source, with the day's mean."""
-    return unify.daily_rating_counts(unified_of(spark, data_dir))
+    return unify.daily_rating_counts(unified_of(spark, data_dir, unified))
 
 
-def mood_audience_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def mood_audience_by_year(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """How much both corpora's audiences watched and liked each mood, year by year."""
     moods = score_fallback_moods(spark, data_dir).groupBy("movie_id").agg(F.min("mood").alias("mood"))
-    return unify.mood_audience_by_year(unified_of(spark, data_dir), broadcast_if_bounded(materialize(moods)))
+    return unify.mood_audience_by_year(unified_of(spark, data_dir, unified), broadcast_if_bounded(materialize(moods)))
 
 
-def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_distribution(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """Star values per source and their share."""
-    return unify.rating_distribution(unified_of(spark, data_dir))
+    return unify.rating_distribution(unified_of(spark, data_dir, unified))
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +109,23 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify.approx_distinct_raters(typed_ratings_of(spark, data_dir), typed_ratings_b_of(spark, data_dir))
 
 
-def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_raters_per_movie(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """Estimated distinct raters and exact rows per movie of the unified log."""
-    raters = materialize(unified_of(spark, data_dir).select("movie_id", "source", "user_id"))
-    return unify.approx_raters_per_movie(raters)
+    raters = unified_of(spark, data_dir, unified).select("movie_id", "source", "user_id")
+    return unify.approx_raters_per_movie(materialize(raters) if unified is None else raters)
+
+
+def rating_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the unified log and every report of it in one run; ``table, path, rows`` of each report.
 
+    The raw logs are parsed and linked once; all reports read the stored log.
+    """
+    unified = unify_ratings(spark, data_dir)
+    reports = (
+        source_counts, movie_rating_stats, source_agreement, user_activity, daily_rating_counts,
+        rating_distribution, mood_audience_by_year, approx_raters_per_movie,
+    )
+    return write_tables(spark, {
+        report.__name__: (report(spark, data_dir, unified), stage(spark, data_dir, f"reports/{report.__name__}"))
+        for report in reports
+    })

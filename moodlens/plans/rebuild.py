@@ -16,15 +16,16 @@ from moodlens.plans.common import store
 def rebuild_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all stored tables from the raw inputs; ``stage, rows`` of each.
 
-    Later tables are built from the stored earlier ones: both sweeps share one
-    feature table, both playlists come from the clusters of the saved model, and
-    the unified log reads the curated ratings.  The playlist per cluster is stored
-    but not listed, since its length depends on the fit.
+    Later tables are built from the stored earlier ones: the features come from the
+    stored scores, both sweeps share one feature table, both playlists come from the
+    clusters of the saved model, and the unified log reads the curated ratings.  The
+    playlist per cluster is stored but not listed, since its length depends on the fit.
     """
     ratings_a = corpus_a.curate_ratings(spark, data_dir)
     ratings_b = corpus_b.ingest_prize_ratings(spark, data_dir)
     bridge = linkage.bridge_titles(spark, data_dir)
-    features = moods.build_features(spark, data_dir)
+    scored = moods.score_moods(spark, data_dir)
+    features = moods.build_features(spark, data_dir, scored)
     clustered = clusters.cluster_moods(spark, data_dir, features)
     clusters.playlist_per_cluster(spark, data_dir, clustered)
     unified = unify.unify_ratings(ratings_a, ratings_b, broadcast_if_bounded(bridge))
@@ -33,7 +34,7 @@ def rebuild_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "curate_movies": corpus_a.curate_movies(spark, data_dir),
         "curate_tags": corpus_a.curate_tags(spark, data_dir),
         "prepare_metadata": moods.prepare_metadata(spark, data_dir),
-        "score_moods": moods.score_moods(spark, data_dir),
+        "score_moods": scored,
         "build_features": features,
         "cluster_moods": clustered,
         "playlist_per_mood": clusters.playlist_per_mood(spark, data_dir, clustered),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,20 +82,22 @@ def release_work(spark: SparkSession) -> int:
     return count
 
 
-def write_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+def write_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str]], parallelism: int = 4) -> DataFrame:
     """Write each named table to its path (replacing it); one row per table with its stored rows.
 
-    The counts are read from the written files, so they report what was
-    stored.
+    Up to ``parallelism`` tables are written at the same time, so that a small one
+    does not keep the cluster waiting.  The counts are read from the written files,
+    so they report what was stored.
     """
-    out = None
-    for name, (df, path) in tables.items():
-        write_table(df, path)
-        counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(lambda table: write_table(*table), tables.values()))
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
         )
-        out = counted if out is None else out.unionByName(counted)
-    return out
+        for name, (_, path) in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def save_model(model, path: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 
@@ -50,6 +51,24 @@ def test_mood_audience_equals_a_plain_count(spark, sf001):
         assert abs(got[key].share - len(own) / years[key[:2]]) < 1e-12
 
 
+def test_stored_rating_reports_equal_those_made_from_the_raw_logs(spark, sf001):
+    stored = {r.table: r for r in ratings.rating_reports(spark, sf001).collect()}
+    assert len(stored) == 8
+    for name, row in stored.items():
+        table, alone = spark.read.parquet(row.path), getattr(ratings, name)(spark, sf001)
+        assert table.columns == alone.columns
+        got, want = (sorted((tuple(r) for r in t.collect()), key=str) for t in (table, alone))
+        assert len(got) == row.rows
+        assert [[v if not isinstance(v, float) else pytest.approx(v) for v in r] for r in want] == [list(r) for r in got]
+
+
+def test_reports_of_a_stored_log_read_no_raw_logs(spark, sf001):
+    unified = ratings.unify_ratings(spark, sf001)
+    for report in (ratings.movie_rating_stats, ratings.approx_raters_per_movie, ratings.mood_audience_by_year):
+        files = report(spark, sf001, unified).inputFiles()
+        assert files and not any("rating_log_a" in f or "rating_lines_b" in f for f in files)
+
+
 def test_rebuilt_tables_belong_together(spark, sf001):
     rows = {r.stage: r.rows for r in rebuild.rebuild_all_tables(spark, sf001).collect()}
     assert len(rows) == 13
