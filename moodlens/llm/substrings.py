@@ -99,11 +99,26 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.
 
 
 def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Anchors, the ``key`` under which they are counted, and whether the task ``knows`` already that their gram is repeated.
+
+    One anchor with a repeated gram is filed under the gram, to tell other tasks.  The
+    task's others need no counting and are filed under their document, so that a
+    passage that very many documents share costs the gram's task few rows.
+    """
+    told = np.empty(0, np.int64)
     for rows, data, ends in _chunks(batches):
         place, _, _, hashes = anchors(data, ends)
         row = np.searchsorted(ends, place, "right")
         starts = np.r_[0, ends[:-1]]
-        yield pd.DataFrame({"gram": hashes.view(np.int64), "doc_id": rows["doc_id"].to_numpy()[row], "at": (place - starts[row]).astype(np.int32)})
+        doc_id, gram = rows["doc_id"].to_numpy()[row], hashes.view(np.int64)
+        grams, first, kind, count = np.unique(gram, return_index=True, return_inverse=True, return_counts=True)
+        old = np.isin(grams, told, assume_unique=True)
+        known, tells = (old | (count > 1))[kind], np.zeros(len(gram), bool)
+        tells[first[~old]] = True
+        told = np.union1d(told, grams[count > 1])
+        yield pd.DataFrame({
+            "key": np.where(known & ~tells, doc_id, gram), "known": known, "doc_id": doc_id, "at": (place - starts[row]).astype(np.int32),
+        })
 
 
 def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -233,8 +248,8 @@ def _bucket(edges: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end`` of bytes under strings that also start earlier; ranges may overlap."""
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marked = texts.mapInPandas(_mark, "gram long, doc_id long, at int")
-    again = F.count(F.lit(1)).over(Window.partitionBy("gram")) > 1
+    marked = texts.mapInPandas(_mark, "key long, known boolean, doc_id long, at int")
+    again = F.col("known") | (F.count(F.lit(1)).over(Window.partitionBy("key")) > 1)
     places = (
         marked.withColumn("again", again).where("again").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
     )

@@ -90,6 +90,25 @@ def test_buckets_hand_on_each_open_string_once():
         assert strings.is_unique and len(strings) == len(wanted)
 
 
+def test_a_passage_that_very_many_documents_share_is_counted_by_few_rows(monkeypatch):
+    import pandas as pd
+
+    monkeypatch.setattr(substrings, "CHUNK", 10_000)  # about twenty documents at a time
+    rng = random.Random(9)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(150)) + passage * (k % 3 > 0) for k in range(600)]
+    docs = pd.DataFrame({"doc_id": range(1000, 1600), "text": texts})
+    tasks = [pd.concat(substrings._mark(iter([docs[:150], docs[150:300]]))), pd.concat(substrings._mark(iter([docs[300:]])))]
+    marked = pd.concat(tasks)
+    again = marked["known"] | (marked.groupby("key")["at"].transform("size") > 1)
+    grams = [texts[d - 1000].encode()[at : at + substrings.GRAM] for d, at in zip(marked["doc_id"], marked["at"])]
+    assert again.tolist() == (pd.Series(grams).map(pd.Series(grams).value_counts()) > 1).tolist()
+    counts = pd.Series(grams).map(pd.Series(grams).value_counts())
+    common = marked[(counts >= 400).to_numpy()]
+    assert len(common) >= 800
+    assert common[common["key"] != common["doc_id"]].groupby("key").size().max() <= 4  # two tasks
+
+
 def test_multikey_order_sorts_like_bytes():
     import numpy as np
 
