@@ -14,9 +14,9 @@ from moodlens.functions import (
     repair_epoch,
     split_genres,
 )
+from moodlens.operators.ranking import global_positions
 
-
-#: Arrival numbers that are looked at in one task.
+#: Arrivals that are put in order at a time, as a power of two.
 ARRIVALS_BITS = 16
 
 
@@ -42,19 +42,24 @@ def typed_arrivals(raw: DataFrame) -> DataFrame:
     return raw.select("arrival_no", *_rating_fields())
 
 
+def arrival_ranges(arrivals: DataFrame) -> DataFrame:
+    """Number arrivals without gaps (``place``), since their own numbers may lie far apart, and cut them into full ranges (``range``)."""
+    return global_positions(arrivals, [F.col("arrival_no")], "place").withColumn("range", F.shiftright(F.col("place") - 1, ARRIVALS_BITS))
+
+
 def late_ratings(arrivals: DataFrame, allowed_s: int = 86_400) -> DataFrame:
     """Typed arrivals whose time is more than ``allowed_s`` seconds behind the newest one before them.
 
     Adds ``newest_before`` and ``late_s``.  Rows without a time are never late.
-    Each task orders one range of arrival numbers; what came before the range is
-    carried over from a table with one row per range.
+    Each task orders ranges of arrivals; what came before a range is carried over
+    from a table with one row per range.
     """
-    ranged = arrivals.withColumn("range", F.shiftright("arrival_no", ARRIVALS_BITS))
+    ranged = arrival_ranges(arrivals)
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried = ranged.groupBy("range").agg(F.max("epoch_s").alias("newest")).select(
         "range", F.max("newest").over(before).alias("carried")
     )
-    within = Window.partitionBy("range").orderBy("arrival_no").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("range").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return (
         ranged.withColumn("newest", F.max("epoch_s").over(within))
         .join(carried, "range")

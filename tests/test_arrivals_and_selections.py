@@ -32,6 +32,14 @@ def test_late_ratings_equal_a_scan(spark):
     assert curate.late_ratings(spark.createDataFrame([], ARRIVALS)).count() == 0
 
 
+def test_arrivals_far_apart_share_ranges(spark, monkeypatch):
+    monkeypatch.setattr(curate, "ARRIVALS_BITS", 4)
+    rows = [(k * 10**9, 1, 1, 3.0, 10**6 * (k % 7)) for k in range(1, 101)]
+    arrivals = spark.createDataFrame(rows, ARRIVALS)
+    assert sorted(r["count"] for r in curate.arrival_ranges(arrivals).groupBy("range").count().collect()) == [4, *[16] * 6]
+    assert sorted(map(tuple, curate.late_ratings(arrivals).collect())) == late_by_scan(rows) != []
+
+
 def test_exactly_a_day_is_not_late(spark):
     rows = [(1, 1, 1, 1.0, 100_000), (2, 1, 1, 1.0, 13_600), (3, 1, 1, 1.0, 13_599)]
     got = curate.late_ratings(spark.createDataFrame(rows, ARRIVALS)).collect()
