@@ -58,6 +58,15 @@ def test_best_unseen_equals_brute_force(spark, monkeypatch, movies_at_once):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+@pytest.mark.parametrize("k", [1, 4, 50])
+def test_greatest_scores_of_each_row(k):
+    scores = np.random.default_rng(4).integers(0, 6, (30, 40)).astype(float)  # many equal ones
+    scores[scores == 5] = -np.inf
+    scores[3] = -np.inf
+    want = [(row, m, rank) for row, own in enumerate(scores) for rank, m in enumerate([m for m in np.argsort(-own, kind="stable") if own[m] > -np.inf][:k], 1)]
+    assert list(zip(*(x.tolist() for x in recommend._greatest(scores, k)))) == want
+
+
 def test_tastes_are_learned(spark):
     rng = random.Random(2)
     rows = [(u, m, 4.5 if (u + m) % 2 else 1.5, "ab"[u % 2]) for u in range(60) for m in range(40) if rng.random() < 0.6]
