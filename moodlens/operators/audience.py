@@ -15,21 +15,35 @@ PERIODS = (("2000-01", "2000-12"), ("2003-07", "2005-06"), ("1996-01", "2023-12"
 
 
 def audience_cube(unified: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`cube_of` the unified log, with one ``genre`` and ``mood`` per ``movie_id`` from ``movies``."""
+    return cube_of(unified.join(movies, "movie_id", "left").withColumn("copies", F.lit(1)))
+
+
+def cube_of(known: DataFrame) -> DataFrame:
     """Ratings, exact distinct users and mean stars for each way to keep or total source, year, genre and mood.
 
-    ``movies`` has one ``genre`` and ``mood`` per ``movie_id``.  ``level`` tells a total
-    from an unknown value.  The log is first reduced to one row per user and
-    combination, which all subtotals share.
+    ``known`` has ``source, user_id, rating, event_ts, genre, mood`` and how many ratings
+    a row stands for, ``copies``.  ``level`` tells a total from an unknown value.  Of a
+    user's rows one is marked for each combination of kept values, so the marks add up
+    to distinct users, and only sums per year, genre and mood are left to total.  Users
+    belong to one source.
     """
-    known = unified.join(movies, "movie_id", "left").withColumn("year", F.year("event_ts"))
-    own = known.groupBy(*SIDES, "user_id", F.col("source").alias("of")).agg(
-        F.count(F.lit(1)).alias("n"), F.count("rating").alias("starred"), F.sum("rating").alias("stars")
+    own = known.groupBy("source", "user_id", F.year("event_ts").alias("year"), "genre", "mood").agg(
+        F.sum("copies").alias("n"), F.sum(F.when(F.col("rating").isNotNull(), F.col("copies")).otherwise(0)).alias("starred"),
+        F.sum(F.col("rating") * F.col("copies")).alias("stars"),
     )
-    person = F.when(F.col("user_id").isNotNull(), F.struct("of", "user_id"))
-    return own.withColumn("person", person).cube(*SIDES).agg(
-        F.grouping_id(*SIDES).cast("int").alias("level"), F.sum("n").alias("ratings"), F.countDistinct("person").alias("users"),
-        F.try_divide(F.sum("stars"), F.sum("starred")).alias("mean_rating"),
-    ).select("level", *SIDES, "ratings", "users", "mean_rating")
+    someone = F.col("user_id").isNotNull()
+    own = own.withColumn("users_0", someone.cast("int"))
+    bits = {"year": 4, "genre": 2, "mood": 1}
+    for order, kept in ((("year", "genre", "mood"), (0, 1, 2)), (("genre", "mood", "year"), (1, 2)), (("mood", "year", "genre"), (1, 2))):
+        for n in kept:  # marks that share an order share its sort
+            first = F.row_number().over(Window.partitionBy("source", "user_id", *order[:n]).orderBy(*order[n:])) == 1
+            own = own.withColumn(f"users_{sum(bits[side] for side in order[n:])}", (first & someone).cast("int"))
+    figures = ["n", "starred", "stars", *(f"users_{level}" for level in range(8))]
+    sums = own.groupBy(*SIDES).agg(*[F.sum(c).alias(c) for c in figures])
+    totals = sums.cube(*SIDES).agg(F.grouping_id(*SIDES).cast("int").alias("level"), *[F.sum(c).alias(c) for c in figures])
+    users = F.get(F.array(*figures[3:]), F.col("level") % 8)
+    return totals.select("level", *SIDES, F.col("n").alias("ratings"), users.alias("users"), F.try_divide("stars", "starred").alias("mean_rating"))
 
 
 def monthly_stars(unified: DataFrame) -> DataFrame:

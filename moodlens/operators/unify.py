@@ -50,6 +50,27 @@ def unify_ratings(ratings_a: DataFrame, ratings_b: DataFrame, crosswalk: DataFra
     return link_ratings_a(ratings_a, crosswalk).unionByName(link_ratings_b(ratings_b, crosswalk))
 
 
+def separate_logs(ratings_a: DataFrame, ratings_b: DataFrame) -> DataFrame:
+    """Both logs before linking, one row per rating: ``source, key, user_id, rating, event_ts``.
+
+    ``key`` is the ``movie_id`` of corpus A and the ``b_id`` of corpus B.
+    """
+    columns = ["user_id", F.col("rating").cast("double").alias("rating")]
+    a = ratings_a.select(F.lit("a").alias("source"), F.col("movie_id").alias("key"), *columns, epoch_to_ts("epoch_s").alias("event_ts"))
+    b = ratings_b.select(F.lit("b").alias("source"), F.col("b_id").alias("key"), *columns, date_to_ts("rated_on").alias("event_ts"))
+    return a.unionByName(b)
+
+
+def links_by_key(crosswalk: DataFrame, *columns: str) -> DataFrame:
+    """For each ``source, key`` of :func:`separate_logs`, how many links (``copies``) it has to each value of ``columns``.
+
+    Namesakes multiply with the catalogues, so a rating may have very many linked
+    movies.  Reports that need only some property of these join this instead.
+    """
+    sides = [crosswalk.select(F.lit(source).alias("source"), F.col(key).alias("key"), *columns) for source, key in (("a", "movie_id"), ("b", "b_id"))]
+    return sides[0].unionByName(sides[1]).groupBy("source", "key", *columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def source_counts(unified: DataFrame) -> DataFrame:
     """One row: rows from each source and in total, in one pass."""
     return unified.agg(

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions import epoch_to_ts
-from moodlens.operators import audience, metadata
+from moodlens.operators import audience, metadata, unify
 from moodlens.operators.joins import broadcast_if_bounded
 from moodlens.plans.common import materialize, stage, store
 from moodlens.plans.corpus_a import typed_ratings_of
 from moodlens.plans.corpus_b import typed_ratings_b_of
-from moodlens.plans.linkage import one_to_one_links
+from moodlens.plans.linkage import crosswalk_of, one_to_one_links
 from moodlens.plans.moods import score_fallback_moods
-from moodlens.plans.ratings import unified_of
+from moodlens.plans.ratings import separate_logs_of, unified_of
 
 
 def audience_cube(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
@@ -26,7 +26,10 @@ def audience_cube(spark: SparkSession, data_dir: str, unified: DataFrame | None
     movies = metadata.with_main_genre(score_fallback_moods(spark, data_dir)).groupBy("movie_id").agg(
         F.min("genre").alias("genre"), F.min("mood").alias("mood")
     )
-    return audience.audience_cube(unified_of(spark, data_dir, unified), broadcast_if_bounded(materialize(movies)))
+    if unified is not None:
+        return audience.audience_cube(unified, broadcast_if_bounded(materialize(movies)))
+    kinds = unify.links_by_key(crosswalk_of(spark, data_dir).join(movies, "movie_id", "left"), "genre", "mood")
+    return audience.cube_of(separate_logs_of(spark, data_dir).join(broadcast_if_bounded(materialize(kinds)), ["source", "key"]))
 
 
 def store_monthly_stars(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:

@@ -37,6 +37,11 @@ def unified_of(spark: SparkSession, data_dir: str, unified: DataFrame | None = N
     )
 
 
+def separate_logs_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw logs side by side, not linked yet, as a lazy plan."""
+    return unify.separate_logs(typed_ratings_of(spark, data_dir), typed_ratings_b_of(spark, data_dir))
+
+
 def unify_into(spark: SparkSession, data_dir: str, dst: str) -> DataFrame:
     """Write the unified log to ``dst`` (replacing it) and return it read back."""
     write_table(unified_of(spark, data_dir), dst)
