@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from moodlens.functions import date_to_ts, epoch_to_ts
 from moodlens.operators.projections import distinct_keys, drop_incomplete, tag_source
 
+#: Stands for a movie without an id among groups; no real id can take this value.
+_NO_MOVIE = -(1 << 62)
+
 UNIFIED_COLUMNS = ["user_id", "movie_id", "b_id", "rating", "source", "event_ts"]
 
 
@@ -71,6 +74,29 @@ def links_by_key(crosswalk: DataFrame, *columns: str) -> DataFrame:
     return sides[0].unionByName(sides[1]).groupBy("source", "key", *columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def namesake_groups(crosswalk: DataFrame) -> DataFrame:
+    """``movie_id, titles, group``: the corpus B titles linked to each movie; movies with the very same titles are one group.
+
+    Groups don't overlap, so the distinct movies of several titles are those of their distinct groups.
+    """
+    titles = crosswalk.groupBy("movie_id").agg(F.array_sort(F.collect_set("b_id")).alias("titles"))
+    number = F.coalesce(F.col("movie_id").cast("long"), F.lit(_NO_MOVIE))
+    return titles.withColumn("group", F.min(number).over(Window.partitionBy("titles")))
+
+
+def links_to_groups(groups: DataFrame) -> DataFrame:
+    """``source, key, group, movies, links``: the groups that each key of :func:`separate_logs` is linked to, their movies with an id, and the links.
+
+    For corpus A every movie is a group of its own.
+    """
+    a = groups.select(
+        F.lit("a").alias("source"), F.col("movie_id").alias("key"), F.col("movie_id").cast("long").alias("group"),
+        F.lit(1).cast("long").alias("movies"), F.size("titles").cast("long").alias("links"),
+    )
+    sizes = groups.groupBy("titles", "group").agg(F.count("movie_id").alias("movies"), F.count(F.lit(1)).alias("links"))
+    return a.unionByName(sizes.select(F.lit("b").alias("source"), F.explode("titles").alias("key"), "group", "movies", "links"))
+
+
 def source_counts(unified: DataFrame) -> DataFrame:
     """One row: rows from each source and in total, in one pass."""
     return unified.agg(
@@ -155,6 +181,16 @@ def user_activity(unified: DataFrame) -> DataFrame:
     )
 
 
+def user_activity_by_group(logs: DataFrame, links: DataFrame) -> DataFrame:
+    """:func:`user_activity` from :func:`separate_logs` and :func:`links_to_groups`, without a row per rating and linked movie."""
+    per_group = logs.join(links, ["source", "key"]).groupBy("source", "user_id", "group").agg(
+        F.sum("links").alias("ratings"), F.max("movies").alias("movies"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
+    )
+    return per_group.groupBy("source", "user_id").agg(
+        F.sum("ratings").alias("ratings"), F.sum("movies").alias("movies"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )
+
+
 def daily_rating_counts(unified: DataFrame) -> DataFrame:
     """Rows and mean stars per UTC event day and source."""
     return (

@@ -90,7 +90,10 @@ def source_agreement(spark: SparkSession, data_dir: str, unified: DataFrame | No
 
 def user_activity(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """Per user of a source: ratings, distinct movies and time span."""
-    return unify.user_activity(unified_of(spark, data_dir, unified))
+    if unified is not None:
+        return unify.user_activity(unified)
+    links = materialize(unify.links_to_groups(unify.namesake_groups(crosswalk_of(spark, data_dir))))
+    return unify.user_activity_by_group(separate_logs_of(spark, data_dir), broadcast_if_bounded(links))
 
 
 def daily_rating_counts(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:

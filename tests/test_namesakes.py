@@ -28,6 +28,19 @@ def _rows(df, like=None):
     return sorted(map(repr, (like and df.select(like.columns) or df).collect()))
 
 
+def test_namesakes_are_linked_as_one_group(spark, logs):
+    links = unify.links_to_groups(unify.namesake_groups(logs[2])).where("source = 'b'")
+    assert links.where("key in (1, 2)").count() == 2  # not 40
+    assert links.agg(F.sum("links")).first()[0] == logs[2].count()
+
+
+def test_user_activity_by_group(logs):
+    a, b, crosswalk = logs
+    want = unify.user_activity(unify.unify_ratings(a, b, crosswalk))
+    got = unify.user_activity_by_group(unify.separate_logs(a, b), unify.links_to_groups(unify.namesake_groups(crosswalk)))
+    assert _rows(got, want) == _rows(want) != []
+
+
 def test_audience_cube_counts_each_user_once(spark, logs):
     a, b, crosswalk = logs
     movies = spark.createDataFrame([(m, ["Drama", "War", None][m % 3], ["calm", "wild"][m % 2]) for m in range(1, 22)], "movie_id int, genre string, mood string")
