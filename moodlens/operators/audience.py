@@ -56,6 +56,19 @@ def monthly_stars(unified: DataFrame) -> DataFrame:
     return known.groupBy("movie_id", "source", month, "rating").agg(F.count(F.lit(1)).alias("n"))
 
 
+def monthly_stars_by_group(logs: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """:func:`monthly_stars` from both logs before linking, the links of their keys to groups of namesakes, and the groups.
+
+    Ratings are counted for whole groups; what they come to is then written for each movie.
+    """
+    known = logs.where("rating is not null and event_ts is not null")
+    counts = known.groupBy("source", "key", F.trunc("event_ts", "month").alias("month"), "rating").agg(F.count(F.lit(1)).alias("n"))
+    a, b = counts.where("source = 'a'").join(links, ["source", "key"]), counts.where("source = 'b'").join(links, ["source", "key"])
+    by_group = b.groupBy("group", "source", "month", "rating").agg(F.sum("n").alias("n")).join(groups.select("group", "movie_id"), "group")
+    by_movie = a.select(F.col("key").alias("movie_id"), "source", "month", "rating", (F.col("n") * F.col("links")).alias("n"))
+    return by_movie.unionByName(by_group.drop("group"))
+
+
 def quartiles_by_period(summaries: DataFrame, periods: Sequence[tuple[str, str]] = PERIODS) -> DataFrame:
     """Quartiles of the stars of each movie and source in each period, from ``monthly_stars``.
 

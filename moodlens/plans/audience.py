@@ -15,7 +15,7 @@ from moodlens.plans.corpus_a import typed_ratings_of
 from moodlens.plans.corpus_b import typed_ratings_b_of
 from moodlens.plans.linkage import crosswalk_of, one_to_one_links
 from moodlens.plans.moods import score_fallback_moods
-from moodlens.plans.ratings import separate_logs_of, unified_of
+from moodlens.plans.ratings import separate_logs_of
 
 
 def audience_cube(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
@@ -34,7 +34,13 @@ def audience_cube(spark: SparkSession, data_dir: str, unified: DataFrame | None
 
 def store_monthly_stars(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """Summaries of the unified log (``unified`` if stored) by movie, source and month, stored."""
-    return store(spark, data_dir, "curated/monthly_stars", audience.monthly_stars(unified_of(spark, data_dir, unified)))
+    if unified is not None:
+        stars = audience.monthly_stars(unified)
+    else:
+        groups = materialize(unify.namesake_groups(crosswalk_of(spark, data_dir)))
+        links = broadcast_if_bounded(materialize(unify.links_to_groups(groups)))
+        stars = audience.monthly_stars_by_group(separate_logs_of(spark, data_dir), links, broadcast_if_bounded(groups))
+    return store(spark, data_dir, "curated/monthly_stars", stars)
 
 
 def quartiles_of(spark: SparkSession, data_dir: str, periods: Sequence[tuple[str, str]]) -> DataFrame:

@@ -41,6 +41,14 @@ def test_user_activity_by_group(logs):
     assert _rows(got, want) == _rows(want) != []
 
 
+def test_monthly_stars_by_group(logs):
+    a, b, crosswalk = logs
+    groups = unify.namesake_groups(crosswalk)
+    want = audience.monthly_stars(unify.unify_ratings(a, b, crosswalk))
+    got = audience.monthly_stars_by_group(unify.separate_logs(a, b), unify.links_to_groups(groups), groups)
+    assert _rows(got, want) == _rows(want) != []
+
+
 def test_audience_cube_counts_each_user_once(spark, logs):
     a, b, crosswalk = logs
     movies = spark.createDataFrame([(m, ["Drama", "War", None][m % 3], ["calm", "wild"][m % 2]) for m in range(1, 22)], "movie_id int, genre string, mood string")
