@@ -77,6 +77,16 @@ def test_tastes_are_learned(spark):
     assert errors.pairs > 50 and errors.error < 0.6 * errors.error_of_mean
 
 
+def test_more_ratings_are_learned_in_more_blocks(spark, monkeypatch):
+    blocks = []
+    set_blocks = recommend.ALS.setNumBlocks
+    monkeypatch.setattr(recommend, "BLOCK", 20)
+    monkeypatch.setattr(recommend.ALS, "setNumBlocks", lambda als, n: blocks.append(n) or set_blocks(als, n))
+    pairs = spark.createDataFrame([(u, m, 4.5 if (u + m) % 2 else 1.5) for u in range(20) for m in range(20)], "person int, movie_id int, rating double")
+    model = recommend.learn_tastes(pairs)
+    assert blocks == [20] and model.people.where("factors is not null").count() == 20
+
+
 def test_recommendations_keep_their_promises(spark, sf001):
     lists = recommendations.mood_recommendations(spark, sf001)
     errors = spark.read.parquet(stage(spark, sf001, "recommendations/errors")).first()
