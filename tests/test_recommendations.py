@@ -218,6 +218,14 @@ def test_liked_together_equals_brute_force(spark, monkeypatch, cells, users):
     assert together.liked_together(made.limit(0)).count() == 0
 
 
+def test_liked_lists_go_to_few_strips_of_a_wide_catalogue(spark, monkeypatch):
+    lists = spark.range(300).select(F.expr("transform(sequence(1, 100), k -> cast((id * 7919 + k * 6007) % 600000 as int))").alias("liked"))
+    cores = spark.sparkContext.defaultParallelism
+    assert together._strips(lists) == cores  # not one per movie of a list
+    monkeypatch.setattr(together, "CELLS", 1_000)
+    assert together._strips(lists) > cores
+
+
 def test_liked_together_over_both_audiences(spark, odd):
     movie_of = {r.b_id: r.movie_id for r in linkage.one_to_one_links(spark, odd).collect()}
     rows = [("a", r.user_id, r.movie_id, r.rating) for r in corpus_a.typed_ratings_of(spark, odd).collect()]
