@@ -25,6 +25,8 @@ HEADER_PATTERN = r"^[0-9]+:\z"
 # Lines per fill range: bounds the rows one window partition sorts, and sets
 # the parallelism of the fill (files x ranges).
 DEFAULT_CHUNK_LINES = 1 << 16
+# Lines that a task fills, about: more lines make more tasks, not larger ones.
+TASK_LINES = 1 << 18
 # Stands for "a header whose id does not fit an int" while ids are carried as
 # numbers; no real id can take this value.
 _NO_ID = -(1 << 62)
@@ -37,6 +39,12 @@ def tag_block_headers(lines: DataFrame) -> DataFrame:
     return lines.withColumn("is_header", is_header).withColumn("header_id", header_id)
 
 
+def _tasks(lines: DataFrame, chunk_lines: int) -> int:
+    """Tasks that fill ``lines``: as many as their number needs, and one per core if there are so many ranges."""
+    n = lines.count()
+    return max(n // TASK_LINES, min(n // chunk_lines, lines.sparkSession.sparkContext.defaultParallelism)) + 1
+
+
 def assign_blocks(
     lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, keep: tuple[str, ...] = ("line",)
 ) -> DataFrame:
@@ -58,7 +66,8 @@ def assign_blocks(
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    filled = tagged.select(
+    dealt = tagged.select("file_name", "chunk", "line_no", *keep, "is_header", "h_line", "h_code")
+    filled = dealt.repartition(_tasks(lines, chunk_lines), "file_name", "chunk").select(
         "file_name",
         "chunk",
         "line_no",

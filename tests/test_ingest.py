@@ -6,7 +6,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from moodlens.operators import blocks
 from moodlens.operators.blocks import assign_blocks, block_summary, ingest_block_ratings, orphan_rating_lines
 from moodlens.operators.prize_titles import parse_title_lines, rejected_title_lines
 
@@ -67,6 +69,13 @@ def test_fill_matches_brute_force_for_any_chunking(spark, seed):
         assert got == want
 
 
+def test_more_lines_are_filled_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "TASK_LINES", 10)
+    df = lines_frame(spark, {"f": ["7:", *["1,2,2001-01-01"] * 999]})
+    parts = ingest_block_ratings(df, 5).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 50 and max(n for _, n in parts) < 100
+
+
 def test_title_lines(spark):
     raw = [b"1,1999,Salt, Sand and Sky", b"2,NULL,Caf\xe9 Nord", b"x,1999,Bad Id", b"3,1999", b"", b" 4 ,1990, Padded \t",
            b"5, 1999,Space Year"]
