@@ -64,6 +64,16 @@ def separate_logs(ratings_a: DataFrame, ratings_b: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
+def link_logs(logs: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """:func:`unify_ratings` from :func:`separate_logs`."""
+    links = crosswalk.select("movie_id", "b_id")
+    sides = [
+        logs.where(F.col("source") == source).withColumnRenamed("key", key).join(links, key).select(UNIFIED_COLUMNS)
+        for source, key in (("a", "movie_id"), ("b", "b_id"))
+    ]
+    return sides[0].unionByName(sides[1])
+
+
 def links_by_key(crosswalk: DataFrame, *columns: str) -> DataFrame:
     """For each ``source, key`` of :func:`separate_logs`, how many links (``copies``) it has to each value of ``columns``.
 
@@ -200,14 +210,16 @@ def daily_rating_counts(unified: DataFrame) -> DataFrame:
     )
 
 
-def mood_audience_by_year(unified: DataFrame, moods: DataFrame) -> DataFrame:
+def mood_audience_by_year(known: DataFrame) -> DataFrame:
     """Dated rows, users and mean stars per source, UTC year and mood, and the rows' share of the source's year.
 
-    ``moods`` has one ``mood`` per ``movie_id``.
+    ``known`` has ``source, user_id, rating, event_ts, mood`` and how many rows of the
+    unified log a row stands for, ``copies``.
     """
-    dated = unified.where(F.col("event_ts").isNotNull()).join(moods, "movie_id", "left")
-    counted = dated.groupBy("source", F.year("event_ts").alias("year"), "mood").agg(
-        F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"), F.avg("rating").alias("mean_rating")
+    starred = F.sum(F.when(F.col("rating").isNotNull(), F.col("copies")))
+    counted = known.where(F.col("event_ts").isNotNull()).groupBy("source", F.year("event_ts").alias("year"), "mood").agg(
+        F.sum("copies").alias("ratings"), F.count_distinct("user_id").alias("users"),
+        (F.sum(F.col("rating") * F.col("copies")) / starred).alias("mean_rating"),
     )
     return counted.withColumn("share", F.col("ratings") / F.sum("ratings").over(Window.partitionBy("source", "year")))
 

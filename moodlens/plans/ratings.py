@@ -53,7 +53,11 @@ def unify_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows per source and in total are logged and stored beside it.
     """
-    unified = store(spark, data_dir, "curated/unified_ratings", unified_of(spark, data_dir))
+    return _store_unified(spark, data_dir, unified_of(spark, data_dir))
+
+
+def _store_unified(spark: SparkSession, data_dir: str, unified: DataFrame) -> DataFrame:
+    unified = store(spark, data_dir, "curated/unified_ratings", unified)
     path = stage(spark, data_dir, "curated/unified_counts")
     write_table(unify.source_counts(unified), path)
     row = spark.read.parquet(path).first()
@@ -92,8 +96,12 @@ def user_activity(spark: SparkSession, data_dir: str, unified: DataFrame | None
     """Per user of a source: ratings, distinct movies and time span."""
     if unified is not None:
         return unify.user_activity(unified)
-    links = materialize(unify.links_to_groups(unify.namesake_groups(crosswalk_of(spark, data_dir))))
-    return unify.user_activity_by_group(separate_logs_of(spark, data_dir), broadcast_if_bounded(links))
+    return _user_activity_of(separate_logs_of(spark, data_dir), crosswalk_of(spark, data_dir))
+
+
+def _user_activity_of(logs: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    links = materialize(unify.links_to_groups(unify.namesake_groups(crosswalk)))
+    return unify.user_activity_by_group(logs, broadcast_if_bounded(links))
 
 
 def daily_rating_counts(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
@@ -103,8 +111,19 @@ def daily_rating_counts(spark: SparkSession, data_dir: str, unified: DataFrame |
 
 def mood_audience_by_year(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
     """How much both corpora's audiences watched and liked each mood, year by year."""
-    moods = score_fallback_moods(spark, data_dir).groupBy("movie_id").agg(F.min("mood").alias("mood"))
-    return unify.mood_audience_by_year(unified_of(spark, data_dir, unified), broadcast_if_bounded(materialize(moods)))
+    if unified is not None:
+        known = unified.join(broadcast_if_bounded(materialize(_moods_of(spark, data_dir))), "movie_id", "left")
+        return unify.mood_audience_by_year(known.withColumn("copies", F.lit(1)))
+    return _mood_audience_of(separate_logs_of(spark, data_dir), crosswalk_of(spark, data_dir), _moods_of(spark, data_dir))
+
+
+def _moods_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_fallback_moods(spark, data_dir).groupBy("movie_id").agg(F.min("mood").alias("mood"))
+
+
+def _mood_audience_of(logs: DataFrame, crosswalk: DataFrame, moods: DataFrame) -> DataFrame:
+    kinds = materialize(unify.links_by_key(crosswalk.join(moods, "movie_id", "left"), "mood"))
+    return unify.mood_audience_by_year(logs.join(broadcast_if_bounded(kinds), ["source", "key"]))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str, unified: DataFrame | None = None) -> DataFrame:
@@ -126,14 +145,14 @@ def approx_raters_per_movie(spark: SparkSession, data_dir: str, unified: DataFra
 def rating_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the unified log and every report of it in one run; ``table, path, rows`` of each report.
 
-    The raw logs are parsed and linked once; all reports read the stored log.
+    The raw logs are parsed once.  Reports that count distinct users or movies read them
+    with the links summed up, since the unified log has a row for each rating and linked
+    movie; the others read the stored unified log.
     """
-    unified = unify_ratings(spark, data_dir)
-    reports = (
-        source_counts, movie_rating_stats, source_agreement, user_activity, daily_rating_counts,
-        rating_distribution, mood_audience_by_year, approx_raters_per_movie,
-    )
-    return write_tables(spark, {
-        report.__name__: (report(spark, data_dir, unified), stage(spark, data_dir, f"reports/{report.__name__}"))
-        for report in reports
-    })
+    logs, crosswalk = materialize(separate_logs_of(spark, data_dir)), crosswalk_of(spark, data_dir)
+    unified = _store_unified(spark, data_dir, unify.link_logs(logs, broadcast_if_bounded(crosswalk)))
+    reports = (source_counts, movie_rating_stats, source_agreement, daily_rating_counts, rating_distribution, approx_raters_per_movie)
+    tables = {report.__name__: report(spark, data_dir, unified) for report in reports}
+    tables["user_activity"] = _user_activity_of(logs, crosswalk)
+    tables["mood_audience_by_year"] = _mood_audience_of(logs, crosswalk, _moods_of(spark, data_dir))
+    return write_tables(spark, {name: (table, stage(spark, data_dir, f"reports/{name}")) for name, table in tables.items()})

@@ -41,6 +41,22 @@ def test_user_activity_by_group(logs):
     assert _rows(got, want) == _rows(want) != []
 
 
+def test_logs_are_linked_before_or_after_they_are_put_side_by_side(logs):
+    a, b, crosswalk = logs
+    want = unify.unify_ratings(a, b, crosswalk)
+    assert _rows(unify.link_logs(unify.separate_logs(a, b), crosswalk), want) == _rows(want) != []
+
+
+def test_mood_audience_from_summed_links(spark, logs):
+    a, b, crosswalk = logs
+    moods = spark.createDataFrame([(m, ["calm", "wild"][m % 2]) for m in range(1, 22)], "movie_id int, mood string")
+    want = unify.mood_audience_by_year(unify.unify_ratings(a, b, crosswalk).join(moods, "movie_id", "left").withColumn("copies", F.lit(1)))
+    kinds = unify.links_by_key(crosswalk.join(moods, "movie_id", "left"), "mood")
+    known = unify.separate_logs(a, b).join(kinds, ["source", "key"])
+    assert known.count() < unify.unify_ratings(a, b, crosswalk).count() / 3  # not a row per linked movie
+    assert _rows(unify.mood_audience_by_year(known), want) == _rows(want) != []
+
+
 def test_monthly_stars_by_group(logs):
     a, b, crosswalk = logs
     groups = unify.namesake_groups(crosswalk)
