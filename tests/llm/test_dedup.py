@@ -257,3 +257,27 @@ def test_crowded_keys_connect_the_same_lines(spark, monkeypatch):
         monkeypatch.setattr(lines, "FEW", few)
         docs = spark.createDataFrame([*enumerate(order)], DOC)
         assert lines.drop_repeated_lines(docs).where("text != ''").count() == want
+
+
+def test_lines_under_a_crowded_key_meet_all_others(spark, monkeypatch):
+    rng = random.Random(9)
+
+    def word():
+        return "".join(rng.choice("abcdefghijklmnoprstu") for _ in range(7))
+
+    common, texts = "the common block of words", []
+    for _ in range(40):
+        own = [word() for _ in range(8)]
+        texts.append((" ".join([*own, common]), " ".join([*own[:3], word(), *own[4:], common])))
+    forms = [form for pair in texts for form in pair]
+    real = lines.marks
+    monkeypatch.setattr(lines, "PART", 9)
+    crowd = [lines._line_id(form) for form in forms]
+    prints, _ = real(forms)
+    rows = [(n, 0, crowd[n], len(form), None, *prints[:, n].tolist(), [1]) for n, form in enumerate(forms)]
+    columns = f"doc_id long, line_no int, line long, size int, short string, {', '.join(f'{p} long' for p in lines.PRINTS)}, keys array<long>"
+    first, crowded = lines.candidates(spark.createDataFrame(rows, columns), 0.8)
+    nobody = spark.createDataFrame([], "node long, root long")
+    found = {(r.a, r.b) for r in lines.unconnected(crowded, nobody, 0.8).collect()}
+    want = {tuple(sorted(crowd[k : k + 2])) for k in range(0, len(crowd), 2)}
+    assert want <= found and not want <= {(r.a, r.b) for r in first.collect()}
