@@ -281,3 +281,9 @@ def test_lines_under_a_crowded_key_meet_all_others(spark, monkeypatch):
     found = {(r.a, r.b) for r in lines.unconnected(crowded, nobody, 0.8).collect()}
     want = {tuple(sorted(crowd[k : k + 2])) for k in range(0, len(crowd), 2)}
     assert want <= found and not want <= {(r.a, r.b) for r in first.collect()}
+
+
+def test_long_lines_are_filed_under_all_their_blocks():
+    words = [f"w{k}" for k in range(2000)]
+    whole, half = lines.marks([" ".join(words), " ".join(words[:1000])])[1]
+    assert len(whole) > 300 and len(set(half.tolist()) - set(whole.tolist())) <= 3
