@@ -237,3 +237,22 @@ def test_prompts_bear_no_loss_and_all_limits_hold():
     for own in filled:
         assert sum(len(p.loss) for p in own) <= 128 and len(own) <= 3 and sum(p.loss.count(1) for p in own) <= 48
     assert sum(len(p.loss) for own in filled for p in own) == sum(len(p.loss) for p in pieces)
+
+
+def test_long_texts_do_not_pile_up_in_the_pool():
+    held, most = 0, 0
+
+    def pieces():
+        nonlocal held, most
+        for k in range(400):
+            n = 5000 if k % 4 == 0 else 300
+            held += n
+            most = max(most, held)
+            yield packing.Piece(k, 0, b"\0" * 4 * n, b"\1" * n, n)
+
+    total = 0
+    for own in packing.fill(pieces(), packing.Limits(), pool_size=1024, pool_tokens=20_000):
+        size = sum(len(p.loss) for p in own)
+        held, total = held - size, total + size
+        assert size == 2048 or not held
+    assert total == 100 * 5000 + 300 * 300 and most <= 30_000
