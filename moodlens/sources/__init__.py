@@ -10,7 +10,9 @@ from moodlens.sources.readers import (
     table_path,
 )
 from moodlens.sources.sinks import (
+    discard,
     materialize,
+    materialize_only,
     release_work,
     save_model,
     shared_dir,
@@ -21,8 +23,10 @@ from moodlens.sources.sinks import (
 )
 
 __all__ = [
+    "discard",
     "load_table",
     "materialize",
+    "materialize_only",
     "release_work",
     "save_model",
     "scan_csv_dialect",

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from moodlens.llm import golay, lines, simhash, substrings
+from moodlens.llm import edits, golay, lines, simhash, substrings
+from moodlens.sources import sinks
 
 DOC = "doc_id long, text string"
 
@@ -287,3 +289,37 @@ def test_long_lines_are_filed_under_all_their_blocks():
     words = [f"w{k}" for k in range(2000)]
     whole, half = lines.marks([" ".join(words), " ".join(words[:1000])])[1]
     assert len(whole) > 300 and len(set(half.tolist()) - set(whole.tolist())) <= 3
+
+
+def test_distances_of_many_pairs_equal_those_of_each():
+    rng = random.Random(5)
+    first, second = [], []
+    for _ in range(1200):
+        letters = rng.choice(["ab", "abcdefgh ", "漢字かな a"])
+        a = "".join(rng.choices(letters, k=rng.choice([1, 3, 63, 64, 65, 128, 200])))
+        b = list(a)
+        for _ in range(rng.randrange(len(a) // 2 + 2)):
+            at = rng.randrange(len(b) + 1)
+            b[at : at + rng.randrange(2)] = rng.choice(["", rng.choice(letters)])
+        first.append(a)
+        second.append("".join(b) or "a")
+    most = np.array([rng.random() * 0.5 * len(a) for a in first])
+    want = [lines.edit_distance(a, b) <= m for a, b, m in zip(first, second, most)]
+    assert edits.within(first, second, most).tolist() == want and 100 < sum(want) < 1100
+    assert lines.similar_pairs(first, second, 0.8).tolist() == [lines.are_similar(a, b, 0.8) for a, b in zip(first, second)]
+
+
+def test_only_crowded_keys_are_taken_up_again(spark):
+    rng = np.random.default_rng(3)
+    keys = rng.integers(-(2**63), 2**63, 3000).tolist()
+    rows = spark.createDataFrame([(keys[k : k + 3],) for k in range(0, 3000, 3)] + [([],)], "keys array<long>")
+    crowded = spark.createDataFrame([(k,) for k in keys[::100]], "key long")
+    left = [k for r in rows.select(lines._among(crowded, F.col("keys")).alias("keys")).collect() for k in r.keys]
+    assert set(keys[::100]) <= set(left) and len(left) < 40
+
+
+def test_removing_lines_leaves_few_work_tables(spark):
+    docs = spark.createDataFrame([(k, f"one line of many words that is nearly the same as others {k}") for k in range(40)], DOC)
+    before = len(sinks._WORK)
+    assert lines.drop_repeated_lines(docs).where("text != ''").count() == 1
+    assert len(sinks._WORK) - before == 1
